@@ -63,9 +63,12 @@ def is_single_json(text: Column, wrapped: Column) -> Column:
     return wrapped.isNotNull() & (F.coalesce(size, F.lit(0)) == 1) & json_object_wrapped_ok(text)
 
 
-def member_text(wrapped: Column, name: str) -> Column:
-    """A member of the wrapped document as text: strings unquoted, other values as JSON; NULL if missing or null."""
-    return F.try_variant_get(wrapped, f"$[0].{name}", "string")
+def members_as_text(text: Column, names: list[str]) -> Column:
+    """A struct of the document's members as text: strings unquoted, numbers as written by the JSON
+    generator, other values as JSON text; NULL when missing or JSON null. A repeated member counts by its
+    last value. (Variant values would normalise numbers, e.g. ``180000.0`` to ``180000``.)"""
+    schema = ", ".join(f"`{name}` string" for name in names)
+    return F.from_json(text, schema)
 
 
 def member_json(wrapped: Column, name: str) -> Column:

@@ -113,12 +113,16 @@ def request_fields(accepted: DataFrame) -> DataFrame:
     Text members are strings unquoted, other values as JSON text, NULL when missing or JSON null; a repeated
     member counts by its last value. ``body`` is JSON text: missing or ``""`` is NULL, JSON null is ``null``.
     """
-    doc = F.col("doc")
-    cols = {name: ll.member_text(doc, name) for name in ll.TEXT_MEMBERS}
-    cols["body"] = F.nullif(ll.member_json(doc, "body"), F.lit('""'))
-    cols["ts"] = F.col("ts")
-    cols["env"] = ll.member_text(doc, "env")
-    return accepted.select("file", "line_no", "day", *[c.alias(name) for name, c in cols.items()])
+    names = ll.TEXT_MEMBERS + ["env"]
+    texts = accepted.select("file", "line_no", "day", "ts", "doc",
+                            ll.members_as_text(F.col("b"), names).alias("m"))
+    return texts.select(
+        "file", "line_no", "day",
+        *[F.col(f"m.{name}").alias(name) for name in ll.TEXT_MEMBERS],
+        F.nullif(ll.member_json(F.col("doc"), "body"), F.lit('""')).alias("body"),
+        "ts",
+        F.col("m.env").alias("env"),
+    )
 
 
 def broker_only(requests: DataFrame, needle: str = BROKER_NEEDLE) -> DataFrame:
