@@ -60,3 +60,20 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed table as a stream of its Parquet files, with its declared schema.
+
+    A table stored as one file is matched through a one-file glob, since a file stream source lists folders.
+    """
+    path = table_path(folder, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(hpath):
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
