@@ -63,14 +63,13 @@ def is_single_json(text: Column, wrapped: Column) -> Column:
     return wrapped.isNotNull() & (F.coalesce(size, F.lit(0)) == 1) & json_object_wrapped_ok(text)
 
 
-def members_as_text(text: Column, names: list[str]) -> Column:
-    """A struct of the document's members as text: strings unquoted, numbers as written by the JSON
-    generator, other values as JSON text; NULL when missing or JSON null. A repeated member counts by its
-    last value. (Variant values would normalise numbers, e.g. ``180000.0`` to ``180000``.)"""
-    schema = ", ".join(f"`{name}` string" for name in names)
-    return F.from_json(text, schema)
-
-
-def member_json(wrapped: Column, name: str) -> Column:
-    """A member of the wrapped document as JSON text; NULL if missing, the text ``null`` for JSON null."""
-    return F.to_json(F.try_variant_get(wrapped, f"$[0].{name}", "variant"))
+def request_document(text: Column) -> Column:
+    """The request members of a JSON document as a struct: the text members (strings unquoted, numbers as
+    written by the JSON generator, other values as JSON text; NULL when missing or JSON null) and ``body`` as
+    a variant (JSON null stays a value). A repeated member counts by its last value.
+
+    Text members are read as strings rather than through a variant, which would normalise numbers
+    (``180000.0`` to ``180000``).
+    """
+    fields = [f"`{name}` string" for name in TEXT_MEMBERS + ["env"]] + ["`body` variant"]
+    return F.from_json(text, ", ".join(fields))

@@ -43,28 +43,30 @@ def orphan_account_owners(account_owners: DataFrame, owners: DataFrame, balances
             .select("account_id", "owner_id", F.coalesce("funded", F.lit(False)).alias("funded")))
 
 
-def identity_clusters(mapping: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def identity_clusters(mapping: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """Connected components of the owner-key graph, one row per owner.
 
     Edges are the mapping pairs with a real owner. Every owner starts labelled with its own id; each round a
     key takes the smallest label of its owners and an owner the smallest label of its keys, until no label
-    changes. The label is then the smallest owner id (binary order) of the component. Labels are checkpointed
-    each round to keep the plan short.
+    changes. The label is then the smallest owner id (binary order) of the component. The edges are
+    checkpointed once; labels are cached each round and checkpointed every few rounds to keep plans short.
     """
-    edges = mapping.where(is_filled(F.col("owner_id"))).select("key_id", "owner_id").distinct()
-    edges = edges.checkpoint()
+    edges = mapping.where(is_filled(F.col("owner_id"))).select("key_id", "owner_id").distinct().checkpoint()
     labels = edges.select("owner_id").distinct().withColumn("label", F.col("owner_id"))
+    previous = None
     round_no = 0
     while True:
         round_no += 1
-        key_labels = (edges.join(labels, "owner_id").groupBy("key_id").agg(F.min("label").alias("key_label")))
-        proposed = (edges.join(key_labels, "key_id").groupBy("owner_id").agg(F.min("key_label").alias("proposed")))
+        key_labels = edges.join(labels, "owner_id").groupBy("key_id").agg(F.min("label").alias("key_label"))
+        proposed = edges.join(key_labels, "key_id").groupBy("owner_id").agg(F.min("key_label").alias("proposed"))
         updated = (labels.join(proposed, "owner_id", "left")
                    .select("owner_id", F.col("label").alias("old"),
                            F.least(F.col("label"), F.coalesce("proposed", F.col("label"))).alias("label")))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
+        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
+        changed = updated.where(F.col("label") != F.col("old")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("owner_id", "label")
         if changed == 0:
             break

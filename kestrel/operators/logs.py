@@ -19,33 +19,46 @@ REQUEST_COLUMNS = ["path", "owner_id", "acc_id", "elapsed", "method", "query", "
                    "ts", "env"]
 
 
-def parse(lines: DataFrame) -> DataFrame:
-    """Every line with its parse: ``file, line_no, line, day, blank, ts, kind, b, reason, valid, doc``.
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than the cluster has cores before CPU-heavy parsing.
 
-    ``reason`` is the first failing check (``fields``, ``timestamp``, ``json``) of a non-blank line, NULL when
-    it passes; ``doc`` is the parsed JSON wrapped in a one-element array (for member extraction).
+    A large archive already arrives in many splits and is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
+def split_line(lines: DataFrame) -> DataFrame:
+    """Lines with their fields: ``file, line_no, line, day, blank, three, f0, f1, f2, ts_value``.
+
+    No JSON is parsed here; ``ts_value`` is the first field read as a timestamp (NULL when it is not one).
     """
     parts = ll.fields(F.col("line"))
-    n = F.size(parts)
-    three = n == 3
-    f0 = F.when(three, F.get(parts, 0))
-    f1 = F.when(three, F.get(parts, 1))
-    f2 = F.when(three, F.get(parts, 2))
-    staged = lines.select(
+    three = F.size(parts) == 3
+    return lines.select(
         "file", "line_no", "line",
         archive_day(F.col("file")).alias("day"),
         ll.is_blank(F.col("line")).alias("blank"),
         three.alias("three"),
-        f0.alias("f0"), f1.alias("f1"), f2.alias("f2"),
-    )
-    json_text = F.when(~F.col("blank") & F.col("three") & (F.col("f2") != ""), F.col("f2"))
-    staged = staged.select(
-        "*",
-        ll.timestamp_field(F.col("f0")).alias("ts_value"),
-        ll.json_array_wrapped(json_text).alias("doc"),
-    )
+        F.when(three, F.get(parts, 0)).alias("f0"),
+        F.when(three, F.get(parts, 1)).alias("f1"),
+        F.when(three, F.get(parts, 2)).alias("f2"),
+    ).withColumn("ts_value", ll.timestamp_field(F.col("f0")))
+
+
+def parse(lines: DataFrame) -> DataFrame:
+    """Every line with its parse: ``file, line_no, line, day, blank, ts, kind, b, reason, valid``.
+
+    ``reason`` is the first failing check (``fields``, ``timestamp``, ``json``) of a non-blank line, NULL when
+    it passes. The JSON check runs only on lines that passed the other two.
+    """
+    staged = split_line(lines)
     ts_ok = (F.col("f0") == "") | F.col("ts_value").isNotNull()
-    json_ok = (F.col("f2") == "") | ll.is_single_json(F.col("f2"), F.col("doc"))
+    json_text = F.when(~F.col("blank") & F.col("three") & ts_ok & (F.col("f2") != ""), F.col("f2"))
+    wrapped = ll.json_array_wrapped(json_text)
+    json_ok = (F.col("f2") == "") | ll.is_single_json(F.col("f2"), wrapped)
     reason = (F.when(F.col("blank"), F.lit(None).cast("string"))
               .when(~F.col("three"), F.lit("fields"))
               .when(~ts_ok, F.lit("timestamp"))
@@ -59,7 +72,6 @@ def parse(lines: DataFrame) -> DataFrame:
         F.when(valid, ll.empty_to_null(F.col("f2"))).alias("b"),
         "reason",
         valid.alias("valid"),
-        F.when(valid, F.col("doc")).alias("doc"),
     )
 
 
@@ -102,24 +114,29 @@ def rejected_files(stats: DataFrame) -> DataFrame:
             .select("file", "day", "bad_lines", "first_bad_line", F.col("first_reason").alias("reason")))
 
 
-def accepted_lines(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Valid lines of files without an invalid line."""
-    return parsed.where(F.col("valid")).join(rejected.select("file"), "file", "left_anti")
+def accepted_lines(lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Non-blank lines of files without an invalid line, split into fields (all of them are valid).
+
+    ``rejected`` should be small or broadcast-marked by the caller after checking its size.
+    """
+    kept = lines.join(rejected.select("file"), "file", "left_anti")
+    return split_line(kept).where(~F.col("blank")).select(
+        "file", "line_no", "day", F.col("ts_value").alias("ts"), ll.empty_to_null(F.col("f2")).alias("b"))
 
 
 def request_fields(accepted: DataFrame) -> DataFrame:
-    """Typed request rows: ``file, line_no, day`` and the eleven request columns.
+    """Typed request rows: ``file, line_no, day`` and the eleven request columns, from one JSON parse.
 
-    Text members are strings unquoted, other values as JSON text, NULL when missing or JSON null; a repeated
-    member counts by its last value. ``body`` is JSON text: missing or ``""`` is NULL, JSON null is ``null``.
+    Text members are strings unquoted, numbers as written, other values as JSON text, NULL when missing or
+    JSON null; a repeated member counts by its last value. ``body`` is JSON text: missing or ``""`` is NULL,
+    JSON null is ``null``.
     """
-    names = ll.TEXT_MEMBERS + ["env"]
-    texts = accepted.select("file", "line_no", "day", "ts", "doc",
-                            ll.members_as_text(F.col("b"), names).alias("m"))
+    doc = ll.request_document(F.col("b"))
+    texts = accepted.select("file", "line_no", "day", "ts", doc.alias("m"))
     return texts.select(
         "file", "line_no", "day",
         *[F.col(f"m.{name}").alias(name) for name in ll.TEXT_MEMBERS],
-        F.nullif(ll.member_json(F.col("doc"), "body"), F.lit('""')).alias("body"),
+        F.nullif(F.to_json(F.col("m.body")), F.lit('""')).alias("body"),
         "ts",
         F.col("m.env").alias("env"),
     )

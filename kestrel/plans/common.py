@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 
 from kestrel import session as kestrel_session
 from kestrel.sources.tables import Tables
-from kestrel.sources.warehouse import Warehouse
+from kestrel.sources.warehouse import Warehouse, broadcast_if_small
+
+__all__ = ["inputs", "warehouse", "broadcast_if_small"]
 
 
 def inputs(spark: SparkSession, data_dir: str) -> Tables:
@@ -18,3 +20,4 @@ def inputs(spark: SparkSession, data_dir: str) -> Tables:
 def warehouse(spark: SparkSession, name: str, root: str | None = None) -> Warehouse:
     """The warehouse to write to: ``root`` when given, else a new folder under the session's scratch root."""
     return Warehouse(spark, root or kestrel_session.run_folder(spark, name))
+

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import logs as lg
-from kestrel.plans.common import inputs, warehouse
+from kestrel.plans.common import broadcast_if_small, inputs, warehouse
 from kestrel.sources import warehouse as wh
 
 REQUEST_SCHEMA = (
@@ -50,11 +50,26 @@ def log_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "file", "day", "line_count", "blank_lines", "bad_lines", "accepted", "early_lines", "future_lines")
 
 
-def extract_http_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed request rows for every valid line of every accepted file, all days and all paths."""
-    parsed = _parsed(spark, data_dir)
-    rejected = lg.rejected_files(lg.file_stats(parsed))
-    return lg.request_fields(lg.accepted_lines(parsed, rejected)).drop("day")
+def staged_file_stats(lines: DataFrame, store: wh.Warehouse) -> DataFrame:
+    """Per-file statistics of an archive, written to the store's scratch space (one small row per file)."""
+    return wh.stage(lg.file_stats(lg.parse(lg.spread(lines))), store.scratch("file_stats"))
+
+
+def accepted_requests(lines: DataFrame, stats: DataFrame) -> DataFrame:
+    """Request rows of every valid line of the accepted files, given their staged statistics."""
+    rejected = broadcast_if_small(lg.rejected_files(stats).select("file"))
+    return lg.request_fields(lg.accepted_lines(lines, rejected))
+
+
+def extract_http_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Typed request rows for every valid line of every accepted file, all days and all paths.
+
+    The archive is read twice: once to find rejected files (staged, one row per file), once to extract the
+    lines of the others. That costs a second read rather than a shuffle of every line by file.
+    """
+    store = warehouse(spark, "extract_http_fields", warehouse_dir)
+    lines = inputs(spark, data_dir).log_lines
+    return accepted_requests(lines, staged_file_stats(lines, store)).drop("day")
 
 
 def pending_log_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,25 +78,27 @@ def pending_log_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.pending_days(t.log_lines, t.log_checkpoints)
 
 
-def _pending_stats(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _pending_stats(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     t = inputs(spark, data_dir)
     lines = t.log_lines
     pending = lg.pending_days(lines, t.log_checkpoints)
-    parsed = lg.parse(lg.lines_of_days(lines, pending))
-    return pending, parsed, lg.file_stats(parsed)
+    return pending, lg.file_stats(lg.parse(lg.spread(lg.lines_of_days(lines, pending))))
 
 
 def log_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkpoint the next load writes: latest event time among lines it stages."""
-    _, _, stats = _pending_stats(spark, data_dir)
+    _, stats = _pending_stats(spark, data_dir)
     return lg.high_water_mark(stats)
 
 
-def ingest_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_day_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per pending day: files seen, accepted and rejected, lines staged and broker rows kept."""
-    pending, parsed, stats = _pending_stats(spark, data_dir)
-    accepted = lg.accepted_lines(parsed, lg.rejected_files(stats))
-    broker = (lg.broker_only(lg.request_fields(accepted))
+    store = warehouse(spark, "ingest_day_report", warehouse_dir)
+    t = inputs(spark, data_dir)
+    pending = wh.stage(lg.pending_days(t.log_lines, t.log_checkpoints), store.scratch("pending_days"))
+    lines = lg.lines_of_days(t.log_lines, pending)
+    stats = staged_file_stats(lines, store)
+    broker = (lg.broker_only(accepted_requests(lines, stats))
               .groupBy("file").agg(F.count(F.lit(1)).alias("broker_rows")))
     return lg.day_report(stats, broker, pending)
 
@@ -89,7 +106,7 @@ def ingest_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stranded_log_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive days the incremental load will never read, because the new mark has passed them."""
     t = inputs(spark, data_dir)
-    pending, _, stats = _pending_stats(spark, data_dir)
+    pending, stats = _pending_stats(spark, data_dir)
     return lg.stranded_days(t.log_lines, t.log_checkpoints, pending, lg.high_water_mark(stats))
 
 
@@ -106,11 +123,10 @@ def ingest_archive(lines: DataFrame, checkpoints: DataFrame, store: wh.Warehouse
     Returns the request table's rows of the pending days.
     """
     pending = wh.stage(lg.pending_days(lines, checkpoints), store.scratch("pending_days"))
-    parsed = lg.parse(lg.lines_of_days(lines, pending))
-    stats = wh.stage(lg.file_stats(parsed), store.scratch("file_stats"))
-    rejected = lg.rejected_files(stats)
-    wh.replace_partitions(rejected, store.path("rejected_files"), ["day"])
-    rows = lg.broker_only(lg.request_fields(lg.accepted_lines(parsed, rejected)))
+    day_lines = lg.lines_of_days(lines, pending)
+    stats = staged_file_stats(day_lines, store)
+    wh.replace_partitions(lg.rejected_files(stats), store.path("rejected_files"), ["day"])
+    rows = lg.broker_only(accepted_requests(day_lines, stats))
     wh.replace_partitions(rows.select(*lg.REQUEST_COLUMNS, "day"), store.path("requests"), ["day"])
     wh.append_rows(lg.high_water_mark(stats).coalesce(1), store.path("log_checkpoints"))
     return (store.read("requests").join(F.broadcast(pending), "day", "left_semi")

@@ -109,6 +109,19 @@ def write_stamp(spark: SparkSession, path: str, when: dt.datetime | None = None,
     return replace_table(one.coalesce(1), path)
 
 
+# Row limit under which a staged side of a join is broadcast instead of shuffling the other side.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(staged: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a written (staged) table for broadcast when its row count is within ``limit``.
+
+    Counting a staged Parquet table reads only its footers. Beyond the limit the join shuffles both sides,
+    and adaptive execution still splits skewed partitions.
+    """
+    return F.broadcast(staged) if staged.count() <= limit else staged
+
+
 class Warehouse:
     """A folder of path-based tables."""
 
