@@ -44,22 +44,59 @@ def key_attributed_activity(categorised: DataFrame, mapping: DataFrame, zone: st
 
     A key without mapping pairs keeps one NULL owner. The request's own owner plays no part.
     """
-    per_key = _key_requests(categorised, zone)
+    return attribute(_key_requests(categorised, zone), mapping)
+
+
+def activity_rollups(categorised: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
+    """Direct counts, per-key market-data counts and key pairs as grouping sets of one aggregation.
+
+    One scan and one shuffle of the requests serve all three; ``split_rollups`` separates them. Write the
+    result before splitting it, or the optimizer pushes each branch's filter below the aggregation and the
+    requests are read three times.
+    """
+    kind, key = F.col("access_kind"), F.col("key_id")
+    base = categorised.select(
+        local_date(F.col("ts"), zone).alias("dt"), "owner_id", "access_kind",
+        F.when(kind.isin(KEY_ATTRIBUTED_KINDS) & is_filled(key), key).alias("attr_key"),
+        F.when(is_filled(key), key).alias("map_key"),
+    )
+    sets = [["dt", "owner_id", "access_kind"], ["dt", "attr_key", "access_kind"], ["map_key", "owner_id"]]
+    return base.groupingSets(sets, "dt", "owner_id", "access_kind", "attr_key", "map_key").agg(
+        F.count(F.lit(1)).alias("count"), F.grouping("owner_id").alias("g_owner"),
+        F.grouping("attr_key").alias("g_attr"), F.grouping("map_key").alias("g_map"))
+
+
+def split_rollups(rolled: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(direct counts, per-key counts, key mapping) from ``activity_rollups``."""
+    direct = (rolled.where((F.col("g_owner") == 0) & (F.col("g_attr") == 1) & (F.col("g_map") == 1))
+              .select("dt", "owner_id", "access_kind", "count"))
+    per_key = (rolled.where((F.col("g_owner") == 1) & F.col("attr_key").isNotNull())
+               .select("dt", F.col("attr_key").alias("key_id"), "access_kind", "count"))
+    mapping = (rolled.where((F.col("g_map") == 0) & F.col("map_key").isNotNull())
+               .select(F.col("map_key").alias("key_id"), "owner_id"))
+    return direct, per_key, mapping
+
+
+def attribute(per_key: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per-key counts joined to every owner of the key (NULL owner without pairs), summed per owner."""
     joined = per_key.join(mapping.select("key_id", "owner_id"), "key_id", "left")
     return (joined.groupBy("dt", "owner_id", "access_kind")
             .agg(F.sum("count").cast("bigint").alias("count")))
 
 
+def union_activity(direct: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Distinct union of direct and attributed counts, NULL owners dropped ('' stays)."""
+    return (direct.unionByName(attributed).distinct()
+            .where(F.col("owner_id").isNotNull())
+            .select(*ACTIVITY_COLUMNS))
+
+
 def build_activity(categorised: DataFrame, mapping: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """Distinct union of direct and key-attributed counts, NULL owners dropped ('' stays).
 
     Equal rows collapse while rows differing only in ``count`` both stay, so (dt, owner, kind) is not unique.
     """
-    direct = direct_activity(categorised, zone)
-    attributed = key_attributed_activity(categorised, mapping, zone)
-    return (direct.unionByName(attributed).distinct()
-            .where(F.col("owner_id").isNotNull())
-            .select(*ACTIVITY_COLUMNS))
+    return union_activity(direct_activity(categorised, zone), key_attributed_activity(categorised, mapping, zone))
 
 
 def owner_access_summary(categorised: DataFrame, mapping: DataFrame) -> DataFrame:

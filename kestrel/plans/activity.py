@@ -32,10 +32,15 @@ def key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.key_mapping(categorised_requests(spark, data_dir))
 
 
-def activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity table's rows, computed from the request table."""
-    categorised = categorised_requests(spark, data_dir)
-    return act.build_activity(categorised, act.key_mapping(categorised))
+def activity_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The activity table's rows, computed from the request table with the mapping built from it.
+
+    The three rollups come from one scan of the requests, staged in the warehouse's scratch space.
+    """
+    store = warehouse(spark, "activity", warehouse_dir)
+    rolled = wh.stage(act.activity_rollups(categorised_requests(spark, data_dir)), store.scratch("rollups"))
+    direct, per_key, mapping = act.split_rollups(rolled)
+    return act.union_activity(direct, act.attribute(per_key, mapping))
 
 
 # ---- categorising -------------------------------------------------------------------------------------------

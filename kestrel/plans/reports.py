@@ -92,5 +92,5 @@ def nightly_reports(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     """The nightly run: rebuild the activity table once, then write the three reports for ``as_of``."""
     store = warehouse(spark, "nightly_reports", warehouse_dir)
     t = inputs(spark, data_dir)
-    activity = wh.replace_table(activity_rows(spark, data_dir), store.path("activity"))
+    activity = wh.replace_table(activity_rows(spark, data_dir, store.root), store.path("activity"))
     return write_reports(activity, t.daily_balances, t.account_owners, as_of, store)
