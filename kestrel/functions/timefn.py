@@ -41,6 +41,5 @@ def date_literal(value: dt.date | str) -> Column:
 
 def archive_day(file: Column) -> Column:
     """The archive day named by the ``YYYY/MM/DD/`` folders holding an object; NULL when there are none."""
-    folder = r"(\d{4})/(\d{2})/(\d{2})/[^/]*$"
-    text = F.concat_ws("-", *[F.regexp_extract(file, folder, i) for i in (1, 2, 3)])
-    return F.try_to_date(F.nullif(text, F.lit("--")), "yyyy-MM-dd")
+    folders = F.regexp_extract(file, r"(\d{4}/\d{2}/\d{2})/[^/]*$", 1)
+    return F.try_to_date(F.nullif(folders, F.lit("")), "yyyy/MM/dd")
