@@ -148,8 +148,8 @@ def broker_only(requests: DataFrame, needle: str = BROKER_NEEDLE) -> DataFrame:
 
 
 def archive_days(lines: DataFrame) -> DataFrame:
-    """Distinct archive days named by the files' folders."""
-    return lines.select("file").distinct().select(archive_day(F.col("file")).alias("day")).distinct()
+    """Distinct archive days named by the files' folders (one row per calendar day)."""
+    return lines.select(archive_day(F.col("file")).alias("day")).distinct()
 
 
 def latest_mark(checkpoints: DataFrame) -> Column:
@@ -162,7 +162,11 @@ def pending_days(lines: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
     Event times inside the lines play no part. With no mark every day but the newest is pending.
     """
-    days = archive_days(lines)
+    return pending_of(archive_days(lines), checkpoints)
+
+
+def pending_of(days: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """``pending_days`` from the archive's days (better staged, as they are read twice)."""
     mark_day = latest_mark(checkpoints).cast("date")
     newest = days.agg(F.max("day")).scalar()
     return days.where((mark_day.isNull() | (F.col("day") > mark_day)) & (F.col("day") < newest))

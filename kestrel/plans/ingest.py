@@ -58,7 +58,7 @@ def staged_file_stats(lines: DataFrame, store: wh.Warehouse) -> DataFrame:
 def accepted_requests(lines: DataFrame, stats: DataFrame) -> DataFrame:
     """Request rows of every valid line of the accepted files, given their staged statistics."""
     rejected = broadcast_if_small(lg.rejected_files(stats).select("file"))
-    return lg.request_fields(lg.accepted_lines(lines, rejected))
+    return lg.request_fields(lg.accepted_lines(lg.spread(lines), rejected))
 
 
 def extract_http_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -122,7 +122,8 @@ def ingest_archive(lines: DataFrame, checkpoints: DataFrame, store: wh.Warehouse
 
     Returns the request table's rows of the pending days.
     """
-    pending = wh.stage(lg.pending_days(lines, checkpoints), store.scratch("pending_days"))
+    days = wh.stage(lg.archive_days(lines), store.scratch("archive_days"))
+    pending = wh.stage(lg.pending_of(days, checkpoints), store.scratch("pending_days"))
     day_lines = lg.lines_of_days(lines, pending)
     stats = staged_file_stats(day_lines, store)
     wh.replace_partitions(lg.rejected_files(stats), store.path("rejected_files"), ["day"])

@@ -88,8 +88,12 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Rewrite exactly the partitions present in ``df``; other partitions stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Rewrite exactly the partitions present in ``df``; other partitions stay untouched.
+
+    Rows are rebalanced by the partition columns first, so each partition is written by few tasks (no flood
+    of small files); adaptive execution splits a partition that is too large and merges small ones.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
