@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import market as mk
 from kestrel.plans.common import inputs, warehouse
 from kestrel.sources import warehouse as wh
+from kestrel.sources.market import market_responses
 from kestrel.sources.tables import SCHEMAS
 
 # Run date of the nightly load: its batch is the responses fetched on that date.
@@ -73,3 +74,12 @@ def load_recent_bars(spark: SparkSession, data_dir: str, run_date: str = DEFAULT
     batch = inputs(spark, data_dir).bar_responses.where(
         F.col("fetched_at").cast("date") == F.lit(run_date).cast("date"))
     return load_bars(batch, stored_bars(spark, data_dir, store), store)
+
+
+def load_fetched_bars(spark: SparkSession, fetch, stored: DataFrame, store: wh.Warehouse,
+                      dates: list | None = None) -> DataFrame:
+    """The nightly load straight from the market API: fetch each date once (staged, since the load reads the
+    responses more than once), land the responses, then load them like landed ones."""
+    responses = wh.stage(market_responses(spark, fetch, dates), store.scratch("responses"))
+    wh.append_rows(responses, store.path("bar_responses"))
+    return load_bars(responses, stored, store)
