@@ -155,3 +155,19 @@ def after_last_day(categorised: DataFrame, activity: DataFrame) -> DataFrame:
 def from_local_day(categorised: DataFrame, first_day, zone: str = REPORTING_ZONE) -> DataFrame:
     """Requests whose local date is on or after ``first_day`` (a date Column)."""
     return categorised.where(first_day.isNull() | (local_date(F.col("ts"), zone) >= first_day))
+
+
+def key_usage_summary(categorised: DataFrame) -> DataFrame:
+    """Per API key (as recovered): first and last request, requests, real owners seen and kinds used.
+
+    Requests are first reduced per (key, owner, kind), so a heavily used key reaches the final grouping as a
+    few rows.
+    """
+    keyed = categorised.where(is_filled(F.col("key_id")))
+    per_pair = keyed.groupBy("key_id", "owner_id", "access_kind").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n"))
+    return per_pair.groupBy("key_id").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("n").cast("bigint").alias("requests"),
+        F.count_distinct(F.when(is_filled(F.col("owner_id")), F.col("owner_id"))).alias("owners"),
+        F.sort_array(F.collect_set("access_kind")).alias("kinds"))

@@ -143,3 +143,17 @@ def approx_weekly_activity_and_balance(active: DataFrame, funded: DataFrame, lg_
         _estimate(F.col("f")).alias("db_active"),
         _estimate(F.col("both")).alias("total_active"),
     ).orderBy("dt")
+
+
+def monthly_active_owners(activity: DataFrame, kinds: list[str] = TRADING_AND_DATA_KINDS) -> DataFrame:
+    """Per calendar month of the activity's day: distinct owners of the trading or data APIs, and of any kind.
+
+    One distinct pass over (month, owner, is-API) rows, then one count per month.
+    """
+    month = F.trunc(F.col("dt"), "month")
+    api = F.col("access_kind").isin(kinds)
+    reduced = (activity.where(F.col("owner_id").isNotNull())
+               .groupBy(month.alias("month"), "owner_id").agg(F.bool_or(api).alias("api")))
+    return (reduced.groupBy("month")
+            .agg(F.count_if("api").alias("api_owners"), F.count(F.lit(1)).alias("all_owners"))
+            .orderBy("month"))

@@ -119,7 +119,8 @@ def write_labelled_and_counts(labelled: DataFrame, store: wh.Warehouse) -> DataF
     Counts are staged first (they are small), then both tables are rewritten per day. Returns the counts.
     """
     counts = wh.stage(cat.daily_access_counts(labelled), store.scratch("daily_counts"))
-    wh.replace_partitions(labelled.withColumn("day", F.col("ts").cast("date")), store.path("labelled"), ["day"])
+    wh.replace_partitions(labelled.withColumn("day", F.col("ts").cast("date")), store.path("labelled"), ["day"],
+                          rebalance=False)
     wh.replace_partitions(counts.withColumn("day", F.col("dt")), store.path("daily_counts"), ["day"])
     return counts
 
@@ -189,6 +190,11 @@ def owner_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.owner_activity_profile(activity_rows(spark, data_dir))
 
 
+def key_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per API key: first and last request, request count, real owners seen and access kinds used."""
+    return act.key_usage_summary(categorised_requests(spark, data_dir))
+
+
 def append_activity(categorised: DataFrame, mapping: DataFrame, target_path: str, staging_dir: str) -> DataFrame:
     """Append activity for requests after 00:00 of the day after the activity table's last day.
 

@@ -67,6 +67,11 @@ def approx_weekly_activity_and_balance(spark: SparkSession, data_dir: str, as_of
         rep.weekly_funded_owners(t.daily_balances, t.account_owners))
 
 
+def monthly_active_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month: distinct owners of the trading or data APIs, and distinct owners of any kind."""
+    return rep.monthly_active_owners(activity_rows(spark, data_dir))
+
+
 def write_reports(activity: DataFrame, balances: DataFrame, account_owners: DataFrame, as_of: str | dt.date,
                   store: wh.Warehouse) -> DataFrame:
     """Write the three engagement reports from an activity table; one (report, row_count) row per report."""

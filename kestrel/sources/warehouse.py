@@ -87,13 +87,17 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
     """Rewrite exactly the partitions present in ``df``; other partitions stay untouched.
 
-    Rows are rebalanced by the partition columns first, so each partition is written by few tasks (no flood
-    of small files); adaptive execution splits a partition that is too large and merges small ones.
+    With ``rebalance`` rows are first rebalanced by the partition columns, so each partition is written by
+    few tasks (no flood of small files); adaptive execution splits a partition that is too large and merges
+    small ones. Skip it for large inputs already clustered by the partition columns (such as time-ordered
+    logs by day), where it would only add a full shuffle.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
