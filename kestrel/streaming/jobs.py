@@ -50,12 +50,25 @@ def categorise_stream(requests: DataFrame, store: wh.Warehouse, rule_set: str =
 
 
 def key_mapping_stream(requests: DataFrame, store: wh.Warehouse) -> DataFrame:
-    """Add each (key, owner) pair the first time it is seen; pairs are never removed."""
-    pairs = (cat.categorise_full(requests).where(is_filled(F.col("key_id")))
-             .select("key_id", "owner_id").dropDuplicates(["key_id", "owner_id"]))
-    _run(pairs.writeStream.format("parquet").option("path", store.path("key_mapping"))
-         .option("checkpointLocation", store.path("_checkpoints/key_mapping")))
-    return requests.sparkSession.read.parquet(store.path("key_mapping"))
+    """Add each (key, owner) pair the first time it is seen; pairs are never removed.
+
+    Each batch reduces its rows to distinct pairs (combined map-side, so a key carrying most requests costs
+    no more than others), drops pairs already stored by earlier batches, and writes the rest under its
+    batch id.
+    """
+    spark = requests.sparkSession
+    path = store.path("key_mapping")
+    schema = "key_id string, owner_id string, batch_id bigint"
+    pairs = cat.categorise_full(requests).where(is_filled(F.col("key_id"))).select("key_id", "owner_id")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        known = _read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
+        fresh = batch.distinct().join(known, (batch["key_id"] == known["key_id"])
+                                      & batch["owner_id"].eqNullSafe(known["owner_id"]), "left_anti")
+        _by_batch(fresh, path, batch_id)
+
+    _run(pairs.writeStream.foreachBatch(apply).option("checkpointLocation", store.path("_checkpoints/key_mapping")))
+    return _read_batches(spark, path, schema).drop("batch_id")
 
 
 def direct_activity_stream(requests: DataFrame, store: wh.Warehouse, zone: str = REPORTING_ZONE) -> DataFrame:
