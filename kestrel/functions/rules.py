@@ -76,29 +76,49 @@ REPORT_GROUPS: list[tuple[str, list[str]]] = [
 ]
 
 
-def classify_by_prefix(path: Column, rules: list[tuple[str, str]] = PREFIX_RULES_FULL) -> Column:
-    """Label of the first rule whose text starts ``path``; ``other`` when none does or the path is NULL."""
-    expr = None
-    for prefix, label in rules:
-        cond = path.startswith(F.lit(prefix))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(OTHER))
+def _quote(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def classify_by_pattern(path: Column, rules: list[tuple[str, str]] = PATTERN_RULES) -> Column:
-    """Label of the first LIKE pattern found anywhere in ``path``; ``other`` when none is or the path is NULL.
+def _first_match(conditions: list[tuple[str, str]]) -> Column:
+    """``CASE WHEN c1 THEN l1 ... ELSE 'other' END`` as one expression.
+
+    Built as SQL text in a single call: chaining ``F.when`` over many rules costs far more driver time
+    than the executors spend evaluating it on small inputs.
+    """
+    branches = " ".join(f"WHEN {cond} THEN {_quote(label)}" for cond, label in conditions)
+    return F.expr(f"CASE {branches} ELSE {_quote(OTHER)} END")
+
+
+def classify_by_prefix(path: str, rules: list[tuple[str, str]] = PREFIX_RULES_FULL) -> Column:
+    """Label of the first rule whose text starts column ``path``; ``other`` when none does or it is NULL."""
+    return _first_match([(f"startswith(`{path}`, {_quote(prefix)})", label) for prefix, label in rules])
+
+
+def classify_by_pattern(path: str, rules: list[tuple[str, str]] = PATTERN_RULES) -> Column:
+    """Label of the first LIKE pattern found anywhere in column ``path``; ``other`` when none is or it is NULL.
 
     Patterns without ``_`` are plain substring tests, which Spark evaluates faster than ``like``.
     """
-    expr = None
+    conditions = []
     for text, label in rules:
-        cond = path.like(f"%{text}%") if "_" in text or "%" in text else path.contains(F.lit(text))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(OTHER))
+        if "_" in text or "%" in text:
+            conditions.append((f"`{path}` LIKE {_quote('%' + text + '%')}", label))
+        else:
+            conditions.append((f"contains(`{path}`, {_quote(text)})", label))
+    return _first_match(conditions)
 
 
-def classify(path: Column, rule_set: str) -> Column:
-    """Label with a named rule set: ``full``, ``incremental`` or ``pattern``."""
+def classify(path: str, rule_set: str) -> Column:
+    """Label column ``path`` with a named rule set: ``full``, ``incremental`` or ``pattern``."""
     if rule_set == "pattern":
         return classify_by_pattern(path)
     return classify_by_prefix(path, RULE_SETS[rule_set])
+
+
+def report_group(kind: str) -> Column:
+    """The report group of an access kind (column name), NULL for kinds in no group."""
+    branches = " ".join(f"WHEN `{kind}` IN ({', '.join(_quote(k) for k in kinds)}) THEN {_quote(name)}"
+                        for name, kinds in REPORT_GROUPS)
+    return F.expr(f"CASE {branches} END")

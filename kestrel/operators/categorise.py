@@ -50,7 +50,7 @@ def categorise(logs: DataFrame, rule_set: str = "full", identified_only: bool =
     out = logs.select(
         "ts", "path", "owner_id",
         recovered_key(F.col("path"), F.col("key_id"), F.col("body")).alias("key_id"),
-        classify(F.col("path"), rule_set).alias("access_kind"),
+        classify("path", rule_set).alias("access_kind"),
     )
     if identified_only:
         out = out.where(identified(out))
@@ -75,7 +75,7 @@ def daily_access_counts(labelled: DataFrame) -> DataFrame:
 
 def label_paths(logs: DataFrame, rule_set: str) -> DataFrame:
     """Each distinct path (NULL included) with its access kind."""
-    return logs.select("path").distinct().select("path", classify(F.col("path"), rule_set).alias("access_kind"))
+    return logs.select("path").distinct().select("path", classify("path", rule_set).alias("access_kind"))
 
 
 def path_label_comparison(logs: DataFrame) -> DataFrame:
@@ -83,9 +83,9 @@ def path_label_comparison(logs: DataFrame) -> DataFrame:
     per_path = logs.groupBy("path").agg(F.count(F.lit(1)).alias("requests"))
     labelled = per_path.select(
         "path",
-        classify(F.col("path"), "full").alias("full_label"),
-        classify(F.col("path"), "incremental").alias("incremental_label"),
-        classify(F.col("path"), "pattern").alias("pattern_label"),
+        classify("path", "full").alias("full_label"),
+        classify("path", "incremental").alias("incremental_label"),
+        classify("path", "pattern").alias("pattern_label"),
         "requests",
     )
     return labelled.where((F.col("full_label") != F.col("incremental_label"))

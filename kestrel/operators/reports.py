@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.rules import REPORT_GROUPS, TRADING_AND_DATA_KINDS
+from kestrel.functions.rules import REPORT_GROUPS, TRADING_AND_DATA_KINDS, report_group
 from kestrel.functions.timefn import date_literal, week_start
 
 ROLLING_DAYS = 30
@@ -25,12 +25,8 @@ FUNDED_SINCE = "2019-01-01"
 SKETCH_LG_K = 14
 
 
-def _group_of(kind: Column) -> Column:
-    expr = None
-    for name, kinds in REPORT_GROUPS:
-        cond = kind.isin(kinds)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
+def _group_of(kind: str) -> Column:
+    return report_group(kind)
 
 
 def active_owner_days(activity: DataFrame, kinds: list[str] = TRADING_AND_DATA_KINDS) -> DataFrame:
@@ -65,7 +61,7 @@ def daily_active_by_kind(activity: DataFrame) -> DataFrame:
     Owners are first reduced to distinct (day, group, owner) rows, so one pass of counts replaces six
     distinct aggregates (which Spark would run through a six-fold row expansion).
     """
-    reduced = activity.select("dt", _group_of(F.col("access_kind")).alias("grp"), "owner_id").distinct()
+    reduced = activity.select("dt", _group_of("access_kind").alias("grp"), "owner_id").distinct()
     counts = [F.count(F.when(F.col("grp") == F.lit(name), F.col("owner_id"))).alias(name) for name, _ in REPORT_GROUPS]
     return reduced.groupBy("dt").agg(*counts).orderBy(F.asc_nulls_last("dt"))
 
@@ -121,7 +117,7 @@ def approx_rolling_active_owners(activity: DataFrame, as_of: dt.date | str, days
 
 def approx_daily_active_by_kind(activity: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated daily distinct owners per access group; a group with no owner that day is 0."""
-    grp = _group_of(F.col("access_kind"))
+    grp = _group_of("access_kind")
     sketches = [F.hll_sketch_agg(F.when(grp == F.lit(name), _sketch_key(F.col("owner_id"))), lg_k).alias(name)
                 for name, _ in REPORT_GROUPS]
     per_day = activity.groupBy("dt").agg(*sketches)

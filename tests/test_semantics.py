@@ -52,7 +52,7 @@ PATHS = [
 
 def test_three_rule_sets(spark):
     df = spark.createDataFrame([(p,) for p, *_ in PATHS], "path string")
-    got = df.select("path", *[classify(F.col("path"), r).alias(r) for r in ("full", "incremental", "pattern")])
+    got = df.select("path", *[classify("path", r).alias(r) for r in ("full", "incremental", "pattern")])
     assert bag(spark_rows(got)) == bag(PATHS)
 
 
