@@ -13,10 +13,6 @@ from kestrel.operators import logs as lg
 from kestrel.plans.common import broadcast_if_small, inputs, warehouse
 from kestrel.sources import warehouse as wh
 
-REQUEST_SCHEMA = (
-    "path string, owner_id string, acc_id string, elapsed string, method string, query string, key_id string, "
-    "correspondent string, body string, ts timestamp_ntz, env string"
-)
 CHECKPOINT_SCHEMA = "ts timestamp_ntz"
 
 

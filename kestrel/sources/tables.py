@@ -37,7 +37,6 @@ SCHEMAS: dict[str, str] = {
 
 HTTP_COLUMNS = ["path", "owner_id", "acc_id", "elapsed", "method", "query", "key_id", "correspondent", "body",
                 "ts", "env"]
-BAR_COLUMNS = ["asof", "symbol", "open", "high", "low", "close", "volume"]
 
 
 def table_path(folder: str, name: str) -> str:

@@ -29,11 +29,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_table(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table (a folder with a success marker or data files)."""
-    return exists(spark, path)
-
-
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, hsrc, jvm = _fs(spark, src)
     if not fs.rename(hsrc, jvm.org.apache.hadoop.fs.Path(dst)):

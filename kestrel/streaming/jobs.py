@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from kestrel.functions.keys import is_filled
 from kestrel.functions.rules import TRADING_AND_DATA_KINDS
 from kestrel.functions.timefn import REPORTING_ZONE, local_date
-from kestrel.operators import activity as act
 from kestrel.operators import categorise as cat
 from kestrel.operators import logs as lg
 from kestrel.operators import market as mk
