@@ -104,17 +104,30 @@ def _estimate(sketch: Column) -> Column:
     return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
 
 
-def approx_rolling_active_owners(activity: DataFrame, as_of: dt.date | str, days: int = ROLLING_DAYS,
-                                 kinds: list[str] = TRADING_AND_DATA_KINDS, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated rolling distinct owners: one sketch per day, merged over each window."""
-    daily = (activity.where(F.col("access_kind").isin(kinds) & F.col("owner_id").isNotNull())
-             .groupBy("dt").agg(F.hll_sketch_agg(_sketch_key(F.col("owner_id")), lg_k).alias("sketch")))
-    spread = daily.select(F.explode(F.sequence("dt", F.date_add("dt", days - 1))).alias("day"), "sketch")
+def daily_owner_sketches(activity: DataFrame, kinds: list[str] = TRADING_AND_DATA_KINDS,
+                         lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One HyperLogLog sketch of the active owners per day: ``dt, sketch``. Sketches of days merge exactly."""
+    return (activity.where(F.col("access_kind").isin(kinds) & F.col("owner_id").isNotNull())
+            .groupBy("dt").agg(F.hll_sketch_agg(_sketch_key(F.col("owner_id")), lg_k).alias("sketch")))
+
+
+def rolling_from_sketches(sketches: DataFrame, as_of: dt.date | str, days: int = ROLLING_DAYS) -> DataFrame:
+    """Estimated distinct owners over each ``days``-day window ending before ``as_of``, from daily sketches.
+
+    Each day's sketch is merged into the windows it belongs to: at most ``days`` small rows per stored day.
+    """
+    spread = sketches.select(F.explode(F.sequence("dt", F.date_add("dt", days - 1))).alias("day"), "sketch")
     merged = (spread.where(F.col("day") < date_literal(as_of))
               .groupBy("day").agg(F.hll_union_agg("sketch", True).alias("sketch")))
     return merged.select(F.col("day").alias("dt"), _estimate(F.col("sketch")).alias("count"))
 
 
+def approx_rolling_active_owners(activity: DataFrame, as_of: dt.date | str, days: int = ROLLING_DAYS,
+                                 kinds: list[str] = TRADING_AND_DATA_KINDS, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated rolling distinct owners: one sketch per day, merged over each window."""
+    return rolling_from_sketches(daily_owner_sketches(activity, kinds, lg_k), as_of, days)
+
+
 def approx_daily_active_by_kind(activity: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated daily distinct owners per access group; a group with no owner that day is 0."""
     grp = _group_of("access_kind")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import reports as rep
-from kestrel.plans.activity import activity_rows
+from kestrel.operators import activity as act
+from kestrel.plans.activity import activity_rows, categorised_requests
 from kestrel.plans.common import inputs, warehouse
 from kestrel.sources import warehouse as wh
 
@@ -67,6 +68,30 @@ def approx_weekly_activity_and_balance(spark: SparkSession, data_dir: str, as_of
         rep.weekly_funded_owners(t.daily_balances, t.account_owners))
 
 
+def refresh_rolling_estimate(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                             warehouse_dir: str | None = None) -> DataFrame:
+    """Refresh the stored per-day owner sketches and return the rolling estimate merged from them.
+
+    A first run sketches every day. Later runs recompute only days from the last stored day on, reading only
+    requests from that day's UTC midnight (the time filter reaches the scan); the key mapping still comes from
+    all requests, since attribution uses every key seen. Stored days before that are left as they are.
+    """
+    store = warehouse(spark, "refresh_rolling_estimate", warehouse_dir)
+    categorised = categorised_requests(spark, data_dir)
+    mapping = act.key_mapping(categorised)
+    recent = categorised
+    last = None
+    if store.has("owner_sketches"):
+        last = store.read("owner_sketches").agg(F.max("dt")).scalar()
+        recent = categorised.where(last.isNull() | (F.col("ts") >= last.cast("timestamp_ntz")))
+    activity = act.build_activity(recent, mapping)
+    if last is not None:
+        activity = activity.where(last.isNull() | (F.col("dt") >= last))
+    sketches = wh.stage(rep.daily_owner_sketches(activity), store.scratch("owner_sketches"))
+    wh.replace_partitions(sketches.withColumn("day", F.col("dt")), store.path("owner_sketches"), ["day"])
+    return rep.rolling_from_sketches(store.read("owner_sketches").select("dt", "sketch"), as_of)
+
+
 def monthly_active_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar month: distinct owners of the trading or data APIs, and distinct owners of any kind."""
     return rep.monthly_active_owners(activity_rows(spark, data_dir))

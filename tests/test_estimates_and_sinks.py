@@ -66,3 +66,11 @@ def test_broadcast_only_within_the_limit(spark, scratch):
         wh.broadcast_if_small(staged, limit=10).explain(True)
     assert "broadcast" in out.getvalue().lower()
     assert wh.broadcast_if_small(staged, limit=9) is staged
+
+
+def test_sketch_refresh_matches_a_full_estimate(spark, sf001, scratch):
+    full = _by_dt(reports.approx_rolling_active_owners(spark, sf001))
+    first = _by_dt(reports.refresh_rolling_estimate(spark, sf001, warehouse_dir=scratch))
+    again = _by_dt(reports.refresh_rolling_estimate(spark, sf001, warehouse_dir=scratch))
+    assert first == full
+    assert again == full
