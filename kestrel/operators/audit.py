@@ -47,9 +47,11 @@ def identity_clusters(mapping: DataFrame, checkpoint_every: int = 3) -> DataFram
     """Connected components of the owner-key graph, one row per owner.
 
     Edges are the mapping pairs with a real owner. Every owner starts labelled with its own id; each round a
-    key takes the smallest label of its owners and an owner the smallest label of its keys, until no label
-    changes. The label is then the smallest owner id (binary order) of the component. The edges are
-    checkpointed once; labels are cached each round and checkpointed every few rounds to keep plans short.
+    key takes the smallest label of its owners, an owner the smallest label of its keys, and then the label
+    of its label (a label is always an owner of the same component, so this jump halves the distance labels
+    still have to travel), until no label changes. The label is then the smallest owner id (binary order) of
+    the component. The edges are checkpointed once; labels are cached each round and checkpointed every few
+    rounds to keep plans short.
     """
     edges = mapping.where(is_filled(F.col("owner_id"))).select("key_id", "owner_id").distinct().checkpoint()
     labels = edges.select("owner_id").distinct().withColumn("label", F.col("owner_id"))
@@ -59,9 +61,13 @@ def identity_clusters(mapping: DataFrame, checkpoint_every: int = 3) -> DataFram
         round_no += 1
         key_labels = edges.join(labels, "owner_id").groupBy("key_id").agg(F.min("label").alias("key_label"))
         proposed = edges.join(key_labels, "key_id").groupBy("owner_id").agg(F.min("key_label").alias("proposed"))
-        updated = (labels.join(proposed, "owner_id", "left")
+        stepped = (labels.join(proposed, "owner_id", "left")
                    .select("owner_id", F.col("label").alias("old"),
                            F.least(F.col("label"), F.coalesce("proposed", F.col("label"))).alias("label")))
+        of_label = labels.select(F.col("owner_id").alias("label"), F.col("label").alias("label_of_label"))
+        updated = (stepped.join(of_label, "label", "left")
+                   .select("owner_id", "old",
+                           F.least(F.col("label"), F.coalesce("label_of_label", F.col("label"))).alias("label")))
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
         changed = updated.where(F.col("label") != F.col("old")).count()
         if previous is not None:

@@ -42,10 +42,7 @@ def read_archive(spark: SparkSession, root: str, folders: list[str] | None = Non
     if staging_dir is not None:
         offsets = broadcast_if_small(stage(offsets, staging_dir))
     prefix = root.rstrip("/") + "/"
-    key = F.regexp_replace(F.col("uri"), r"^.*?" + _escape(prefix.split("://")[-1].lstrip("/")), "")
+    # Object keys are what follows the root in each file's URI (the scheme and authority vary).
+    key = F.regexp_replace(F.col("uri"), r"^.*?\Q" + prefix.split("://")[-1].lstrip("/") + r"\E", "")
     return raw.join(offsets, "uri").select(
         key.alias("file"), (F.col("row_id") - F.col("first_id") + 1).alias("line_no"), "line")
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + c if c in r"\.^$|?*+()[]{}" else c for c in text)
