@@ -17,7 +17,7 @@ CHECKPOINT_SCHEMA = "ts timestamp_ntz"
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lg.parse(inputs(spark, data_dir).log_lines)
+    return lg.parse(lg.spread(inputs(spark, data_dir).log_lines))
 
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
