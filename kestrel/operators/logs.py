@@ -193,7 +193,7 @@ def day_report(stats: DataFrame, broker_counts: DataFrame, days: DataFrame) -> D
         F.sum(F.when(F.col("accepted"), F.coalesce(F.col("broker_rows"), F.lit(0))).otherwise(0))
         .cast("bigint").alias("broker_rows"),
     )
-    return F.broadcast(days.select("day")).join(agg, "day", "left").select(
+    return days.select("day").join(agg, "day", "left").select(
         "day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                  for c in ["files", "rejected_files", "staged_lines", "broker_rows"]])
 
