@@ -142,6 +142,16 @@ def request_fields(accepted: DataFrame) -> DataFrame:
     )
 
 
+def may_mention(lines: DataFrame, needle: str) -> DataFrame:
+    """Lines whose JSON text could hold a string containing ``needle``, as a cheap test before parsing.
+
+    A decoded JSON string contains ``needle`` only if the raw text does, or if the text uses ``\\u`` escapes
+    (the only way to escape a letter). So the test is exact for a needle of letters, digits and other
+    characters JSON never has to escape, and it lets most lines skip the JSON parse when few match.
+    """
+    return lines.where(F.col("line").contains(needle) | F.col("line").contains("\\u"))
+
+
 def broker_only(requests: DataFrame, needle: str = BROKER_NEEDLE) -> DataFrame:
     """Requests whose path contains the needle, case-sensitively; NULL paths drop."""
     return requests.where(F.col("path").contains(needle))

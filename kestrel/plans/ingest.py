@@ -57,6 +57,12 @@ def accepted_requests(lines: DataFrame, stats: DataFrame) -> DataFrame:
     return lg.request_fields(lg.accepted_lines(lg.spread(lines), rejected))
 
 
+def accepted_broker_requests(lines: DataFrame, stats: DataFrame) -> DataFrame:
+    """Broker-API request rows of the accepted files. Lines that cannot mention the broker API are dropped by
+    a substring test before their JSON is parsed; the path filter after parsing keeps the result exact."""
+    return lg.broker_only(accepted_requests(lg.may_mention(lines, lg.BROKER_NEEDLE), stats))
+
+
 def extract_http_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Typed request rows for every valid line of every accepted file, all days and all paths.
 
@@ -94,7 +100,7 @@ def ingest_day_report(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     pending = wh.stage(lg.pending_days(t.log_lines, t.log_checkpoints), store.scratch("pending_days"))
     lines = lg.lines_of_days(t.log_lines, pending)
     stats = staged_file_stats(lines, store)
-    broker = (lg.broker_only(accepted_requests(lines, stats))
+    broker = (accepted_broker_requests(lines, stats)
               .groupBy("file").agg(F.count(F.lit(1)).alias("broker_rows")))
     return lg.day_report(stats, broker, pending)
 
@@ -123,7 +129,7 @@ def ingest_archive(lines: DataFrame, checkpoints: DataFrame, store: wh.Warehouse
     day_lines = lg.lines_of_days(lines, pending)
     stats = staged_file_stats(day_lines, store)
     wh.replace_partitions(lg.rejected_files(stats), store.path("rejected_files"), ["day"])
-    rows = lg.broker_only(accepted_requests(day_lines, stats))
+    rows = accepted_broker_requests(day_lines, stats)
     wh.replace_partitions(rows.select(*lg.REQUEST_COLUMNS, "day"), store.path("requests"), ["day"])
     wh.append_rows(lg.high_water_mark(stats).coalesce(1), store.path("log_checkpoints"))
     return (store.read("requests").join(F.broadcast(pending), "day", "left_semi")

@@ -163,7 +163,9 @@ def ingest_stream(lines: DataFrame, store: wh.Warehouse) -> DataFrame:
         stats = wh.stage(lg.file_stats(lg.parse(lg.spread(batch))), store.scratch(f"file_stats-{batch_id}"))
         rejected = lg.rejected_files(stats)
         _by_batch(rejected, store.path("rejected_files"), batch_id)
-        rows = lg.broker_only(lg.request_fields(lg.accepted_lines(batch, wh.broadcast_if_small(rejected.select("file")))))
+        candidates = lg.may_mention(batch, lg.BROKER_NEEDLE)
+        rows = lg.broker_only(lg.request_fields(
+            lg.accepted_lines(candidates, wh.broadcast_if_small(rejected.select("file")))))
         _by_batch(rows.select("file", "line_no", *lg.REQUEST_COLUMNS), store.path("requests"), batch_id)
 
     _run(lines.writeStream.foreachBatch(apply).option("checkpointLocation", store.path("_checkpoints/ingest")))

@@ -214,3 +214,16 @@ def test_empty_pages_give_no_bars(spark):
         "asof date, fetched_at timestamp_ntz, page int, payload string")
     assert mk.explode_bars(responses).count() == 0
     assert spark_rows(mk.empty_days(responses)) == [(dt.date(2024, 1, 6), 2, ["OK"])]
+
+
+def test_broker_prefilter_keeps_escaped_paths(spark):
+    # made-up lines: the second spells the path with a unicode escape
+    lines = spark.createDataFrame([
+        ("x/2024/01/01/a", 1, '2024-01-01 10:00:00\thttp\t{"path":"/_brokerapi/v1"}'),
+        ("x/2024/01/01/a", 2, '2024-01-01 10:00:00\thttp\t{"path":"/_broker\\u0061pi/v1"}'),
+        ("x/2024/01/01/a", 3, '2024-01-01 10:00:00\thttp\t{"path":"/gobroker/api/v1"}'),
+    ], "file string, line_no bigint, line string")
+    kept = lg.may_mention(lines, "brokerapi")
+    assert sorted(r.line_no for r in kept.collect()) == [1, 2]
+    rows = lg.broker_only(lg.request_fields(lg.accepted_lines(kept, lines.limit(0).select("file"))))
+    assert sorted(r.path for r in rows.collect()) == ["/_brokerapi/v1", "/_brokerapi/v1"]
