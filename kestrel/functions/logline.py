@@ -58,9 +58,14 @@ def json_object_wrapped_ok(text: Column) -> Column:
 
 
 def is_single_json(text: Column, wrapped: Column) -> Column:
-    """True when ``text`` is exactly one JSON text; ``wrapped`` is ``json_array_wrapped(text)``."""
+    """True when ``text`` is exactly one JSON text; ``wrapped`` is ``json_array_wrapped(text)``.
+
+    The second parse is needed only when ``text`` holds a ``]``: without one, the array wrapper's own closing
+    bracket must have ended the parse, so nothing follows the value.
+    """
     size = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
-    return wrapped.isNotNull() & (F.coalesce(size, F.lit(0)) == 1) & json_object_wrapped_ok(text)
+    return (wrapped.isNotNull() & (F.coalesce(size, F.lit(0)) == 1)
+            & (~text.contains("]") | json_object_wrapped_ok(text)))
 
 
 def request_document(text: Column) -> Column:

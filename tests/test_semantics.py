@@ -170,6 +170,11 @@ LINES = [
     ("x/2024/01/01/a", 12, "2024-01-01 10:00:00\thttp\t[1,2]"),
     ("x/2024/01/01/a", 13, '2024-01-01 10:00:00\thttp\t"text"'),
     ("x/2024/01/01/a", 14, "2024-01-01 10:00:00\n\thttp\t{}"),
+    ("x/2024/01/01/a", 15, "2024-01-01 10:00:00\thttp\t[1]]"),
+    ("x/2024/01/01/a", 16, "2024-01-01 10:00:00\thttp\t[[1],[2]]"),
+    ("x/2024/01/01/a", 17, '2024-01-01 10:00:00\thttp\t{"a":1} ]'),
+    ("x/2024/01/01/a", 18, '2024-01-01 10:00:00\thttp\t"]"'),
+    ("x/2024/01/01/a", 19, '2024-01-01 10:00:00\thttp\t{"a":[1]}  '),
 ]
 
 
@@ -177,7 +182,8 @@ def test_line_validity(spark):
     lines = spark.createDataFrame(LINES, "file string, line_no bigint, line string")
     got = {r.line_no: r.reason for r in lg.parse(lines).collect()}
     assert got == {1: None, 2: None, 3: "fields", 4: "fields", 5: "timestamp", 6: "timestamp", 7: "json",
-                   8: "json", 9: "json", 10: None, 11: None, 12: None, 13: None, 14: "timestamp"}
+                   8: "json", 9: "json", 10: None, 11: None, 12: None, 13: None, 14: "timestamp",
+                   15: "json", 16: None, 17: "json", 18: None, 19: None}
 
 
 def test_request_fields_body_forms(spark):
