@@ -7,6 +7,8 @@ scratch root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,14 +129,24 @@ def backfill_categorised_days(spark: SparkSession, data_dir: str, first_day: str
                               last_day: str = "2024-02-07", warehouse_dir: str | None = None) -> DataFrame:
     """Re-label a range of stored-calendar days with the detailed patterns, replacing only those days.
 
-    Returns the labelled rows of the range, one per input request.
+    Days of the range without any request are emptied in both tables, so every day of the range ends up
+    exactly as recomputed. Returns the labelled rows of the range, one per input request.
     """
     store = warehouse(spark, "backfill_categorised_days", warehouse_dir)
     logs = inputs(spark, data_dir).http_logs
     day = F.col("ts").cast("date")
     in_range = logs.where((day >= F.lit(first_day).cast("date")) & (day <= F.lit(last_day).cast("date")))
     labelled = cat.categorise_detailed(in_range)
-    write_labelled_and_counts(labelled, store)
+    counts = write_labelled_and_counts(labelled, store)
+    present = {r.dt for r in counts.select("dt").distinct().collect()}
+    first, last = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
+    empty = {"labelled": CATEGORISED_SCHEMA, "daily_counts": "dt date, owner_id string, access_kind string, count bigint"}
+    for offset in range((last - first).days + 1):
+        missing = first + dt.timedelta(days=offset)
+        if missing in present:
+            continue
+        for table, schema in empty.items():
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{store.path(table)}/day={missing}")
     days = F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
     return store.read("labelled").where(days).select(*cat.CATEGORISED_COLUMNS)
 

@@ -66,3 +66,18 @@ def test_identity_clusters_match_union_find(spark, sf001):
         for owner in owners:
             want[owner] = (min(owners, key=lambda s: s.encode()), len(owners), len(keys))
     assert got == want
+
+
+def test_backfill_empties_days_without_requests(spark, sf001, scratch):
+    activity.categorise_and_count(spark, sf001, scratch)
+    store = Warehouse(spark, scratch)
+    assert store.read("labelled").where("day = date'2024-02-03'").count() > 0
+    # an input without requests on the day: that day must end up empty, the others untouched
+    empty_dir = f"{scratch}/empty_input"
+    spark.read.parquet(f"{sf001}/http_logs.parquet").where("false").write.parquet(f"{empty_dir}/http_logs.parquet")
+    before = store.read("labelled").where("day <> date'2024-02-03'").count()
+    rows = activity.backfill_categorised_days(spark, empty_dir, "2024-02-03", "2024-02-03", scratch)
+    assert rows.count() == 0
+    assert store.read("labelled").where("day = date'2024-02-03'").count() == 0
+    assert store.read("daily_counts").where("day = date'2024-02-03'").count() == 0
+    assert store.read("labelled").count() == before
