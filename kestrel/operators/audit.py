@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.keys import is_filled
+from kestrel.functions.timefn import REPORTING_ZONE, local_date
 
 
 def key_registry_audit(mapping: DataFrame, access_keys: DataFrame) -> DataFrame:
@@ -82,3 +83,18 @@ def identity_clusters(mapping: DataFrame, checkpoint_every: int = 3) -> DataFram
     sizes = owner_counts.join(key_counts, "label", "left")
     return labels.join(sizes, "label").select(
         "owner_id", F.col("label").alias("cluster_owner"), "owners", F.coalesce("keys", F.lit(0)).alias("keys"))
+
+
+def shared_key_days(categorised: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
+    """Per local day, API keys used by more than one real owner that day: the owners (ascending) and requests.
+
+    Requests are counted per (day, key, owner) first, so a heavily used key reaches the second grouping as
+    one row per owner.
+    """
+    per_owner = (categorised.where(is_filled(F.col("key_id")) & is_filled(F.col("owner_id")))
+                 .groupBy(local_date(F.col("ts"), zone).alias("dt"), "key_id", "owner_id")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return (per_owner.groupBy("dt", "key_id")
+            .agg(F.sort_array(F.collect_list("owner_id")).alias("owners"),
+                 F.sum("n").cast("bigint").alias("requests"))
+            .where(F.size("owners") >= 2))

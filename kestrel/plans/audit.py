@@ -26,6 +26,11 @@ def orphan_account_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.orphan_account_owners(t.account_owners, t.owners, t.daily_balances)
 
 
+def shared_key_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per New York day, API keys used by more than one real owner, with those owners and the requests."""
+    return au.shared_key_days(categorised_requests(spark, data_dir))
+
+
 def owner_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners grouped into clusters that share API keys, directly or through chains of keys."""
     kestrel_session.scratch_root(spark)
