@@ -218,3 +218,4 @@ def stranded_days(lines: DataFrame, checkpoints: DataFrame, pending: DataFrame,
     chosen = candidates.where((prev_day.isNull() | (F.col("day") > prev_day)) & new_day.isNotNull()
                               & (F.col("day") <= new_day))
     return chosen.join(per_day, "day", "left").select("day", F.coalesce("line_count", F.lit(0)).alias("line_count"))
+

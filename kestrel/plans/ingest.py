@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import freshness
 from kestrel.operators import logs as lg
 from kestrel.plans.common import broadcast_if_small, inputs, warehouse
 from kestrel.sources import warehouse as wh
@@ -112,6 +113,16 @@ def stranded_log_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.stranded_days(t.log_lines, t.log_checkpoints, pending, lg.high_water_mark(stats))
 
 
+def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the loads trail the landed data: the log archive's newest day against the last checkpoint's
+    date, and the newest requested market date against the newest stored bar."""
+    t = inputs(spark, data_dir)
+    return freshness.load_freshness({
+        "log_archive": (lg.archive_days(t.log_lines), t.log_checkpoints.select(F.col("ts").cast("date"))),
+        "daily_bars": (t.bar_responses.select("asof"), t.daily_bars.select("asof")),
+    })
+
+
 def ingest_archive(lines: DataFrame, checkpoints: DataFrame, store: wh.Warehouse) -> DataFrame:
     """Load the pending days of an archive into the request table, then advance the checkpoint.
 
