@@ -166,3 +166,30 @@ def monthly_active_owners(activity: DataFrame, kinds: list[str] = TRADING_AND_DA
     return (reduced.groupBy("month")
             .agg(F.count_if("api").alias("api_owners"), F.count(F.lit(1)).alias("all_owners"))
             .orderBy("month"))
+
+
+def owner_churn(activity: DataFrame) -> DataFrame:
+    """Per calendar month: owners active (any kind), owners active that month but not the next (``churned``,
+    NULL for the latest month, whose next month has not happened yet), and owners back after at least one
+    idle month (``returning``).
+
+    Owners are reduced to distinct active months first; the per-owner window then sees at most one row per
+    month, however many requests an owner makes.
+    """
+    months = (activity.where(F.col("owner_id").isNotNull())
+              .select(F.trunc(F.col("dt"), "month").alias("month"), "owner_id").distinct())
+    by_owner = Window.partitionBy("owner_id").orderBy("month")
+    marked = months.select(
+        "month",
+        (F.lead("month").over(by_owner).isNull()
+         | (F.lead("month").over(by_owner) > F.add_months("month", 1))).alias("leaves"),
+        (F.lag("month").over(by_owner) < F.add_months("month", -1)).alias("returns"),
+    )
+    latest = months.agg(F.max("month")).scalar()
+    return (marked.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("active"),
+                 F.count_if("leaves").alias("churned"),
+                 F.count_if(F.coalesce("returns", F.lit(False))).alias("returning"))
+            .select("month", "active",
+                    F.when(F.col("month") < latest, F.col("churned")).alias("churned"), "returning")
+            .orderBy("month"))

@@ -97,6 +97,11 @@ def monthly_active_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.monthly_active_owners(activity_rows(spark, data_dir))
 
 
+def owner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month: active owners, owners not active the next month, and owners back after a gap."""
+    return rep.owner_churn(activity_rows(spark, data_dir))
+
+
 def write_reports(activity: DataFrame, balances: DataFrame, account_owners: DataFrame, as_of: str | dt.date,
                   store: wh.Warehouse) -> DataFrame:
     """Write the three engagement reports from an activity table; one (report, row_count) row per report."""
