@@ -193,3 +193,17 @@ def owner_churn(activity: DataFrame) -> DataFrame:
             .select("month", "active",
                     F.when(F.col("month") < latest, F.col("churned")).alias("churned"), "returning")
             .orderBy("month"))
+
+
+def funded_idle_owners(activity: DataFrame, funded: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per ISO week: owners funded that week with no API activity in any of the ``weeks`` weeks before it.
+
+    Each active (week, owner) marks the ``weeks`` following weeks as covered (a fixed fan-out of ``weeks`` rows
+    per pair); funded pairs without such a mark are the idle ones, found with an anti join.
+    """
+    active_weeks = (activity.where(F.col("owner_id").isNotNull())
+                    .select(week_start(F.col("dt")).alias("week"), "owner_id").distinct())
+    covered = active_weeks.select(
+        F.explode(F.sequence(F.date_add("week", 7), F.date_add("week", 7 * weeks), F.expr("interval 7 days")))
+        .alias("dt"), "owner_id")
+    return funded.select("dt", "owner_id").join(covered, ["dt", "owner_id"], "left_anti")

@@ -102,6 +102,13 @@ def owner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.owner_churn(activity_rows(spark, data_dir))
 
 
+def funded_idle_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISO week: owners with a funded account that week and no API activity in the four weeks before."""
+    t = inputs(spark, data_dir)
+    return rep.funded_idle_owners(activity_rows(spark, data_dir),
+                                  rep.weekly_funded_owners(t.daily_balances, t.account_owners))
+
+
 def write_reports(activity: DataFrame, balances: DataFrame, account_owners: DataFrame, as_of: str | dt.date,
                   store: wh.Warehouse) -> DataFrame:
     """Write the three engagement reports from an activity table; one (report, row_count) row per report."""
