@@ -27,6 +27,8 @@ def plan_text(df) -> str:
     reports.daily_active_by_kind, reports.rolling_active_owners, reports.weekly_activity_and_balance,
     reports.approx_rolling_active_owners, ingest.extract_http_fields, ingest.log_file_report,
     ingest.pending_log_days, market.bar_revisions, audit.key_registry_audit, audit.revoked_key_requests,
+    audit.shared_key_days, activity.key_usage_summary, reports.owner_churn, reports.funded_idle_owners,
+    reports.monthly_active_owners, ingest.load_freshness,
 ])
 def test_no_python_and_no_nested_loops(spark, sf001, query):
     text = plan_text(query(spark, sf001))
