@@ -29,6 +29,7 @@ def categorised_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key-to-owner pairs of the full-rebuild categorised rows."""
     return act.key_mapping(categorised_requests(spark, data_dir))
 
 
