@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kestrel.llm import ngram_join
+from kestrel.llm import lines, ngram_join, packing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +17,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of documents: word 4-gram Jaccard of 0.85 or more."""
     return ngram_join.similar_groups(_table(spark, data_dir, "documents"), k=4, percent=85)
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that three or more of them share, as a digest of what is kept."""
+    cleaned = lines.drop_common_lines(_table(spark, data_dir, "documents"))
+    return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents tokenised and packed into sequences of 2048 tokens."""
+    return packing.pack(_table(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
