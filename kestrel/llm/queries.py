@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import lines, ngram_join, packing
+from kestrel.llm import lines, ngram_join, packing, toxicity
+
+# Documents with this score or more count as toxic.
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,3 +31,16 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents tokenised and packed into sequences of 2048 tokens."""
     return packing.pack(_table(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
+def _held_out() -> Column:
+    """Whether a document belongs to the quarter that is kept from training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, from a classifier fitted on labelled documents outside the held-out quarter."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.train(docs, _table(spark, data_dir, "labels").where(~_held_out()))
+    return toxicity.score(docs, model, ["doc_id"]).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -1,6 +1,6 @@
 """Word and shingle hashes of whole texts, computed with numpy straight from Arrow string buffers.
 
-Words are maximal runs of bytes other than ASCII white space, with A-Z lower-cased. A word's hash is a polynomial
+Words are maximal runs of bytes other than ASCII white space (or other separators), with A-Z lower-cased. A word's hash is a polynomial
 over its bytes modulo 2**64, so a whole buffer is hashed with a few array operations. Work goes through
 pieces of about a megabyte cut at white space, so memory stays bounded for texts of any length.
 """
@@ -15,8 +15,10 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 20
 
 _U = np.uint64
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# All of ASCII but its letters and digits.
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -66,9 +68,9 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _hash_piece(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_piece(data: np.ndarray, breaks: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and start positions of the words in ``data``; a word also ends at each position in ``breaks``."""
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -83,17 +85,17 @@ def _hash_piece(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix((sums[stop] - sums[start]) * down[start]), start
 
 
-def _cut(data: np.ndarray, target: int, end: int) -> int:
-    """The first white space at or after ``target``, or ``end``."""
+def _cut(data: np.ndarray, target: int, end: int, separators: np.ndarray) -> int:
+    """The first separator at or after ``target``, or ``end``."""
     while target < end:
-        window = _SPACE[data[target:min(end, target + 65536)]]
+        window = separators[data[target:min(end, target + 65536)]]
         if window.any():
             return target + int(window.argmax())
         target += 65536
     return end
 
 
-def word_groups(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def word_groups(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, last row + 1, word hashes, word offsets of the rows)`` for runs of rows.
 
     A run holds about a megabyte of text, or one longer text, which is hashed piece by piece.
@@ -105,13 +107,13 @@ def word_groups(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         last = min(last, rows)
         lo, hi = int(offsets[row]), int(offsets[last])
         if last > row + 1 or hi - lo <= PIECE_BYTES:
-            hashes, starts = _hash_piece(data[lo:hi], offsets[row:last] - lo)
+            hashes, starts = _hash_piece(data[lo:hi], offsets[row:last] - lo, separators)
             bounds = np.searchsorted(starts, offsets[row:last + 1] - lo)
         else:
             parts, at = [], lo
             while at < hi:
-                cut = _cut(data, min(at + PIECE_BYTES, hi), hi)
-                parts.append(_hash_piece(data[at:cut], np.zeros(0, np.int64))[0])
+                cut = _cut(data, min(at + PIECE_BYTES, hi), hi, separators)
+                parts.append(_hash_piece(data[at:cut], np.zeros(0, np.int64), separators)[0])
                 at = cut
             hashes = np.concatenate(parts)
             bounds = np.array([0, len(hashes)])
