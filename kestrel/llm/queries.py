@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import lines, ngram_join, packing, toxicity
+from kestrel.llm import lines, ngram_join, packing, toxicity, vectors
 
 # Documents with this score or more count as toxic.
 TOXIC_FROM = 0.3
@@ -44,3 +44,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, _table(spark, data_dir, "labels").where(~_held_out()))
     return toxicity.score(docs, model, ["doc_id"]).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of embeddings: cosine of 0.95 or more."""
+    return vectors.near_duplicates(_table(spark, data_dir, "embeddings"), threshold=0.95)
