@@ -105,7 +105,8 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, k: int, order, folder: str) ->
     involved = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{folder}/involved")
     sets = stage(texts.join(broadcast_if_small(involved), "id", "left_semi").select("id", "text")
                  .mapInArrow(segments, "id bigint, fragment int, grams array<bigint>"), f"{folder}/segments")
-    left = pairs.join(sets.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a")), "a")
+    left = (sets.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
+            .join(broadcast_if_small(pairs), "a"))
     both = left.join(sets.select(F.col("id").alias("b"), "fragment", "grams"), ["b", "fragment"])
     partial = both.select("a", "b", F.size(F.array_intersect("grams_a", "grams")).alias("common"))
     return partial.groupBy("a", "b").agg(F.sum("common").alias("common"))
@@ -168,8 +169,9 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     links = linked(starred, "leaders")
     groups = components(links)
 
-    grouped = (shared.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-               .join(groups.select(F.col("id").alias("leader_id"), F.col("component").alias("leader_group")),
+    near = broadcast_if_small(groups)
+    grouped = (shared.join(near, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+               .join(near.select(F.col("id").alias("leader_id"), F.col("component").alias("leader_group")),
                      F.col("leader.id") == F.col("leader_id"), "left")
                .withColumn("leader_group", F.coalesce("leader_group", F.col("leader.id")))
                .select("gram", "id", "n", "pos", "group", "leader_group"))

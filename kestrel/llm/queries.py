@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import lines, ngram_join, packing, toxicity, vectors
+from kestrel.llm import lines, ngram_join, packing, repeats, toxicity, vectors
 
 # Documents with this score or more count as toxic.
 TOXIC_FROM = 0.3
@@ -49,3 +49,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of embeddings: cosine of 0.95 or more."""
     return vectors.near_duplicates(_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the 200-byte strings that occur more than once, as a digest of what is kept."""
+    cleaned = repeats.drop_repeats(_table(spark, data_dir, "documents"), length=200)
+    return cleaned.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
