@@ -28,8 +28,8 @@ BUCKET_ROWS = 256
 def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Centre and projection (dimensions x bits) whose signs quantise the unit vectors of ``sample`` with least error."""
     centre = sample.mean(axis=0)
-    _, _, axes = np.linalg.svd(sample - centre, full_matrices=True)
-    principal = axes[:bits].T
+    _, axes = np.linalg.eigh((sample - centre).T @ (sample - centre))  # ascending variance
+    principal = axes[:, ::-1][:, :bits]
     points = (sample - centre) @ principal
     turn, _ = np.linalg.qr(np.random.default_rng(5).normal(size=(bits, bits)))
     for _ in range(rounds):
