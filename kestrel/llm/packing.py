@@ -7,6 +7,7 @@ their length and look up their place, in parallel.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections import defaultdict
@@ -26,33 +27,50 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUN = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _STEP = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 BLOCK_CHARS = 1_000_000
-CACHED_RUNS = 400_000
+CACHED_RUNS = 800_000
 
 
 class RunEncoder(dict):
     """Token ids (little-endian, 32 bits each) of words with the white space before them, each encoded once."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, run: str) -> bytes:
-        ids = self.tokenizer.encode(run, add_special_tokens=False).ids
-        self[run] = out = np.array(ids, dtype="<u4").tobytes()
-        return out
-
-    def encode(self, text: str) -> bytes:
-        parts, at = [], 0
-        while at < len(text):
-            step = _STEP.search(text, at + BLOCK_CHARS) if len(text) - at > BLOCK_CHARS else None
-            end = step.start() if step else len(text)
-            if len(self) > CACHED_RUNS:
-                self.clear()
-            parts.append(b"".join(map(self.__getitem__, _RUN.findall(text, at, end))))
-            at = end
-        return b"".join(parts)
+    def _joined(self, texts: list[list[str]]) -> list[bytes]:
+        """Ids of texts given as runs; new runs are encoded together."""
+        if len(self) > CACHED_RUNS:
+            self.clear()
+        new = list(set().union(*texts).difference(self))
+        for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[run] = np.array(found.ids, dtype="<u4").tobytes()
+        return [b"".join(map(self.__getitem__, runs)) for runs in texts]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text, taking about ``BLOCK_CHARS`` characters at a time, also within a longer text."""
+        waiting: list[list[str]] = []
+        held = 0
+        for text in texts:
+            if len(text) > BLOCK_CHARS:
+                yield from self._joined(waiting)
+                waiting, held = [], 0
+                parts, at = [], 0
+                while at < len(text):
+                    step = _STEP.search(text, at + BLOCK_CHARS)
+                    end = step.start() if step else len(text)
+                    parts += self._joined([_RUN.findall(text, at, end)])
+                    at = end
+                yield b"".join(parts)
+                continue
+            waiting.append(_RUN.findall(text))
+            held += len(text)
+            if held > BLOCK_CHARS:
+                yield from self._joined(waiting)
+                waiting, held = [], 0
+        yield from self._joined(waiting)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int, keep_ids: bool, id_column: str,
@@ -74,8 +92,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int,
                      "ids_crc32": pa.int64(), "task": pa.int32(), "place": pa.int64()}
             kinds |= {"ids": pa.list_(pa.int32())} if keep_ids else {}
             held = 0
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                data = encoder.encode(text.as_py() or "") + ending
+            for doc, ids in zip(batch.column(0), encoder.encode([text or "" for text in batch.column(1).to_pylist()])):
+                data = ids + ending
                 total = len(data) // 4
                 bounds = [0, *range(total - (total - 1) // max_tokens * max_tokens, total + 1, max_tokens)]
                 for piece, (start, stop) in enumerate(zip(bounds, bounds[1:])):
