@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import lines, ngram_join, packing, repeats, toxicity, vectors
+from kestrel.llm import licenses, lines, ngram_join, packing, repeats, toxicity, vectors
 
 # Documents with this score or more count as toxic.
 TOXIC_FROM = 0.3
@@ -55,3 +55,15 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 200-byte strings that occur more than once, as a digest of what is kept."""
     cleaned = repeats.drop_repeats(_table(spark, data_dir, "documents"), length=200)
     return cleaned.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document: where they stand and which licenses they name."""
+    found = licenses.scan(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    named = F.coalesce("places.label", F.array().cast("array<string>"))
+    noted = F.coalesce("notices.label", F.array().cast("array<string>"))
+    return found.select(
+        "row.doc_id", "n_words", F.coalesce(F.size("places"), F.lit(0)).cast("bigint").alias("n_base"),
+        F.array_min("places.start").alias("first_word"), F.array_max("places.start").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, noted)), ",").alias("labels"), "score")
