@@ -24,29 +24,32 @@ from kestrel.sources.warehouse import stage
 
 # Unicode white space. Byte-level tokenizers never join a token across a step from other text to white space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_RUN = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-_STEP = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 BLOCK_CHARS = 1_000_000
 CACHED_RUNS = 800_000
 
 
 class RunEncoder(dict):
-    """Token ids (little-endian, 32 bits each) of words with the white space before them, each encoded once."""
+    """Token ids (little-endian, 32 bits each) of words with the white space before them, each encoded once.
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
-        from tokenizers import Tokenizer
+    ``space`` lists the characters, as in a regular expression's set, at which a word's white space may begin.
+    """
 
+    def __init__(self, tokenizer, space: str = SPACE):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer
+        self.run = re.compile(f"[{space}]*[^{space}]+|[{space}]+")
+        self.step = re.compile(f"(?<=[^{space}])(?=[{space}])")
+
+    def ids(self, runs: list[str]) -> Iterator[list[int]]:
+        return (found.ids for found in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False))
 
     def _joined(self, texts: list[list[str]]) -> list[bytes]:
         """Ids of texts given as runs; new runs are encoded together."""
         if len(self) > CACHED_RUNS:
             self.clear()
         new = list(set().union(*texts).difference(self))
-        for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[run] = np.array(found.ids, dtype="<u4").tobytes()
+        for run, found in zip(new, self.ids(new)):
+            self[run] = np.array(found, dtype="<u4").tobytes()
         return [b"".join(map(self.__getitem__, runs)) for runs in texts]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -59,13 +62,13 @@ class RunEncoder(dict):
                 waiting, held = [], 0
                 parts, at = [], 0
                 while at < len(text):
-                    step = _STEP.search(text, at + BLOCK_CHARS)
+                    step = self.step.search(text, at + BLOCK_CHARS)
                     end = step.start() if step else len(text)
-                    parts += self._joined([_RUN.findall(text, at, end)])
+                    parts += self._joined([self.run.findall(text, at, end)])
                     at = end
                 yield b"".join(parts)
                 continue
-            waiting.append(_RUN.findall(text))
+            waiting.append(self.run.findall(text))
             held += len(text)
             if held > BLOCK_CHARS:
                 yield from self._joined(waiting)
@@ -77,7 +80,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int, end_id: int,
                  text_column: str) -> DataFrame:
     """Tokenise texts, end each with ``end_id``, and cut those over ``max_tokens``; number pieces per task and length."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = RunEncoder(tokenizer), TaskContext.get().partitionId()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
+        from tokenizers import Tokenizer
+
+        encoder, task = RunEncoder(Tokenizer.from_file(tokenizer)), TaskContext.get().partitionId()
         ending = np.array([end_id], dtype="<u4").tobytes()
         seen = np.zeros(max_tokens + 1, dtype=np.int64)
         for batch in batches:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import licenses, lines, ngram_join, packing, repeats, toxicity, vectors
+from kestrel.llm import licenses, lines, ngram_join, packing, pieces, repeats, toxicity, vectors
 
 # Documents with this score or more count as toxic.
 TOXIC_FROM = 0.3
@@ -67,3 +67,12 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("places.start").alias("first_word"), F.array_max("places.start").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(named, noted)), ",").alias("labels"), "score")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again: counts, a hash of the ids, and whether the text came back."""
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    encoded = pieces.encode(_table(spark, data_dir, "documents"), model, ["doc_id"])
+    return pieces.decode(encoded, model).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "n_differing",
+        (F.col("decoded") == F.col("text")).alias("restored"))
