@@ -141,19 +141,29 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
 
     def by_suffix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_groups(batches, 1, SHARD_ROWS):
-            pieces = table.column("bytes").to_pylist()
+            known: dict[bytes, int] = {}
+            kind = np.array([known.setdefault(p, len(known)) for p in table.column("bytes").to_pylist()])
+            copies = np.bincount(kind)
             # Byte 255 never occurs in UTF-8, so no repeated string crosses from one stretch to the next.
-            data = np.frombuffer(b"\xff".join(pieces), dtype=np.uint8)
-            begins = np.concatenate([[0], np.cumsum([len(p) + 1 for p in pieces])[:-1]])
+            data = np.frombuffer(b"\xff".join(known), dtype=np.uint8)
+            sizes = np.array([len(p) for p in known])
+            begins = np.cumsum(sizes + 1) - sizes - 1
             flags = repeated_windows(data, length)
+            for k in np.flatnonzero(copies > 1):  # equal stretches repeat as a whole
+                flags[begins[k]:begins[k] + sizes[k] - length + 1] = True
             wall = np.concatenate([[0], np.cumsum(data == 255)])
             flags[:max(len(data) - length + 1, 0)] &= wall[length:] == wall[:-length]
             stretch, start, stop = runs_of(flags, begins)
-            first = table.column("first").to_numpy()[stretch]
+            # Every copy of a stretch gets its runs.
+            times = copies[stretch]
+            turn, offset = np.argsort(kind, kind="stable"), np.cumsum(copies) - copies
+            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            row = turn[np.repeat(offset[stretch], times) + within]
+            first = table.column("first").to_numpy()[row]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(table.column("print").to_numpy()[stretch]), pa.array(table.column("size").to_numpy()[stretch]),
-                 pa.array((first + start).astype(np.int32)), pa.array((first + stop + length - 1).astype(np.int32))],
-                ["print", "size", "start", "stop"])
+                [pa.array(table.column("print").to_numpy()[row]), pa.array(table.column("size").to_numpy()[row]),
+                 pa.array((first + np.repeat(start, times)).astype(np.int32)),
+                 pa.array((first + np.repeat(stop, times) + length - 1).astype(np.int32))], ["print", "size", "start", "stop"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         up, down = _powers(_BASE, 2 * length + 1), _powers(pow(_BASE, -1, 2**64), 2 * length + 1)
