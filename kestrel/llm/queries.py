@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import licenses, lines, ngram_join, packing, pieces, repeats, toxicity, vectors
+from kestrel.llm import fingerprints, licenses, lines, ngram_join, packing, pieces, repeats, toxicity, vectors
 
 # Documents with this score or more count as toxic.
 TOXIC_FROM = 0.3
@@ -76,3 +76,17 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.decode(encoded, model).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "n_differing",
         (F.col("decoded") == F.col("text")).alias("restored"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how alike they stay when the second half of a text is replaced by its neighbour's beginning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    marked = fingerprints.with_next(fingerprints.with_fingerprint(docs, "text", "own"), ["text", "own"])
+    half = F.floor(F.char_length("text") / 2).cast("int")
+    edited = F.concat(F.left("text", F.char_length("text") - half), F.left("following.text", half))
+    both = fingerprints.with_fingerprint(
+        marked.select("doc_id", F.char_length("text").cast("bigint").alias("n_chars"), edited.alias("edited"), "own", F.col("following.own").alias("next")),
+        "edited", "changed")
+    return both.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                       fingerprints.written("own").alias("fingerprint"), fingerprints.written("changed").alias("edited_fingerprint"),
+                       fingerprints.likeness("own", "changed").alias("near_edited"), fingerprints.likeness("own", "next").alias("near_next"))
