@@ -69,7 +69,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     """Find license phrases (of two words or more) and notices in whole texts.
 
     Words are runs of ASCII letters and digits and of all other characters outside ASCII, with A-Z in lower case. Returns one row per input
-    row: ``row`` (a struct of all input columns), ``n_words``, ``places`` (``label, start, words`` of each place of a phrase, by start),
+    row: ``row`` (a struct of the columns beside the text), ``n_words``, ``places`` (``label, start, words`` of each place of a phrase, by start),
     ``notices`` (``label, start, stop, share`` of each notice with at least ``coverage`` of its runs on diagonals at most ``drift`` apart) and
     ``score``: the best share of a template's votes, 1 for a phrase. Null and empty texts have no words and a score of 0.
     """

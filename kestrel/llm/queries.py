@@ -42,7 +42,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, from a classifier fitted on labelled documents outside the held-out quarter."""
     docs = _table(spark, data_dir, "documents")
     model = toxicity.train(docs, _table(spark, data_dir, "labels").where(~_held_out()))
-    return toxicity.score(docs, model, ["doc_id"]).select(
+    return toxicity.score(docs.select("doc_id", "text"), model).select("row.doc_id", "score").select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 

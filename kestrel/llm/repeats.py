@@ -200,11 +200,27 @@ def merged(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.stack([starts[fresh], np.append(reach[fresh[1:] - 1], reach[-1])], axis=1)
 
 
-def drop_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def whole_characters(data: bytes, ranges: np.ndarray) -> np.ndarray:
+    """Byte ranges of UTF-8 text narrowed so that they begin and end between characters."""
+    def inside(at: int) -> bool:
+        return at < len(data) and data[at] & 0xC0 == 0x80
+
+    out = []
+    for start, stop in ranges.tolist():
+        while inside(start):
+            start += 1
+        while inside(stop):
+            stop -= 1
+        out.append((start, max(start, stop)))
+    return np.array(out)
+
+
+def drop_repeats(docs: DataFrame, length: int = 200, characters: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere in the corpus.
 
     Returns one row per input row: ``row`` (a struct of all input columns), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept``, the remaining bytes. A run may begin or end within a character, so ``kept`` is binary.
+    ``kept``, the remaining bytes. A run may begin or end within a character; with ``characters`` such characters stay, so that ``kept`` is
+    valid text.
     """
     found = repeated_spans(docs, length, id_column, text_column)
     schema = found.select("row").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
@@ -218,6 +234,8 @@ def drop_repeats(docs: DataFrame, length: int = 200, id_column: str = "doc_id",
                     out.append((len(data), 0, 0, data))
                     continue
                 ranges = merged(spans.values.field("start").to_numpy(), spans.values.field("stop").to_numpy())
+                if characters:
+                    ranges = whole_characters(data, ranges)
                 edges = [0, *ranges.ravel().tolist(), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((len(data), len(data) - len(kept), len(ranges), kept))

@@ -105,14 +105,14 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, id_colum
     return np.array([w[0] for w in weights], dtype=np.uint64), np.array([w[1] for w in weights]), bias
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], columns: list[str], text_column: str = "text") -> DataFrame:
-    """Score every whole text: the named columns and ``score``, the estimated probability of toxicity.
+def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], text_column: str = "text") -> DataFrame:
+    """Score every whole text: ``row`` (a struct of all input columns) and ``score``, the estimated probability of toxicity.
 
     A feature counts once per text. Null and empty texts get the score of a text without features.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    texts = docs.select(*[F.col(f"`{c}`") for c in columns], F.col(text_column).cast("string").alias("_text"))
-    schema = docs.select(*[F.col(f"`{c}`") for c in columns]).schema.add("score", "double")
+    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_column).cast("string").alias("text"))
+    schema = texts.select("row").schema.add("score", "double")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, weights, bias = shared.value
@@ -121,7 +121,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], columns:
         known[(keys & low).astype(np.int64)] = True
         for batch in batches:
             total = np.full(batch.num_rows, bias)
-            for first, _, words, bounds in word_groups(batch.column(batch.num_columns - 1), PUNCTUATION):
+            for first, _, words, bounds in word_groups(batch.column(1), PUNCTUATION):
                 values, rows = _features(words, bounds)
                 near = known[(values & low).astype(np.int64)]
                 values, rows = values[near], rows[near]
@@ -129,7 +129,6 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], columns:
                 hit = keys[place] == values if len(keys) else np.zeros(0, dtype=bool)
                 found = np.unique(np.stack([rows[hit], place[hit]]), axis=1)
                 np.add.at(total, first + found[0], weights[found[1]])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))],
-                                             [*columns, "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))], ["row", "score"])
 
     return texts.mapInArrow(scored, schema)
