@@ -25,7 +25,7 @@ from kestrel.sources.warehouse import stage
 # Unicode white space. Byte-level tokenizers never join a token across a step from other text to white space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BLOCK_CHARS = 1_000_000
-CACHED_RUNS = 800_000
+CACHED_RUNS = 300_000
 
 
 class RunEncoder(dict):
