@@ -68,13 +68,25 @@ def is_single_json(text: Column, wrapped: Column) -> Column:
             & (~text.contains("]") | json_object_wrapped_ok(text)))
 
 
+# A JSON string, or a number outside strings; `\G` makes matches follow each other, so no match begins inside a string.
+STRINGS_THEN_NUMBER = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)(-?\d[\d.eE+-]*)'
+
+
 def request_document(text: Column) -> Column:
-    """The request members of a JSON document as a struct: the text members (strings unquoted, numbers as
-    written by the JSON generator, other values as JSON text; NULL when missing or JSON null) and ``body`` as
-    a variant (JSON null stays a value). A repeated member counts by its last value.
+    """The request members of a JSON document as a struct: the text members (strings unquoted, numbers exactly as written,
+    other values as JSON text; NULL when missing or JSON null) and ``body`` as a variant (JSON null stays a
+    value). A repeated member counts by its last value.
 
-    Text members are read as strings rather than through a variant, which would normalise numbers
-    (``180000.0`` to ``180000``).
+    The JSON parser would print numbers in its own form, so they are read from a copy of the text in which they are quoted.
+    Objects and arrays come from the text itself.
     """
-    fields = [f"`{name}` string" for name in TEXT_MEMBERS + ["env"]] + ["`body` variant"]
-    return F.from_json(text, ", ".join(fields))
+    names = TEXT_MEMBERS + ["env"]
+    plain = F.from_json(text, ", ".join([*(f"`{name}` string" for name in names), "`body` variant"]))
+    quoted = F.from_json(F.regexp_replace(text, STRINGS_THEN_NUMBER, '$1"$2"'), ", ".join(f"`{name}` string" for name in names))
+    return F.struct(plain.alias("plain"), quoted.alias("quoted"))
+
+
+def text_member(document: str, name: str) -> Column:
+    """A text member of a parsed request document."""
+    own = F.col(f"{document}.plain.{name}")
+    return F.when(own.rlike(r"^[\[{]"), own).otherwise(F.col(f"{document}.quoted.{name}"))

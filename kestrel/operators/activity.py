@@ -171,3 +171,19 @@ def key_usage_summary(categorised: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("requests"),
         F.count_distinct(F.when(is_filled(F.col("owner_id")), F.col("owner_id"))).alias("owners"),
         F.sort_array(F.collect_set("access_kind")).alias("kinds"))
+
+
+def key_lifecycle(keys: DataFrame, categorised: DataFrame, as_of: str) -> DataFrame:
+    """One row per registered key with its first and last use before ``as_of`` and its uses at or after revocation.
+
+    Equal times of a key are counted before the registry is joined.
+    """
+    counted = (categorised.where((F.col("ts") < F.lit(as_of).cast("timestamp_ntz")) & is_filled(F.col("key_id")))
+              .groupBy("key_id", "ts").agg(F.count(F.lit(1)).alias("n")))
+    uses = (keys.select("key_id", "revoked_at").join(counted, "key_id")
+            .groupBy("key_id").agg(F.min("ts").alias("first_use"), F.max("ts").alias("last_use"), F.sum("n").alias("uses"),
+                                   F.sum(F.when(F.col("ts") >= F.col("revoked_at"), F.col("n"))).alias("late")))
+    return keys.join(uses, "key_id", "left").select(
+        "key_id", "owner_id", "created_at", "first_use", "last_use", "revoked_at",
+        F.date_diff(F.col("first_use").cast("date"), F.col("created_at").cast("date")).alias("days_to_first_use"),
+        F.coalesce("uses", F.lit(0)).alias("uses"), F.coalesce("late", F.lit(0)).alias("uses_after_revocation"))

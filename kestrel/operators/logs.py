@@ -19,17 +19,6 @@ REQUEST_COLUMNS = ["path", "owner_id", "acc_id", "elapsed", "method", "query", "
                    "ts", "env"]
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores before CPU-heavy parsing.
-
-    A large archive already arrives in many splits and is left as it is.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def split_line(lines: DataFrame) -> DataFrame:
     """Lines with their fields: ``file, line_no, line, day, blank, three, f0, f1, f2, ts_value``.
 
@@ -125,7 +114,7 @@ def accepted_lines(lines: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def request_fields(accepted: DataFrame) -> DataFrame:
-    """Typed request rows: ``file, line_no, day`` and the eleven request columns, from one JSON parse.
+    """Typed request rows: ``file, line_no, day`` and the eleven request columns.
 
     Text members are strings unquoted, numbers as written, other values as JSON text, NULL when missing or
     JSON null; a repeated member counts by its last value. ``body`` is JSON text: missing or ``""`` is NULL,
@@ -135,10 +124,10 @@ def request_fields(accepted: DataFrame) -> DataFrame:
     texts = accepted.select("file", "line_no", "day", "ts", doc.alias("m"))
     return texts.select(
         "file", "line_no", "day",
-        *[F.col(f"m.{name}").alias(name) for name in ll.TEXT_MEMBERS],
-        F.nullif(F.to_json(F.col("m.body")), F.lit('""')).alias("body"),
+        *[ll.text_member("m", name).alias(name) for name in ll.TEXT_MEMBERS],
+        F.nullif(F.to_json(F.col("m.plain.body")), F.lit('""')).alias("body"),
         "ts",
-        F.col("m.env").alias("env"),
+        ll.text_member("m", "env").alias("env"),
     )
 
 

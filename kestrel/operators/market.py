@@ -8,7 +8,7 @@ to the batch's dates, then a per-key minimum of ``fetched_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.symbols import is_valid_symbol
@@ -58,14 +58,14 @@ def bar_revisions(bars: DataFrame) -> DataFrame:
     """Valid (asof, symbol) whose values differ between fetches: fetches carrying it and distinct versions."""
     return (valid_bars(bars).groupBy("asof", "symbol")
             .agg(F.count_distinct("fetched_at").alias("fetches"),
-                 F.count_distinct(*VALUE_COLUMNS).alias("versions"))
+                 F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("versions"))
             .where(F.col("versions") >= 2))
 
 
 def stored_duplicates(stored: DataFrame) -> DataFrame:
     """(asof, symbol) stored more than once, with the number of rows and of distinct value tuples."""
     return (stored.groupBy("asof", "symbol")
-            .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(*VALUE_COLUMNS).alias("versions"))
+            .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("versions"))
             .where(F.col("row_count") >= 2))
 
 
@@ -81,15 +81,38 @@ def empty_days(responses: DataFrame) -> DataFrame:
     return per_day.where(F.col("bars") == 0).select("asof", "fetches", "statuses")
 
 
-def bars_to_add(bars: DataFrame, stored: DataFrame) -> DataFrame:
+def bars_to_add(bars: DataFrame, stored: DataFrame, responses: DataFrame | None = None) -> DataFrame:
     """Valid bars whose (asof, symbol) is not stored, from the earliest fetch carrying each key.
 
-    Every occurrence in that fetch is kept. The store is read only for the batch's date range.
+    Every occurrence in that fetch is kept. The store is read only for the batch's date range, taken from the
+    ``responses`` if given, which saves unpacking their bars once more. A bar to add without a readable price or volume fails the load.
     """
     candidates = valid_bars(bars)
-    lo = candidates.agg(F.min("asof")).scalar()
-    hi = candidates.agg(F.max("asof")).scalar()
+    dated = candidates if responses is None else responses
+    lo = dated.agg(F.min("asof")).scalar()
+    hi = dated.agg(F.max("asof")).scalar()
     stored_keys = stored.where((F.col("asof") >= lo) & (F.col("asof") <= hi)).select("asof", "symbol")
     absent = candidates.join(stored_keys, ["asof", "symbol"], "left_anti")
     first = F.min("fetched_at").over(Window.partitionBy("asof", "symbol"))
-    return absent.withColumn("first_fetch", first).where(F.col("fetched_at") == F.col("first_fetch")).select(*BAR_COLUMNS)
+    return absent.withColumn("first_fetch", first).where(F.col("fetched_at") == F.col("first_fetch")).select(
+        "asof", "symbol", *[_required(c) for c in VALUE_COLUMNS])
+
+
+def _required(column: str) -> Column:
+    """A bar's value; a missing one raises."""
+    message = F.concat(F.lit(f"bar without {column}: "), F.col("asof").cast("string"), F.lit(" "), F.col("symbol"))
+    return F.when(F.col(column).isNull(), F.raise_error(message).cast(PRICE)).otherwise(F.col(column)).alias(column)
+
+
+def bar_gap_days(stored: DataFrame) -> DataFrame:
+    """Weekdays without a stored bar between a symbol's first and last one, with the symbols that have one that day.
+
+    Each stored day is compared with the symbol's next one only, so the work follows the bars and the gaps.
+    """
+    days = stored.select("symbol", "asof").distinct()
+    following = F.lead("asof").over(Window.partitionBy("symbol").orderBy("asof"))
+    gaps = (days.withColumn("next", following).where(F.date_diff("next", "asof") > 1)
+            .select("symbol", F.explode(F.sequence(F.date_add("asof", 1), F.date_sub("next", 1))).alias("asof"))
+            .where(F.weekday("asof") < 5))
+    per_day = days.groupBy("asof").agg(F.count(F.lit(1)).alias("symbols_stored"))
+    return gaps.join(per_day, "asof", "left").select("symbol", "asof", F.coalesce("symbols_stored", F.lit(0)).alias("symbols_stored"))

@@ -168,15 +168,15 @@ def monthly_active_owners(activity: DataFrame, kinds: list[str] = TRADING_AND_DA
             .orderBy("month"))
 
 
-def owner_churn(activity: DataFrame) -> DataFrame:
-    """Per calendar month: owners active (any kind), owners active that month but not the next (``churned``,
+def owner_churn(activity: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per calendar month with activity before ``as_of``: owners active (any kind), owners active that month but not the next (``churned``,
     NULL for the latest month, whose next month has not happened yet), and owners back after at least one
     idle month (``returning``).
 
     Owners are reduced to distinct active months first; the per-owner window then sees at most one row per
     month, however many requests an owner makes.
     """
-    months = (activity.where(F.col("owner_id").isNotNull())
+    months = (activity.where(F.col("owner_id").isNotNull() & (F.col("dt") < date_literal(as_of)))
               .select(F.trunc(F.col("dt"), "month").alias("month"), "owner_id").distinct())
     by_owner = Window.partitionBy("owner_id").orderBy("month")
     marked = months.select(
@@ -196,14 +196,16 @@ def owner_churn(activity: DataFrame) -> DataFrame:
 
 
 def funded_idle_owners(activity: DataFrame, funded: DataFrame, weeks: int = 4) -> DataFrame:
-    """Per ISO week: owners funded that week with no API activity in any of the ``weeks`` weeks before it.
+    """Per ISO week: owners funded that week who used no trading or data API in any of the ``weeks`` weeks before it.
 
+    Weeks whose look-back begins before the first activity are left out: nothing is known about those days.
     Each active (week, owner) marks the ``weeks`` following weeks as covered (a fixed fan-out of ``weeks`` rows
     per pair); funded pairs without such a mark are the idle ones, found with an anti join.
     """
-    active_weeks = (activity.where(F.col("owner_id").isNotNull())
-                    .select(week_start(F.col("dt")).alias("week"), "owner_id").distinct())
+    active_weeks = (active_owner_days(activity).select(week_start(F.col("dt")).alias("week"), "owner_id").distinct())
+    first_day = activity.agg(F.min("dt")).scalar()
     covered = active_weeks.select(
         F.explode(F.sequence(F.date_add("week", 7), F.date_add("week", 7 * weeks), F.expr("interval 7 days")))
         .alias("dt"), "owner_id")
-    return funded.select("dt", "owner_id").join(covered, ["dt", "owner_id"], "left_anti")
+    known = funded.where(F.date_sub("dt", 7 * weeks) >= first_day).select("dt", "owner_id")
+    return known.join(covered, ["dt", "owner_id"], "left_anti")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import activity as act
 from kestrel.operators import categorise as cat
-from kestrel.plans.common import inputs, warehouse
+from kestrel.plans.common import inputs, today, warehouse
 from kestrel.sources import warehouse as wh
 from kestrel.sources.tables import HTTP_COLUMNS
 
@@ -117,17 +117,18 @@ def categorise_and_count(spark: SparkSession, data_dir: str, warehouse_dir: str
 def write_labelled_and_counts(labelled: DataFrame, store: wh.Warehouse) -> DataFrame:
     """Rewrite the days present in ``labelled`` in the labelled table and in the daily counts table.
 
-    Counts are staged first (they are small), then both tables are rewritten per day. Returns the counts.
+    Requests are read and labelled once: they are staged clustered by day, and both tables come from that copy. Returns the counts.
     """
-    counts = wh.stage(cat.daily_access_counts(labelled), store.scratch("daily_counts"))
-    wh.replace_partitions(labelled.withColumn("day", F.col("ts").cast("date")), store.path("labelled"), ["day"],
-                          rebalance=False)
+    dated = labelled.withColumn("day", F.col("ts").cast("date")).hint("rebalance", "day")
+    rows = wh.stage(dated, store.scratch("labelled"))
+    counts = wh.stage(cat.daily_access_counts(rows.drop("day")), store.scratch("daily_counts"))
+    wh.replace_partitions(rows, store.path("labelled"), ["day"], rebalance=False)
     wh.replace_partitions(counts.withColumn("day", F.col("dt")), store.path("daily_counts"), ["day"])
     return counts
 
 
-def backfill_categorised_days(spark: SparkSession, data_dir: str, first_day: str = "2024-02-01",
-                              last_day: str = "2024-02-07", warehouse_dir: str | None = None) -> DataFrame:
+def backfill_categorised_days(spark: SparkSession, data_dir: str, first_day: str, last_day: str,
+                              warehouse_dir: str | None = None) -> DataFrame:
     """Re-label a range of stored-calendar days with the detailed patterns, replacing only those days.
 
     Days of the range without any request are emptied in both tables, so every day of the range ends up
@@ -206,6 +207,11 @@ def key_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.key_usage_summary(categorised_requests(spark, data_dir))
 
 
+def key_lifecycle(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Per registered key: creation, first and last use before ``as_of`` (default: today), revocation, and uses since then."""
+    return act.key_lifecycle(inputs(spark, data_dir).access_keys, categorised_requests(spark, data_dir), as_of or today())
+
+
 def append_activity(categorised: DataFrame, mapping: DataFrame, target_path: str, staging_dir: str) -> DataFrame:
     """Append activity for requests after 00:00 of the day after the activity table's last day.
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 
 from kestrel import session as kestrel_session
 from kestrel.sources.tables import Tables
 from kestrel.sources.warehouse import Warehouse, broadcast_if_small
 
-__all__ = ["inputs", "warehouse", "broadcast_if_small"]
+__all__ = ["inputs", "today", "warehouse", "broadcast_if_small"]
+
+
+def today() -> str:
+    """The date of the clock (UTC), on which a job runs that is not told another."""
+    return dt.datetime.now(dt.timezone.utc).date().isoformat()
 
 
 def inputs(spark: SparkSession, data_dir: str) -> Tables:

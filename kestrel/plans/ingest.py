@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import freshness
 from kestrel.operators import logs as lg
+from kestrel.operators import market as mk
 from kestrel.plans.common import broadcast_if_small, inputs, warehouse
+from kestrel.plans.market import stored_bars
+from kestrel.sources import archive
 from kestrel.sources import warehouse as wh
+from kestrel.sources.tables import SCHEMAS
 
 CHECKPOINT_SCHEMA = "ts timestamp_ntz"
+REQUESTS_SCHEMA = f"{SCHEMAS['http_logs']}, day date"
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lg.parse(lg.spread(inputs(spark, data_dir).log_lines))
+    return lg.parse(inputs(spark, data_dir).log_lines)
 
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +54,13 @@ def log_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_file_stats(lines: DataFrame, store: wh.Warehouse) -> DataFrame:
     """Per-file statistics of an archive, written to the store's scratch space (one small row per file)."""
-    return wh.stage(lg.file_stats(lg.parse(lg.spread(lines))), store.scratch("file_stats"))
+    return wh.stage(lg.file_stats(lg.parse(lines)), store.scratch("file_stats"))
 
 
 def accepted_requests(lines: DataFrame, stats: DataFrame) -> DataFrame:
     """Request rows of every valid line of the accepted files, given their staged statistics."""
     rejected = broadcast_if_small(lg.rejected_files(stats).select("file"))
-    return lg.request_fields(lg.accepted_lines(lg.spread(lines), rejected))
+    return lg.request_fields(lg.accepted_lines(lines, rejected))
 
 
 def accepted_broker_requests(lines: DataFrame, stats: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def _pending_stats(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     t = inputs(spark, data_dir)
     lines = t.log_lines
     pending = lg.pending_days(lines, t.log_checkpoints)
-    return pending, lg.file_stats(lg.parse(lg.spread(lg.lines_of_days(lines, pending))))
+    return pending, lg.file_stats(lg.parse(lg.lines_of_days(lines, pending)))
 
 
 def log_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,40 +118,60 @@ def stranded_log_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.stranded_days(t.log_lines, t.log_checkpoints, pending, lg.high_water_mark(stats))
 
 
-def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the loads trail the landed data: the log archive's newest day against the last checkpoint's
-    date, and the newest requested market date against the newest stored bar."""
-    t = inputs(spark, data_dir)
-    return freshness.load_freshness({
-        "log_archive": (lg.archive_days(t.log_lines), t.log_checkpoints.select(F.col("ts").cast("date"))),
-        "daily_bars": (t.bar_responses.select("asof"), t.daily_bars.select("asof")),
-    })
-
+def load_days(lines: DataFrame, pending: DataFrame, store: wh.Warehouse) -> DataFrame:
+    """Load the archive lines of the pending days into the request table, then advance the checkpoint.
 
-def ingest_archive(lines: DataFrame, checkpoints: DataFrame, store: wh.Warehouse) -> DataFrame:
-    """Load the pending days of an archive into the request table, then advance the checkpoint.
-
-    * pending days come from the latest mark in ``checkpoints`` (the newest day is held back);
     * per-file statistics are staged first (one small row per file), giving the rejected files, which are
-      written with their first reason, and the new mark;
+      written with their first reason, and the new mark; an unreadable object stops the run here, before any write;
     * broker-API rows of accepted files replace their archive days in ``requests`` (partitioned by day), so a
       rerun after a stop part-way neither loses nor doubles rows;
     * the new mark is appended to ``log_checkpoints`` last, NULL when nothing was staged.
 
     Returns the request table's rows of the pending days.
     """
-    days = wh.stage(lg.archive_days(lines), store.scratch("archive_days"))
-    pending = wh.stage(lg.pending_of(days, checkpoints), store.scratch("pending_days"))
-    day_lines = lg.lines_of_days(lines, pending)
-    stats = staged_file_stats(day_lines, store)
+    stats = staged_file_stats(lines, store)
     wh.replace_partitions(lg.rejected_files(stats), store.path("rejected_files"), ["day"])
-    rows = accepted_broker_requests(day_lines, stats)
+    rows = accepted_broker_requests(lines, stats)
     wh.replace_partitions(rows.select(*lg.REQUEST_COLUMNS, "day"), store.path("requests"), ["day"])
     wh.append_rows(lg.high_water_mark(stats).coalesce(1), store.path("log_checkpoints"))
-    return (store.read("requests").join(F.broadcast(pending), "day", "left_semi")
+    return (store.read("requests", REQUESTS_SCHEMA).join(F.broadcast(pending), "day", "left_semi")
             .select(*lg.REQUEST_COLUMNS))
 
 
+def staged_pending(keys: DataFrame, checkpoints: DataFrame, store: wh.Warehouse) -> DataFrame:
+    """Pending days of an archive given the ``file`` of each line or object, staged (one row per calendar day)."""
+    days = wh.stage(lg.archive_days(keys), store.scratch("archive_days"))
+    return wh.stage(lg.pending_of(days, checkpoints), store.scratch("pending_days"))
+
+
+def ingest_archive(lines: DataFrame, checkpoints: DataFrame, store: wh.Warehouse) -> DataFrame:
+    """Load the pending days of an archive given as lines (``file, line_no, line``); see ``load_days``.
+
+    Pending days come from the latest mark in ``checkpoints``; the newest day is held back.
+    """
+    pending = staged_pending(lines, checkpoints, store)
+    return load_days(lg.lines_of_days(lines, pending), pending, store)
+
+
+def ingest_objects(objects: DataFrame, checkpoints: DataFrame, store: wh.Warehouse) -> DataFrame:
+    """Load the pending days of an archive given as gzip objects (``key, content``); see ``load_days``.
+
+    Pending days follow from the keys alone, and only objects of those days are opened.
+    """
+    pending = staged_pending(objects.select(F.col("key").alias("file")), checkpoints, store)
+    chosen = lg.lines_of_days(objects.withColumn("file", F.col("key")), pending)
+    return load_days(archive.object_lines(chosen), pending, store)
+
+
+def ingest_folder(spark: SparkSession, root: str, checkpoints: DataFrame, store: wh.Warehouse) -> DataFrame:
+    """Load the pending days of an archive in storage; see ``load_days``. Only folders of those days are read."""
+    days = spark.createDataFrame([(d,) for d in archive.listed_days(spark, root)], "day date")
+    pending = wh.stage(lg.pending_of(days, checkpoints), store.scratch("pending_days"))
+    folders = archive.day_folders(root, [r.day for r in pending.orderBy("day").collect()])
+    lines = archive.read_archive(spark, root, folders) if folders else spark.createDataFrame([], SCHEMAS["log_lines"])
+    return load_days(lines, pending, store)
+
+
 def checkpoint_history(spark: SparkSession, data_dir: str, store: wh.Warehouse) -> DataFrame:
     """Marks of earlier runs: the landed history plus any the warehouse has recorded since."""
     history = inputs(spark, data_dir).log_checkpoints
@@ -160,3 +185,21 @@ def ingest_logs(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     store = warehouse(spark, "ingest_logs", warehouse_dir)
     t = inputs(spark, data_dir)
     return ingest_archive(t.log_lines, checkpoint_history(spark, data_dir, store), store)
+
+
+def archive_gzip_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the pending days straight from the archive's gzip objects, opening no other day's objects."""
+    store = warehouse(spark, "archive_gzip_ingest", warehouse_dir)
+    return ingest_objects(inputs(spark, data_dir).log_objects, checkpoint_history(spark, data_dir, store), store)
+
+
+def load_freshness(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How far the loads trail the landed data: the log archive's newest day against the date of the latest mark, and the
+    newest market date with a bar against the newest stored bar. What the loads wrote to the warehouse counts."""
+    store = warehouse(spark, "load_freshness", warehouse_dir)
+    t = inputs(spark, data_dir)
+    landed_bars = mk.valid_bars(mk.explode_bars(t.bar_responses))
+    return freshness.load_freshness({
+        "log_archive": (lg.archive_days(t.log_lines), checkpoint_history(spark, data_dir, store).select(F.col("ts").cast("date"))),
+        "daily_bars": (landed_bars.select("asof"), stored_bars(spark, data_dir, store).select("asof")),
+    })

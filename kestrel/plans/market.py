@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import market as mk
-from kestrel.plans.common import inputs, warehouse
+from kestrel.plans.common import inputs, today, warehouse
 from kestrel.sources import warehouse as wh
 from kestrel.sources.market import market_responses
 from kestrel.sources.tables import SCHEMAS
 
-# Run date of the nightly load: its batch is the responses fetched on that date.
-DEFAULT_RUN_DATE = "2024-03-20"
 
 
 def explode_bar_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +33,11 @@ def stored_bar_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.stored_duplicates(inputs(spark, data_dir).daily_bars)
 
 
+def bar_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays on which a symbol has no stored bar between its first and last one."""
+    return mk.bar_gap_days(inputs(spark, data_dir).daily_bars)
+
+
 def empty_market_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested market dates for which no fetch returned a bar, with the statuses seen."""
     return mk.empty_days(inputs(spark, data_dir).bar_responses)
@@ -47,7 +50,7 @@ def load_bars(responses: DataFrame, stored: DataFrame, store: wh.Warehouse) -> D
     append, so a rerun on the same responses adds nothing. The stamp is replaced even when nothing was added.
     Returns the appended bars.
     """
-    new = wh.stage(mk.bars_to_add(mk.explode_bars(responses), stored), store.scratch("new_bars"))
+    new = wh.stage(mk.bars_to_add(mk.explode_bars(responses), stored, responses), store.scratch("new_bars"))
     wh.append_rows(new, store.path("bars"))
     wh.write_stamp(responses.sparkSession, store.path("data_version"))
     return new
@@ -67,12 +70,12 @@ def load_daily_bars(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return load_bars(inputs(spark, data_dir).bar_responses, stored_bars(spark, data_dir, store), store)
 
 
-def load_recent_bars(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE,
+def load_recent_bars(spark: SparkSession, data_dir: str, run_date: str | None = None,
                      warehouse_dir: str | None = None) -> DataFrame:
-    """The nightly load: apply the responses fetched on ``run_date`` (the five most recent market dates)."""
+    """The nightly load: apply the responses fetched on ``run_date``, by default today (the five most recent market dates)."""
     store = warehouse(spark, "load_recent_bars", warehouse_dir)
     batch = inputs(spark, data_dir).bar_responses.where(
-        F.col("fetched_at").cast("date") == F.lit(run_date).cast("date"))
+        F.col("fetched_at").cast("date") == F.lit(run_date or today()).cast("date"))
     return load_bars(batch, stored_bars(spark, data_dir, store), store)
 
 

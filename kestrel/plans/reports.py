@@ -1,4 +1,7 @@
-"""Engagement reports: rolling, daily and weekly active owners, exact and estimated, and the nightly run."""
+"""Engagement reports: rolling, daily and weekly active owners, exact and estimated, and the nightly run.
+
+Reports cover the days (weeks, months) before ``as_of``, by default the day on which they run.
+"""
 
 from __future__ import annotations
 
@@ -10,16 +13,14 @@ from pyspark.sql import functions as F
 from kestrel.operators import reports as rep
 from kestrel.operators import activity as act
 from kestrel.plans.activity import activity_rows, categorised_requests
-from kestrel.plans.common import inputs, warehouse
+from kestrel.plans.common import inputs, today, warehouse
 from kestrel.sources import warehouse as wh
 
-# The report date of the nightly run: reports cover days (weeks) strictly before it.
-DEFAULT_AS_OF = "2024-04-01"
 
 
-def rolling_active_owners(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def rolling_active_owners(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Per day before ``as_of``: distinct owners using the trading or data APIs in the 30 days ending that day."""
-    return rep.rolling_active_owners(activity_rows(spark, data_dir), as_of)
+    return rep.rolling_active_owners(activity_rows(spark, data_dir), as_of or today())
 
 
 def daily_active_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +28,9 @@ def daily_active_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.daily_active_by_kind(activity_rows(spark, data_dir))
 
 
-def weekly_active_owners(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def weekly_active_owners(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Distinct owners active in each completed ISO week before the week of ``as_of``."""
-    return rep.weekly_active_owners(activity_rows(spark, data_dir), as_of)
+    return rep.weekly_active_owners(activity_rows(spark, data_dir), as_of or today())
 
 
 def weekly_funded_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,21 +39,21 @@ def weekly_funded_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.weekly_funded_owners(t.daily_balances, t.account_owners)
 
 
-def align_weekly_owners(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def align_weekly_owners(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Each (week, owner) that was active, funded or both, with the two flags."""
     t = inputs(spark, data_dir)
-    return rep.align_weekly_owners(rep.weekly_active_owners(activity_rows(spark, data_dir), as_of),
+    return rep.align_weekly_owners(rep.weekly_active_owners(activity_rows(spark, data_dir), as_of or today()),
                                    rep.weekly_funded_owners(t.daily_balances, t.account_owners))
 
 
-def weekly_activity_and_balance(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def weekly_activity_and_balance(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Per week ascending: active owners, funded owners and owners that were either."""
     return rep.weekly_activity_and_balance(align_weekly_owners(spark, data_dir, as_of))
 
 
-def approx_rolling_active_owners(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def approx_rolling_active_owners(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Estimated 30-day rolling distinct API-active owners, from one mergeable sketch per day."""
-    return rep.approx_rolling_active_owners(activity_rows(spark, data_dir), as_of)
+    return rep.approx_rolling_active_owners(activity_rows(spark, data_dir), as_of or today())
 
 
 def approx_daily_active_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +61,20 @@ def approx_daily_active_by_kind(spark: SparkSession, data_dir: str) -> DataFrame
     return rep.approx_daily_active_by_kind(activity_rows(spark, data_dir))
 
 
-def approx_weekly_activity_and_balance(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def approx_weekly_activity_and_balance(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Estimated weekly active, funded and either owners, from per-week sketches."""
     t = inputs(spark, data_dir)
     return rep.approx_weekly_activity_and_balance(
-        rep.weekly_active_owners(activity_rows(spark, data_dir), as_of),
+        rep.weekly_active_owners(activity_rows(spark, data_dir), as_of or today()),
         rep.weekly_funded_owners(t.daily_balances, t.account_owners))
 
 
-def refresh_rolling_estimate(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+def refresh_rolling_estimate(spark: SparkSession, data_dir: str, as_of: str | None = None,
                              warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the stored per-day owner sketches and return the rolling estimate merged from them.
 
-    A first run sketches every day. Later runs recompute only days from the last stored day on, reading only
+    A first run sketches every day. Later runs recompute only days from the last stored day before ``as_of`` on (days further on
+    come from stray clocks), reading only
     requests from that day's UTC midnight (the time filter reaches the scan); the key mapping still comes from
     all requests, since attribution uses every key seen. Stored days before that are left as they are.
     """
@@ -82,14 +84,15 @@ def refresh_rolling_estimate(spark: SparkSession, data_dir: str, as_of: str = DE
     recent = categorised
     last = None
     if store.has("owner_sketches"):
-        last = store.read("owner_sketches").agg(F.max("dt")).scalar()
+        stored = store.read("owner_sketches").where(F.col("dt") < F.lit(as_of or today()).cast("date"))
+        last = stored.agg(F.max("dt")).scalar()
         recent = categorised.where(last.isNull() | (F.col("ts") >= last.cast("timestamp_ntz")))
     activity = act.build_activity(recent, mapping)
     if last is not None:
         activity = activity.where(last.isNull() | (F.col("dt") >= last))
     sketches = wh.stage(rep.daily_owner_sketches(activity), store.scratch("owner_sketches"))
     wh.replace_partitions(sketches.withColumn("day", F.col("dt")), store.path("owner_sketches"), ["day"])
-    return rep.rolling_from_sketches(store.read("owner_sketches").select("dt", "sketch"), as_of)
+    return rep.rolling_from_sketches(store.read("owner_sketches").select("dt", "sketch"), as_of or today())
 
 
 def monthly_active_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +100,9 @@ def monthly_active_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.monthly_active_owners(activity_rows(spark, data_dir))
 
 
-def owner_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_churn(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Per calendar month: active owners, owners not active the next month, and owners back after a gap."""
-    return rep.owner_churn(activity_rows(spark, data_dir))
+    return rep.owner_churn(activity_rows(spark, data_dir), as_of or today())
 
 
 def funded_idle_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +132,10 @@ def write_reports(activity: DataFrame, balances: DataFrame, account_owners: Data
     return out
 
 
-def nightly_reports(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+def nightly_reports(spark: SparkSession, data_dir: str, as_of: str | None = None,
                     warehouse_dir: str | None = None) -> DataFrame:
     """The nightly run: rebuild the activity table once, then write the three reports for ``as_of``."""
     store = warehouse(spark, "nightly_reports", warehouse_dir)
     t = inputs(spark, data_dir)
     activity = wh.replace_table(activity_rows(spark, data_dir, store.root), store.path("activity"))
-    return write_reports(activity, t.daily_balances, t.account_owners, as_of, store)
+    return write_reports(activity, t.daily_balances, t.account_owners, as_of or today(), store)

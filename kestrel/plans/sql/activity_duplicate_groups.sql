@@ -1,49 +1,5 @@
--- Activity groups with more than one count row.
-WITH categorised AS (
-    SELECT ts, path, owner_id, key_id, access_kind FROM (
-        SELECT ts, path, owner_id,
-               CASE WHEN starts_with(path, '/gobroker/api/_polygon')
-              THEN regexp_replace(body, '(?s)"\{\\"api_key_id\\":\\"(.+)\\"\}"', '\1')
-              ELSE key_id END AS key_id,
-               CASE WHEN starts_with(path, '/gobroker/api/v1') THEN 'live_v1'
-              WHEN starts_with(path, '/gobroker/api/v2') THEN 'live_v2'
-              WHEN starts_with(path, '/papertrader/api/v1') THEN 'paper_v1'
-              WHEN starts_with(path, '/papertrader/api/v2') THEN 'paper_v2'
-              WHEN starts_with(path, '/apigateway/_tradingview') THEN 'tradingview'
-              WHEN starts_with(path, '/gobroker/api/_internal/') THEN 'internal'
-              WHEN starts_with(path, '/gomarkets') THEN 'data'
-              WHEN starts_with(path, '/gobroker/api/_polygon') THEN 'polygon'
-              ELSE 'other' END AS access_kind
-        FROM http_logs
-        WHERE ts >= TIMESTAMP '2019-01-01 00:00:00'
-    ) s
-    WHERE coalesce(owner_id, '') <> '' OR coalesce(key_id, '') <> ''
-),
-mapping AS (
-    SELECT DISTINCT key_id, owner_id FROM categorised WHERE coalesce(key_id, '') <> ''
-),
-direct AS (
-    SELECT CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS dt, owner_id, access_kind, count(*) AS count
-    FROM categorised GROUP BY ALL
-),
-per_key AS (
-    SELECT CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS dt, key_id, access_kind, count(*) AS count
-    FROM categorised
-    WHERE access_kind IN ('polygon', 'data') AND coalesce(key_id, '') <> ''
-    GROUP BY ALL
-),
-attributed AS (
-    SELECT p.dt, m.owner_id, p.access_kind, CAST(sum(p.count) AS BIGINT) AS count
-    FROM per_key p LEFT JOIN mapping m ON p.key_id = m.key_id
-    GROUP BY ALL
-),
-activity AS (
-    SELECT * FROM (SELECT dt, owner_id, access_kind, count FROM direct
-                   UNION
-                   SELECT dt, owner_id, access_kind, count FROM attributed) u
-    WHERE owner_id IS NOT NULL
-)
-SELECT dt, owner_id, access_kind, count(*) AS row_count, list_sort(list(count)) AS counts
-FROM activity
+-- Days, owners and kinds whose two counts differ.
+SELECT dt, owner_id, access_kind, count(*) AS row_count, list(count ORDER BY count) AS counts
+FROM build_activity
 GROUP BY ALL
-HAVING count(*) >= 2
+HAVING row_count > 1

@@ -1,22 +1,13 @@
--- The full rebuild's categorised requests.
-WITH categorised AS (
-    SELECT ts, path, owner_id, key_id, access_kind FROM (
-        SELECT ts, path, owner_id,
-               CASE WHEN starts_with(path, '/gobroker/api/_polygon')
-              THEN regexp_replace(body, '(?s)"\{\\"api_key_id\\":\\"(.+)\\"\}"', '\1')
-              ELSE key_id END AS key_id,
-               CASE WHEN starts_with(path, '/gobroker/api/v1') THEN 'live_v1'
-              WHEN starts_with(path, '/gobroker/api/v2') THEN 'live_v2'
-              WHEN starts_with(path, '/papertrader/api/v1') THEN 'paper_v1'
-              WHEN starts_with(path, '/papertrader/api/v2') THEN 'paper_v2'
-              WHEN starts_with(path, '/apigateway/_tradingview') THEN 'tradingview'
-              WHEN starts_with(path, '/gobroker/api/_internal/') THEN 'internal'
-              WHEN starts_with(path, '/gomarkets') THEN 'data'
-              WHEN starts_with(path, '/gobroker/api/_polygon') THEN 'polygon'
-              ELSE 'other' END AS access_kind
-        FROM http_logs
-        WHERE ts >= TIMESTAMP '2019-01-01 00:00:00'
-    ) s
-    WHERE coalesce(owner_id, '') <> '' OR coalesce(key_id, '') <> ''
+-- Identified requests since 2019, with the key recovered from proxied calls and the kind of API that the path's beginning names.
+WITH kinds(beginning, kind) AS (
+    VALUES ('/gobroker/api/v1', 'live_v1'), ('/gobroker/api/v2', 'live_v2'), ('/papertrader/api/v1', 'paper_v1'),
+           ('/papertrader/api/v2', 'paper_v2'), ('/apigateway/_tradingview', 'tradingview'),
+           ('/gobroker/api/_internal/', 'internal'), ('/gomarkets', 'data'), ('/gobroker/api/_polygon', 'polygon')
+),
+keyed AS (
+    SELECT ts, path, owner_id, coalesce(kind, 'other') AS access_kind,
+           if(kind = 'polygon', regexp_replace(body, '(?s)"\{\\"api_key_id\\":\\"(.+)\\"\}"', '\1'), key_id) AS key_id
+    FROM http_logs LEFT JOIN kinds ON starts_with(path, beginning)
+    WHERE ts >= TIMESTAMP '2019-01-01 00:00:00'
 )
-SELECT * FROM categorised
+SELECT ts, path, owner_id, key_id, access_kind FROM keyed WHERE concat(owner_id, key_id) <> ''

@@ -1,55 +1,11 @@
--- Per New York day: distinct owners in each access group.
-WITH categorised AS (
-    SELECT ts, path, owner_id, key_id, access_kind FROM (
-        SELECT ts, path, owner_id,
-               CASE WHEN starts_with(path, '/gobroker/api/_polygon')
-              THEN regexp_replace(body, '(?s)"\{\\"api_key_id\\":\\"(.+)\\"\}"', '\1')
-              ELSE key_id END AS key_id,
-               CASE WHEN starts_with(path, '/gobroker/api/v1') THEN 'live_v1'
-              WHEN starts_with(path, '/gobroker/api/v2') THEN 'live_v2'
-              WHEN starts_with(path, '/papertrader/api/v1') THEN 'paper_v1'
-              WHEN starts_with(path, '/papertrader/api/v2') THEN 'paper_v2'
-              WHEN starts_with(path, '/apigateway/_tradingview') THEN 'tradingview'
-              WHEN starts_with(path, '/gobroker/api/_internal/') THEN 'internal'
-              WHEN starts_with(path, '/gomarkets') THEN 'data'
-              WHEN starts_with(path, '/gobroker/api/_polygon') THEN 'polygon'
-              ELSE 'other' END AS access_kind
-        FROM http_logs
-        WHERE ts >= TIMESTAMP '2019-01-01 00:00:00'
-    ) s
-    WHERE coalesce(owner_id, '') <> '' OR coalesce(key_id, '') <> ''
-),
-mapping AS (
-    SELECT DISTINCT key_id, owner_id FROM categorised WHERE coalesce(key_id, '') <> ''
-),
-direct AS (
-    SELECT CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS dt, owner_id, access_kind, count(*) AS count
-    FROM categorised GROUP BY ALL
-),
-per_key AS (
-    SELECT CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS dt, key_id, access_kind, count(*) AS count
-    FROM categorised
-    WHERE access_kind IN ('polygon', 'data') AND coalesce(key_id, '') <> ''
-    GROUP BY ALL
-),
-attributed AS (
-    SELECT p.dt, m.owner_id, p.access_kind, CAST(sum(p.count) AS BIGINT) AS count
-    FROM per_key p LEFT JOIN mapping m ON p.key_id = m.key_id
-    GROUP BY ALL
-),
-activity AS (
-    SELECT * FROM (SELECT dt, owner_id, access_kind, count FROM direct
-                   UNION
-                   SELECT dt, owner_id, access_kind, count FROM attributed) u
-    WHERE owner_id IS NOT NULL
-)
-SELECT dt,
-       count(DISTINCT CASE WHEN access_kind IN ('live_v1', 'live_v2') THEN owner_id END) AS live_api_users,
-       count(DISTINCT CASE WHEN access_kind IN ('paper_v1', 'paper_v2') THEN owner_id END) AS paper_api_users,
-       count(DISTINCT CASE WHEN access_kind = 'internal' THEN owner_id END) AS dashboard_users,
-       count(DISTINCT CASE WHEN access_kind = 'polygon' THEN owner_id END) AS polygon_users,
-       count(DISTINCT CASE WHEN access_kind = 'tradingview' THEN owner_id END) AS tradinview_users,
-       count(DISTINCT CASE WHEN access_kind = 'other' THEN owner_id END) AS other_users
-FROM activity
-GROUP BY dt
-ORDER BY dt
+-- Owners per New York day in each report group; a day on which only kinds without a group were used has zeros.
+WITH groups(access_kind, title) AS (
+    VALUES ('live_v1', 'live'), ('live_v2', 'live'), ('paper_v1', 'paper'), ('paper_v2', 'paper'), ('internal', 'dashboard'),
+           ('polygon', 'polygon'), ('tradingview', 'tradingview'), ('other', 'other')
+),
+members AS (SELECT DISTINCT dt, title, owner_id FROM build_activity LEFT JOIN groups USING (access_kind)),
+sizes AS (SELECT dt, map_from_entries(list((coalesce(title, '-'), n))) AS n FROM (SELECT dt, title, count(*) AS n FROM members GROUP BY ALL) GROUP BY dt)
+SELECT dt, coalesce(n['live'], 0) AS live_api_users, coalesce(n['paper'], 0) AS paper_api_users,
+       coalesce(n['dashboard'], 0) AS dashboard_users, coalesce(n['polygon'], 0) AS polygon_users,
+       coalesce(n['tradingview'], 0) AS tradinview_users, coalesce(n['other'], 0) AS other_users
+FROM sizes

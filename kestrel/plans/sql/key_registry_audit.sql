@@ -1,34 +1,6 @@
--- Keys of the mapping compared with the registry.
-WITH categorised AS (
-    SELECT ts, path, owner_id, key_id, access_kind FROM (
-        SELECT ts, path, owner_id,
-               CASE WHEN starts_with(path, '/gobroker/api/_polygon')
-              THEN regexp_replace(body, '(?s)"\{\\"api_key_id\\":\\"(.+)\\"\}"', '\1')
-              ELSE key_id END AS key_id,
-               CASE WHEN starts_with(path, '/gobroker/api/v1') THEN 'live_v1'
-              WHEN starts_with(path, '/gobroker/api/v2') THEN 'live_v2'
-              WHEN starts_with(path, '/papertrader/api/v1') THEN 'paper_v1'
-              WHEN starts_with(path, '/papertrader/api/v2') THEN 'paper_v2'
-              WHEN starts_with(path, '/apigateway/_tradingview') THEN 'tradingview'
-              WHEN starts_with(path, '/gobroker/api/_internal/') THEN 'internal'
-              WHEN starts_with(path, '/gomarkets') THEN 'data'
-              WHEN starts_with(path, '/gobroker/api/_polygon') THEN 'polygon'
-              ELSE 'other' END AS access_kind
-        FROM http_logs
-        WHERE ts >= TIMESTAMP '2019-01-01 00:00:00'
-    ) s
-    WHERE coalesce(owner_id, '') <> '' OR coalesce(key_id, '') <> ''
-),
-mapping AS (
-    SELECT DISTINCT key_id, owner_id FROM categorised WHERE coalesce(key_id, '') <> ''
-),
-per_key AS (
-    SELECT key_id, list_sort(coalesce(list(DISTINCT owner_id) FILTER (WHERE coalesce(owner_id, '') <> ''), [])) AS log_owners
-    FROM mapping GROUP BY key_id
-)
-SELECT p.key_id, p.log_owners, k.owner_id AS registry_owner,
-       CASE WHEN k.key_id IS NULL THEN 'unregistered'
-            WHEN len(p.log_owners) = 0 THEN 'no_owner'
-            WHEN list_contains(p.log_owners, k.owner_id) THEN 'match'
-            ELSE 'mismatch' END AS status
-FROM per_key p LEFT JOIN access_keys k ON p.key_id = k.key_id
+-- Keys seen in requests compared with the registry.
+WITH seen AS (SELECT key_id, list_sort(list(DISTINCT nullif(owner_id, ''))) AS log_owners FROM build_key_mapping GROUP BY key_id)
+SELECT key_id, coalesce(log_owners, []) AS log_owners, k.owner_id AS registry_owner,
+       CASE WHEN k.owner_id IS NULL THEN 'unregistered' WHEN coalesce(len(log_owners), 0) = 0 THEN 'no_owner'
+            WHEN k.owner_id IN log_owners THEN 'match' ELSE 'mismatch' END AS status
+FROM seen LEFT JOIN access_keys k USING (key_id)

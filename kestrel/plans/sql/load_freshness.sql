@@ -1,11 +1,10 @@
--- How far each load trails the landed data.
-WITH days AS (
+-- Newest landed and loaded day of each load, and the days between them.
+WITH newest AS (
     SELECT 'log_archive' AS source,
-           (SELECT max(CAST(strptime(regexp_extract(file, '(\d{4}/\d{2}/\d{2})/[^/]*$', 1), '%Y/%m/%d') AS DATE))
-            FROM log_lines) AS newest_landed,
-           (SELECT max(CAST(ts AS DATE)) FROM log_checkpoints) AS newest_loaded
+           (SELECT max(strptime(regexp_extract(file, '(\d{4}/\d{2}/\d{2})/[^/]*$', 1), '%Y/%m/%d')::DATE) FROM log_lines) AS newest_landed,
+           (SELECT CAST(max(ts) AS DATE) FROM log_checkpoints) AS newest_loaded
     UNION ALL
-    SELECT 'daily_bars', (SELECT max("asof") FROM bar_responses), (SELECT max("asof") FROM daily_bars)
+    SELECT 'daily_bars', (SELECT max("asof") FROM explode_bar_responses WHERE regexp_full_match(symbol, '[A-Z.]+')),
+           (SELECT max("asof") FROM daily_bars)
 )
-SELECT source, newest_landed, newest_loaded, CAST(newest_landed - newest_loaded AS INTEGER) AS lag_days
-FROM days
+SELECT *, newest_landed - newest_loaded AS lag_days FROM newest

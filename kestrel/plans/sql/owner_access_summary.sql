@@ -1,28 +1,5 @@
--- Requests per owner (filled from the mapping), stored day and kind.
-WITH categorised AS (
-    SELECT ts, path, owner_id, key_id, access_kind FROM (
-        SELECT ts, path, owner_id,
-               CASE WHEN starts_with(path, '/gobroker/api/_polygon')
-              THEN regexp_replace(body, '(?s)"\{\\"api_key_id\\":\\"(.+)\\"\}"', '\1')
-              ELSE key_id END AS key_id,
-               CASE WHEN starts_with(path, '/gobroker/api/v1') THEN 'live_v1'
-              WHEN starts_with(path, '/gobroker/api/v2') THEN 'live_v2'
-              WHEN starts_with(path, '/papertrader/api/v1') THEN 'paper_v1'
-              WHEN starts_with(path, '/papertrader/api/v2') THEN 'paper_v2'
-              WHEN starts_with(path, '/apigateway/_tradingview') THEN 'tradingview'
-              WHEN starts_with(path, '/gobroker/api/_internal/') THEN 'internal'
-              WHEN starts_with(path, '/gomarkets') THEN 'data'
-              WHEN starts_with(path, '/gobroker/api/_polygon') THEN 'polygon'
-              ELSE 'other' END AS access_kind
-        FROM http_logs
-        WHERE ts >= TIMESTAMP '2019-01-01 00:00:00'
-    ) s
-    WHERE coalesce(owner_id, '') <> '' OR coalesce(key_id, '') <> ''
-),
-mapping AS (
-    SELECT DISTINCT key_id, owner_id FROM categorised WHERE coalesce(key_id, '') <> ''
-)
-SELECT coalesce(c.owner_id, m.owner_id) AS owner_id, CAST(c.ts AS DATE) AS dt, c.access_kind, count(*) AS count
-FROM categorised c LEFT JOIN mapping m ON c.key_id = m.key_id
-WHERE c.access_kind <> 'other'
+-- Requests per owner (of the key where the request has none), stored day and kind.
+SELECT coalesce(r.owner_id, keys.owner_id) AS owner_id, CAST(ts AS DATE) AS dt, access_kind, count(*) AS count
+FROM categorise_logs r LEFT JOIN build_key_mapping AS keys USING (key_id)
+WHERE access_kind <> 'other'
 GROUP BY ALL

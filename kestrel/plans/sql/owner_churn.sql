@@ -1,60 +1,10 @@
--- Monthly active, churned and returning owners.
-WITH categorised AS (
-    SELECT ts, path, owner_id, key_id, access_kind FROM (
-        SELECT ts, path, owner_id,
-               CASE WHEN starts_with(path, '/gobroker/api/_polygon')
-              THEN regexp_replace(body, '(?s)"\{\\"api_key_id\\":\\"(.+)\\"\}"', '\1')
-              ELSE key_id END AS key_id,
-               CASE WHEN starts_with(path, '/gobroker/api/v1') THEN 'live_v1'
-              WHEN starts_with(path, '/gobroker/api/v2') THEN 'live_v2'
-              WHEN starts_with(path, '/papertrader/api/v1') THEN 'paper_v1'
-              WHEN starts_with(path, '/papertrader/api/v2') THEN 'paper_v2'
-              WHEN starts_with(path, '/apigateway/_tradingview') THEN 'tradingview'
-              WHEN starts_with(path, '/gobroker/api/_internal/') THEN 'internal'
-              WHEN starts_with(path, '/gomarkets') THEN 'data'
-              WHEN starts_with(path, '/gobroker/api/_polygon') THEN 'polygon'
-              ELSE 'other' END AS access_kind
-        FROM http_logs
-        WHERE ts >= TIMESTAMP '2019-01-01 00:00:00'
-    ) s
-    WHERE coalesce(owner_id, '') <> '' OR coalesce(key_id, '') <> ''
-),
-mapping AS (
-    SELECT DISTINCT key_id, owner_id FROM categorised WHERE coalesce(key_id, '') <> ''
-),
-direct AS (
-    SELECT CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS dt, owner_id, access_kind, count(*) AS count
-    FROM categorised GROUP BY ALL
-),
-per_key AS (
-    SELECT CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS dt, key_id, access_kind, count(*) AS count
-    FROM categorised
-    WHERE access_kind IN ('polygon', 'data') AND coalesce(key_id, '') <> ''
-    GROUP BY ALL
-),
-attributed AS (
-    SELECT p.dt, m.owner_id, p.access_kind, CAST(sum(p.count) AS BIGINT) AS count
-    FROM per_key p LEFT JOIN mapping m ON p.key_id = m.key_id
-    GROUP BY ALL
-),
-activity AS (
-    SELECT * FROM (SELECT dt, owner_id, access_kind, count FROM direct
-                   UNION
-                   SELECT dt, owner_id, access_kind, count FROM attributed) u
-    WHERE owner_id IS NOT NULL
-)
-,
-months AS (SELECT DISTINCT CAST(date_trunc('month', dt) AS DATE) AS month, owner_id FROM activity),
-marked AS (
-    SELECT month,
-           coalesce(lead(month) OVER w > month + INTERVAL 1 MONTH, true) AS leaves,
-           coalesce(lag(month) OVER w < month - INTERVAL 1 MONTH, false) AS returns
-    FROM months
-    WINDOW w AS (PARTITION BY owner_id ORDER BY month)
-)
-SELECT month, count(*) AS active,
-       CASE WHEN month < (SELECT max(month) FROM months) THEN count(*) FILTER (WHERE leaves) END AS churned,
-       count(*) FILTER (WHERE returns) AS returning
-FROM marked
-GROUP BY month
-ORDER BY month
+-- Owners per month before 2024-04-01: active, not active in the month after (unknown for the last), and back after a month or more away.
+WITH months AS (SELECT DISTINCT date_trunc('month', dt) AS month, owner_id FROM build_activity WHERE dt < DATE '2024-04-01')
+SELECT CAST(m.month AS DATE) AS month, count(*) AS active,
+       if(m.month < (SELECT max(month) FROM months), count_if(after.month IS NULL), NULL) AS churned,
+       count_if(before.month IS NULL AND m.month > first.month) AS returning
+FROM months m
+JOIN (SELECT owner_id, min(month) AS month FROM months GROUP BY owner_id) first USING (owner_id)
+LEFT JOIN months after ON after.owner_id = m.owner_id AND after.month = m.month + INTERVAL 1 MONTH
+LEFT JOIN months before ON before.owner_id = m.owner_id AND before.month = m.month - INTERVAL 1 MONTH
+GROUP BY m.month

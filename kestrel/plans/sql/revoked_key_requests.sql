@@ -1,24 +1,4 @@
--- Categorised requests made with a key at or after its revocation.
-WITH categorised AS (
-    SELECT ts, path, owner_id, key_id, access_kind FROM (
-        SELECT ts, path, owner_id,
-               CASE WHEN starts_with(path, '/gobroker/api/_polygon')
-              THEN regexp_replace(body, '(?s)"\{\\"api_key_id\\":\\"(.+)\\"\}"', '\1')
-              ELSE key_id END AS key_id,
-               CASE WHEN starts_with(path, '/gobroker/api/v1') THEN 'live_v1'
-              WHEN starts_with(path, '/gobroker/api/v2') THEN 'live_v2'
-              WHEN starts_with(path, '/papertrader/api/v1') THEN 'paper_v1'
-              WHEN starts_with(path, '/papertrader/api/v2') THEN 'paper_v2'
-              WHEN starts_with(path, '/apigateway/_tradingview') THEN 'tradingview'
-              WHEN starts_with(path, '/gobroker/api/_internal/') THEN 'internal'
-              WHEN starts_with(path, '/gomarkets') THEN 'data'
-              WHEN starts_with(path, '/gobroker/api/_polygon') THEN 'polygon'
-              ELSE 'other' END AS access_kind
-        FROM http_logs
-        WHERE ts >= TIMESTAMP '2019-01-01 00:00:00'
-    ) s
-    WHERE coalesce(owner_id, '') <> '' OR coalesce(key_id, '') <> ''
-)
-SELECT c.ts, c.path, c.owner_id, c.key_id, c.access_kind, k.revoked_at, k.owner_id AS key_owner
-FROM categorised c JOIN access_keys k ON c.key_id = k.key_id
-WHERE k.revoked_at IS NOT NULL AND c.ts >= k.revoked_at
+-- Requests made with a key at or after its revocation.
+SELECT ts, path, r.owner_id, key_id, access_kind, revoked_at, k.owner_id AS key_owner
+FROM categorise_logs r JOIN access_keys k USING (key_id)
+WHERE ts >= revoked_at

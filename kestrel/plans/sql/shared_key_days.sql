@@ -1,27 +1,6 @@
 -- API keys used by more than one real owner on a New York day.
-WITH categorised AS (
-    SELECT ts, path, owner_id, key_id, access_kind FROM (
-        SELECT ts, path, owner_id,
-               CASE WHEN starts_with(path, '/gobroker/api/_polygon')
-              THEN regexp_replace(body, '(?s)"\{\\"api_key_id\\":\\"(.+)\\"\}"', '\1')
-              ELSE key_id END AS key_id,
-               CASE WHEN starts_with(path, '/gobroker/api/v1') THEN 'live_v1'
-              WHEN starts_with(path, '/gobroker/api/v2') THEN 'live_v2'
-              WHEN starts_with(path, '/papertrader/api/v1') THEN 'paper_v1'
-              WHEN starts_with(path, '/papertrader/api/v2') THEN 'paper_v2'
-              WHEN starts_with(path, '/apigateway/_tradingview') THEN 'tradingview'
-              WHEN starts_with(path, '/gobroker/api/_internal/') THEN 'internal'
-              WHEN starts_with(path, '/gomarkets') THEN 'data'
-              WHEN starts_with(path, '/gobroker/api/_polygon') THEN 'polygon'
-              ELSE 'other' END AS access_kind
-        FROM http_logs
-        WHERE ts >= TIMESTAMP '2019-01-01 00:00:00'
-    ) s
-    WHERE coalesce(owner_id, '') <> '' OR coalesce(key_id, '') <> ''
-)
-SELECT CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS dt, key_id,
-       list_sort(list(DISTINCT owner_id)) AS owners, count(*) AS requests
-FROM categorised
-WHERE coalesce(key_id, '') <> '' AND coalesce(owner_id, '') <> ''
+SELECT CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS dt, key_id, list_sort(list(DISTINCT owner_id)) AS owners, count(*) AS requests
+FROM categorise_logs
+WHERE length(key_id) > 0 AND length(owner_id) > 0
 GROUP BY ALL
-HAVING count(DISTINCT owner_id) >= 2
+HAVING len(owners) > 1

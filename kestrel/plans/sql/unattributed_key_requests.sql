@@ -1,35 +1,10 @@
--- Market-data requests per New York day and kind whose key maps to no real owner.
-WITH categorised AS (
-    SELECT ts, path, owner_id, key_id, access_kind FROM (
-        SELECT ts, path, owner_id,
-               CASE WHEN starts_with(path, '/gobroker/api/_polygon')
-              THEN regexp_replace(body, '(?s)"\{\\"api_key_id\\":\\"(.+)\\"\}"', '\1')
-              ELSE key_id END AS key_id,
-               CASE WHEN starts_with(path, '/gobroker/api/v1') THEN 'live_v1'
-              WHEN starts_with(path, '/gobroker/api/v2') THEN 'live_v2'
-              WHEN starts_with(path, '/papertrader/api/v1') THEN 'paper_v1'
-              WHEN starts_with(path, '/papertrader/api/v2') THEN 'paper_v2'
-              WHEN starts_with(path, '/apigateway/_tradingview') THEN 'tradingview'
-              WHEN starts_with(path, '/gobroker/api/_internal/') THEN 'internal'
-              WHEN starts_with(path, '/gomarkets') THEN 'data'
-              WHEN starts_with(path, '/gobroker/api/_polygon') THEN 'polygon'
-              ELSE 'other' END AS access_kind
-        FROM http_logs
-        WHERE ts >= TIMESTAMP '2019-01-01 00:00:00'
-    ) s
-    WHERE coalesce(owner_id, '') <> '' OR coalesce(key_id, '') <> ''
-),
-mapping AS (
-    SELECT DISTINCT key_id, owner_id FROM categorised WHERE coalesce(key_id, '') <> ''
-),
-good AS (SELECT DISTINCT key_id FROM mapping WHERE coalesce(owner_id, '') <> ''),
-req AS (
-    SELECT CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS dt, access_kind, key_id
-    FROM categorised
-    WHERE access_kind IN ('polygon', 'data') AND coalesce(key_id, '') <> ''
+-- Market-data requests per New York day and kind, and those whose key was never seen with a real owner.
+WITH requests AS (
+    SELECT CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS dt, access_kind, key_id,
+           key_id NOT IN (SELECT key_id FROM build_key_mapping WHERE length(owner_id) > 0) AS unknown
+    FROM categorise_logs
+    WHERE access_kind IN ('polygon', 'data') AND length(key_id) > 0
 )
-SELECT r.dt, r.access_kind, count(*) AS requests,
-       count(*) FILTER (WHERE g.key_id IS NULL) AS unattributed,
-       count(DISTINCT r.key_id) FILTER (WHERE g.key_id IS NULL) AS keys
-FROM req r LEFT JOIN good g ON r.key_id = g.key_id
+SELECT dt, access_kind, count(*) AS requests, count_if(unknown) AS unattributed, count(DISTINCT key_id) FILTER (unknown) AS keys
+FROM requests
 GROUP BY ALL

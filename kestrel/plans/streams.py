@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.plans.common import inputs, warehouse
-from kestrel.plans.reports import DEFAULT_AS_OF
+from kestrel.plans.common import inputs, today, warehouse
 from kestrel.sources.tables import stream_table
 from kestrel.streaming import jobs
 
@@ -34,13 +33,13 @@ def stream_direct_activity(spark: SparkSession, data_dir: str, warehouse_dir: st
     return jobs.direct_activity_stream(stream_table(spark, data_dir, "http_logs", files_per_trigger), store)
 
 
-def stream_rolling_active_owners(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+def stream_rolling_active_owners(spark: SparkSession, data_dir: str, as_of: str | None = None,
                                  warehouse_dir: str | None = None,
                                  files_per_trigger: int | None = None) -> DataFrame:
     """Keep the 30-day rolling count of API-active owners current as requests arrive."""
     store = warehouse(spark, "stream_rolling_active_owners", warehouse_dir)
     inputs(spark, data_dir)
-    return jobs.rolling_stream(stream_table(spark, data_dir, "http_logs", files_per_trigger), store, as_of)
+    return jobs.rolling_stream(stream_table(spark, data_dir, "http_logs", files_per_trigger), store, as_of or today())
 
 
 def stream_ingest_logs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,

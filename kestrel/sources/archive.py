@@ -1,25 +1,21 @@
-"""Reading the gzip request-log archive straight from storage.
+"""Reading the gzip request-log archive: objects under ``<root>/YYYY/MM/DD/``, each holding many lines.
 
-Objects live under ``<root>/YYYY/MM/DD/``. Each line becomes a row ``file, line_no, line``, where ``file`` is
-the object key relative to ``root`` and ``line_no`` counts from 1. Lines are split on ``\\n`` only, like the
-shipper writes them.
-
-Gzip objects cannot be split, so each is read whole, in order, by one task. That makes
-``monotonically_increasing_id`` consecutive within an object; subtracting each object's smallest id (a small
-per-object aggregate, broadcast after a size check) gives line numbers without shuffling the lines.
-
-Spark's file listing leaves out empty objects and names starting with ``_`` or ``.``, and picks the codec by
-the ``.gz`` suffix.
+Objects are rows of ``key`` (the path below the archive's root) and ``content`` (the stored bytes), whether they come from a table or
+from files. Gzip objects cannot be split, so one task unpacks each and numbers its lines on the way.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import io
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.sources.warehouse import broadcast_if_small, stage
+LINES_PER_BATCH = 20_000
 
 
 def day_folders(root: str, days: list[dt.date]) -> list[str]:
@@ -27,22 +23,58 @@ def day_folders(root: str, days: list[dt.date]) -> list[str]:
     return [f"{root.rstrip('/')}/{d:%Y/%m/%d}" for d in days]
 
 
-def read_archive(spark: SparkSession, root: str, folders: list[str] | None = None,
-                 staging_dir: str | None = None) -> DataFrame:
-    """Archive lines as ``file, line_no, line``, from all folders under ``root`` or only the given ones.
+def listed_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """Days that have a folder in the archive, ascending. Only folders are listed, no object is opened."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    parts = [f.getPath().toString().rstrip("/").split("/")[-3:] for f in found if f.isDirectory()]
+    return sorted(dt.date(*map(int, p)) for p in parts)
+
+
+def read_objects(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
+    """Archive objects as ``key, content``, from all folders under ``root`` or only the given ones.
 
-    With ``staging_dir`` the per-object offsets are written there and broadcast after a size check;
-    without it they are joined as they are and adaptive execution picks the strategy.
+    Spark's file listing leaves out names starting with ``_`` or ``.``.
     """
-    paths = folders if folders is not None else [root]
-    raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
-           .select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("line"),
-                   F.monotonically_increasing_id().alias("row_id")))
-    offsets = raw.groupBy("uri").agg(F.min("row_id").alias("first_id"))
-    if staging_dir is not None:
-        offsets = broadcast_if_small(stage(offsets, staging_dir))
-    prefix = root.rstrip("/") + "/"
-    # Object keys are what follows the root in each file's URI (the scheme and authority vary).
-    key = F.regexp_replace(F.col("uri"), r"^.*?\Q" + prefix.split("://")[-1].lstrip("/") + r"\E", "")
-    return raw.join(offsets, "uri").select(
-        key.alias("file"), (F.col("row_id") - F.col("first_id") + 1).alias("line_no"), "line")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders if folders is not None else [root])
+    # Keys are what follows the root in each file's URI (the scheme and authority vary).
+    below = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
+    return files.select(F.regexp_replace("path", r"^.*?\Q" + below + r"\E", "").alias("key"), "content")
+
+
+def object_lines(objects: DataFrame) -> DataFrame:
+    """Lines of gzip objects as ``file, line_no, line``; numbers count from 1 in each object.
+
+    Lines end at line feeds, the last one perhaps without. An object may have several gzip members; one without bytes has no
+    lines. An object that cannot be unpacked whole fails the job.
+    """
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, content in zip(batch.column(0), batch.column(1)):
+                held: list[str] = []
+                number = 0
+
+                def flush() -> pa.RecordBatch:
+                    count = len(held)
+                    out = pa.RecordBatch.from_arrays(
+                        [pa.array([key.as_py()] * count, pa.string()), pa.array(range(number - count + 1, number + 1), pa.int64()),
+                         pa.array(held, pa.string())], ["file", "line_no", "line"])
+                    held.clear()
+                    return out
+
+                with gzip.GzipFile(fileobj=io.BytesIO(content.as_py() or b"")) as lines:
+                    for line in lines:
+                        number += 1
+                        held.append(line.removesuffix(b"\n").decode("utf-8", "replace"))
+                        if len(held) == LINES_PER_BATCH:
+                            yield flush()
+                if held:
+                    yield flush()
+
+    return objects.select("key", "content").mapInArrow(unpack, "file string, line_no bigint, line string")
+
+
+def read_archive(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
+    """Archive lines as ``file, line_no, line``, from all folders under ``root`` or only the given ones."""
+    return object_lines(read_objects(spark, root, folders))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS: dict[str, str] = {
     # Landed log archive, one row per line of a gzip object.
     "log_lines": "file string, line_no bigint, line string",
+    # The log archive as stored, one row per gzip object.
+    "log_objects": "key string, content binary",
     # Progress marks of earlier ingest runs.
     "log_checkpoints": "ts timestamp_ntz",
     # Extracted HTTP request rows.

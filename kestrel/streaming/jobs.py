@@ -35,9 +35,10 @@ def _by_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table written per batch; a batch without rows leaves no file, so the schema is never inferred."""
     if not wh.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def categorise_stream(requests: DataFrame, store: wh.Warehouse, rule_set: str = "incremental") -> DataFrame:
@@ -114,8 +115,8 @@ def rolling_stream(requests: DataFrame, store: wh.Warehouse, as_of: str, days: i
 
     State kept per batch: owner-days of direct trading or data activity, key-days of data requests, and key
     owners. A batch can only raise counts of days from its earliest new active day to 29 days after its
-    latest, so only that range is recomputed (from state read 29 days further back) and replaced in the
-    ``rolling_counts`` table, which holds one row per day.
+    latest, so only that range is recomputed and replaced in the ``rolling_counts`` table, which holds one row per
+    day. Those counts need every owner active from 29 days before the range to its end, whichever batch brought them.
     """
     spark = requests.sparkSession
     categorised = cat.categorise_full(requests)
@@ -140,7 +141,7 @@ def rolling_stream(requests: DataFrame, store: wh.Warehouse, as_of: str, days: i
         if lo is None:
             return
         pairs = _active_pairs(_state(spark, store, "owner_days"), all_key_days, all_key_owners)
-        window_pairs = pairs.where(F.col("dt").between(F.date_sub(F.lit(lo), days - 1), F.lit(hi)))
+        window_pairs = pairs.where(F.col("dt").between(F.date_sub(F.lit(lo), days - 1), F.date_add(F.lit(hi), days - 1)))
         fresh = rep.rolling_active_owners(window_pairs.withColumn("access_kind", F.lit("data")),
                                           "9999-12-31", days)
         fresh = fresh.where(F.col("dt").between(F.lit(lo), F.date_add(F.lit(hi), days - 1)))
@@ -160,7 +161,7 @@ def ingest_stream(lines: DataFrame, store: wh.Warehouse) -> DataFrame:
     reason), keep broker-API requests of accepted files. Each batch writes under its batch id."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stats = wh.stage(lg.file_stats(lg.parse(lg.spread(batch))), store.scratch(f"file_stats-{batch_id}"))
+        stats = wh.stage(lg.file_stats(lg.parse(batch)), store.scratch(f"file_stats-{batch_id}"))
         rejected = lg.rejected_files(stats)
         _by_batch(rejected, store.path("rejected_files"), batch_id)
         candidates = lg.may_mention(batch, lg.BROKER_NEEDLE)
@@ -189,7 +190,7 @@ def bar_load_stream(responses: DataFrame, stored: DataFrame, store: wh.Warehouse
     def apply(batch: DataFrame, batch_id: int) -> None:
         earlier = _read_batches(spark, store.path("bars"), schema).where(F.col("batch_id") < batch_id)
         current = stored.unionByName(earlier.drop("batch_id"))
-        _by_batch(mk.bars_to_add(mk.explode_bars(batch), current), store.path("bars"), batch_id)
+        _by_batch(mk.bars_to_add(mk.explode_bars(batch), current, batch), store.path("bars"), batch_id)
 
     _run(responses.writeStream.foreachBatch(apply).option("checkpointLocation", store.path("_checkpoints/bars")))
     return _read_batches(spark, store.path("bars"), schema).drop("batch_id")

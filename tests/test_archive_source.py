@@ -35,7 +35,7 @@ def write_archive(root: Path) -> None:
 def test_read_archive_numbers_lines_per_object(spark, tmp_path):
     root = tmp_path / "archive"
     write_archive(root)
-    got = read_archive(spark, str(root / "logs" / "broker"), staging_dir=str(tmp_path / "offsets"))
+    got = read_archive(spark, str(root / "logs" / "broker"))
     want = [(key.removeprefix("logs/broker/"), i + 1, line)
             for key, lines in OBJECTS.items() for i, line in enumerate(lines)]
     assert bag(spark_rows(got)) == bag(want)

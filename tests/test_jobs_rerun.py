@@ -22,8 +22,8 @@ def test_backfill_replaces_only_its_days(spark, sf001, scratch):
     activity.categorise_and_count(spark, sf001, scratch)
     store = Warehouse(spark, scratch)
     before = bag(spark_rows(store.read("labelled")))
-    rows = bag(spark_rows(activity.backfill_categorised_days(spark, sf001, warehouse_dir=scratch)))
-    rows_again = bag(spark_rows(activity.backfill_categorised_days(spark, sf001, warehouse_dir=scratch)))
+    rows = bag(spark_rows(activity.backfill_categorised_days(spark, sf001, "2024-02-01", "2024-02-07", scratch)))
+    rows_again = bag(spark_rows(activity.backfill_categorised_days(spark, sf001, "2024-02-01", "2024-02-07", scratch)))
     assert rows == rows_again
     assert bag(spark_rows(store.read("labelled"))) == before
 
