@@ -53,21 +53,26 @@ def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id") ->
     Rows are dealt out by ranges of ids, and each range also gets the first row of the range after it, so no
     task sees the whole order. Rows that repeat an id stand in the order of their columns; rows without an id come first.
     """
-    order = F.coalesce(F.col(id_column).cast("bigint"), F.lit(-2**63))
-    low, high, rows = docs.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    number = F.col(id_column).cast("bigint")
+    low, high, rows = docs.agg(F.min(number), F.max(number), F.count(F.lit(1))).first()
     if not rows:
         return docs.withColumn("following", F.struct(*columns))
+    low, high = low or 0, high or 0
     buckets = max(1, min(rows // BUCKET_ROWS, MOST_BUCKETS))
+
+    def exact(value: int) -> Column:
+        return F.lit(str(value)).cast("decimal(20,0)")
+
+    placed = docs.withColumn("_order", F.coalesce(number, F.lit(low)))
     width = (high - low) // buckets + 1
-    place = F.floor((order.cast("decimal(20,0)") - F.lit(low).cast("decimal(20,0)")) / F.lit(width).cast("decimal(20,0)")).cast("int")
-    placed = docs.withColumn("_order", order).withColumn("_bucket", place)
+    placed = placed.withColumn("_bucket", F.floor((F.col("_order").cast("decimal(20,0)") - exact(low)) / exact(width)).cast("int"))
     firsts = placed.groupBy("_bucket").agg(F.min("_order").alias("_order"))
     # One row per range of ids, however many documents there are.
     circle = Window.partitionBy(F.lit(1)).orderBy("_bucket")
     whole = circle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     guests = firsts.select("_order", F.coalesce(F.lag("_bucket").over(circle), F.last("_bucket").over(whole)).alias("_host"))
     visiting = (placed.join(F.broadcast(guests), "_order").withColumn("_bucket", F.col("_host")).drop("_host").withColumn("_guest", F.lit(True)))
-    in_range = Window.partitionBy("_bucket").orderBy("_guest", "_order", *columns)
+    in_range = Window.partitionBy("_bucket").orderBy("_guest", "_order", F.col(id_column).asc_nulls_first(), *columns)
     return (placed.withColumn("_guest", F.lit(False)).unionByName(visiting)
             .withColumn("following", F.lead(F.struct(*columns)).over(in_range))
             .where("not _guest").drop("_guest", "_order", "_bucket"))
