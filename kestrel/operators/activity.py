@@ -47,6 +47,19 @@ def key_attributed_activity(categorised: DataFrame, mapping: DataFrame, zone: st
     return attribute(_key_requests(categorised, zone), mapping)
 
 
+def active_owners(categorised: DataFrame, mapping: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
+    """The activity table's (dt, owner, kind) without counts, for estimates: rows may repeat, so nothing is aggregated for them.
+
+    Only the days of each key are reduced first, before the mapping gives them their owners.
+    """
+    day = local_date(F.col("ts"), zone).alias("dt")
+    direct = categorised.select(day, "owner_id", "access_kind")
+    by_key = (categorised.where(F.col("access_kind").isin(KEY_ATTRIBUTED_KINDS) & is_filled(F.col("key_id")))
+              .select(day, "key_id", "access_kind").distinct()
+              .join(mapping, "key_id").select("dt", "owner_id", "access_kind"))
+    return direct.unionByName(by_key).where(F.col("owner_id").isNotNull())
+
+
 def activity_rollups(categorised: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """Direct counts, per-key market-data counts and key pairs as grouping sets of one aggregation.
 
@@ -104,13 +117,15 @@ def owner_access_summary(categorised: DataFrame, mapping: DataFrame) -> DataFram
 
     Every request is joined to each mapping pair of its key (n pairs give n rows); '' owners are not replaced;
     ``other`` requests drop; the NULL-owner group stays. Requests are pre-counted per (key, owner, day, kind)
-    so the join sees one row per group.
+    so the join sees one row per group. Groups without a key have no pairs and go round the join, where they would all meet
+    in one partition.
     """
     pre = (categorised.where(F.col("access_kind") != F.lit(OTHER))
            .groupBy("key_id", "owner_id", stored_date(F.col("ts")).alias("dt"), "access_kind")
            .agg(F.count(F.lit(1)).alias("n")))
     pairs = mapping.select("key_id", F.col("owner_id").alias("mapped_owner"))
-    joined = pre.join(pairs, "key_id", "left")
+    keyed = is_filled(F.col("key_id"))
+    joined = pre.where(keyed).join(pairs, "key_id", "left").unionByName(pre.where(~keyed), allowMissingColumns=True)
     return (joined.groupBy(F.coalesce(F.col("owner_id"), F.col("mapped_owner")).alias("owner_id"), "dt", "access_kind")
             .agg(F.sum("n").cast("bigint").alias("count")))
 

@@ -197,14 +197,19 @@ def day_report(stats: DataFrame, broker_counts: DataFrame, days: DataFrame) -> D
                  for c in ["files", "rejected_files", "staged_lines", "broker_rows"]])
 
 
-def stranded_days(lines: DataFrame, checkpoints: DataFrame, pending: DataFrame, new_mark: DataFrame) -> DataFrame:
-    """Archive days never read: not pending, after the previous mark's date, on or before the new mark's date."""
+def day_line_counts(lines: DataFrame) -> DataFrame:
+    """Non-blank lines per archive day; a day of blank lines has 0."""
+    return (lines.groupBy(archive_day(F.col("file")).alias("day"))
+            .agg(F.count_if(~ll.is_blank(F.col("line"))).alias("line_count")))
+
+
+def stranded_days(days: DataFrame, checkpoints: DataFrame, pending: DataFrame, new_mark: DataFrame) -> DataFrame:
+    """Archive days never read: not pending, after the previous mark's date, on or before the new mark's date.
+
+    ``days`` holds ``day, line_count`` and should be staged, like ``pending``: both are read several times.
+    """
     prev_day = latest_mark(checkpoints).cast("date")
     new_day = new_mark.agg(F.max("ts")).scalar().cast("date")
-    per_day = (lines.where(~ll.is_blank(F.col("line")))
-               .groupBy(archive_day(F.col("file")).alias("day")).agg(F.count(F.lit(1)).alias("line_count")))
-    candidates = archive_days(lines).join(F.broadcast(pending.select("day")), "day", "left_anti")
-    chosen = candidates.where((prev_day.isNull() | (F.col("day") > prev_day)) & new_day.isNotNull()
-                              & (F.col("day") <= new_day))
-    return chosen.join(per_day, "day", "left").select("day", F.coalesce("line_count", F.lit(0)).alias("line_count"))
-
+    return (days.join(F.broadcast(pending.select("day")), "day", "left_anti")
+            .where((prev_day.isNull() | (F.col("day") > prev_day)) & new_day.isNotNull() & (F.col("day") <= new_day))
+            .select("day", "line_count"))

@@ -66,10 +66,15 @@ def daily_active_by_kind(activity: DataFrame) -> DataFrame:
     return reduced.groupBy("dt").agg(*counts).orderBy(F.asc_nulls_last("dt"))
 
 
+def owners_by_week(activity: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """(Monday of ISO week, owner) of each activity row, for weeks before the week of ``as_of``."""
+    return (activity.where(F.col("dt") < week_start(date_literal(as_of)))
+            .select(week_start(F.col("dt")).alias("dt"), "owner_id"))
+
+
 def weekly_active_owners(activity: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Distinct (Monday of ISO week, owner) over all kinds, for weeks before the week of ``as_of``."""
-    return (activity.where(F.col("dt") < week_start(date_literal(as_of)))
-            .select(week_start(F.col("dt")).alias("dt"), "owner_id").distinct())
+    return owners_by_week(activity, as_of).distinct()
 
 
 def weekly_funded_owners(balances: DataFrame, account_owners: DataFrame, since: str = FUNDED_SINCE) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel import session as kestrel_session
 from kestrel.operators import audit as au
 from kestrel.plans.activity import categorised_requests, key_pairs
-from kestrel.plans.common import inputs
+from kestrel.plans.common import inputs, warehouse
+from kestrel.sources import warehouse as wh
 
 
 def key_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +17,13 @@ def key_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revoked_key_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categorised requests made with a key at or after the registry's revocation time."""
-    return au.revoked_key_requests(categorised_requests(spark, data_dir), inputs(spark, data_dir).access_keys)
+    """Categorised requests made with a key at or after the registry's revocation time.
+
+    Revoked keys are staged and, if few, broadcast, so that requests need no shuffle.
+    """
+    keys = inputs(spark, data_dir).access_keys.where("revoked_at is not null")
+    revoked = wh.stage(keys, warehouse(spark, "revoked_key_requests").scratch("revoked"))
+    return au.revoked_key_requests(categorised_requests(spark, data_dir), wh.broadcast_if_small(revoked))
 
 
 def orphan_account_owners(spark: SparkSession, data_dir: str) -> DataFrame:

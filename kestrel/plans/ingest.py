@@ -111,11 +111,14 @@ def ingest_day_report(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return lg.day_report(stats, broker, pending)
 
 
-def stranded_log_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def stranded_log_days(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Archive days the incremental load will never read, because the new mark has passed them."""
+    store = warehouse(spark, "stranded_log_days", warehouse_dir)
     t = inputs(spark, data_dir)
-    pending, stats = _pending_stats(spark, data_dir)
-    return lg.stranded_days(t.log_lines, t.log_checkpoints, pending, lg.high_water_mark(stats))
+    days = wh.stage(lg.day_line_counts(t.log_lines), store.scratch("days"))
+    pending = wh.stage(lg.pending_of(days.select("day"), t.log_checkpoints), store.scratch("pending_days"))
+    stats = staged_file_stats(lg.lines_of_days(t.log_lines, pending), store)
+    return lg.stranded_days(days, t.log_checkpoints, pending, lg.high_water_mark(stats))
 
 
 def load_days(lines: DataFrame, pending: DataFrame, store: wh.Warehouse) -> DataFrame:

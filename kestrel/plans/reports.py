@@ -51,21 +51,26 @@ def weekly_activity_and_balance(spark: SparkSession, data_dir: str, as_of: str |
     return rep.weekly_activity_and_balance(align_weekly_owners(spark, data_dir, as_of))
 
 
+def _active_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    categorised = categorised_requests(spark, data_dir)
+    return act.active_owners(categorised, act.key_mapping(categorised))
+
+
 def approx_rolling_active_owners(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Estimated 30-day rolling distinct API-active owners, from one mergeable sketch per day."""
-    return rep.approx_rolling_active_owners(activity_rows(spark, data_dir), as_of or today())
+    return rep.approx_rolling_active_owners(_active_owners(spark, data_dir), as_of or today())
 
 
 def approx_daily_active_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily distinct owners in the six access groups."""
-    return rep.approx_daily_active_by_kind(activity_rows(spark, data_dir))
+    return rep.approx_daily_active_by_kind(_active_owners(spark, data_dir))
 
 
 def approx_weekly_activity_and_balance(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Estimated weekly active, funded and either owners, from per-week sketches."""
     t = inputs(spark, data_dir)
     return rep.approx_weekly_activity_and_balance(
-        rep.weekly_active_owners(activity_rows(spark, data_dir), as_of or today()),
+        rep.owners_by_week(_active_owners(spark, data_dir), as_of or today()),
         rep.weekly_funded_owners(t.daily_balances, t.account_owners))
 
 

@@ -25,10 +25,10 @@ ACCOUNT_TABLES: dict[str, list[str]] = {
     "daily_balances": [],
 }
 
-# The user records of the second database; owners and their keys stand in for them here.
+# The user tables of the second operational database.
 USER_TABLES: dict[str, list[str]] = {
-    "owners": ["email", "status"],
-    "access_keys": ["kind"],
+    "users": ["email", "role"],
+    "user_correspondents": [],
 }
 
 

@@ -24,6 +24,9 @@ SCHEMAS: dict[str, str] = {
     "access_keys": "key_id string, owner_id string, kind string, created_at timestamp_ntz, revoked_at timestamp_ntz",
     # Owner snapshot.
     "owners": "owner_id string, email string, status string, created_at timestamp_ntz, country string",
+    # Users of the second operational database, and the correspondents each may see.
+    "users": "user_id string, email string, role string, note string, created_at timestamp_ntz",
+    "user_correspondents": "user_id string, correspondent string, created_at timestamp_ntz",
     # Account ownership snapshot.
     "account_owners": "account_id bigint, owner_id string",
     # End-of-day account equity snapshot.

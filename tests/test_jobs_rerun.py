@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 
-from helpers import bag, spark_rows
-from kestrel.plans import activity, audit, snapshots
+from conftest import TABLES
+from helpers import bag, duck_rows, spark_rows
+from kestrel.plans import activity, audit, reports, snapshots, statements
 from kestrel.sources.warehouse import Warehouse
 
 
@@ -81,3 +82,27 @@ def test_backfill_empties_days_without_requests(spark, sf001, scratch):
     assert store.read("labelled").where("day = date'2024-02-03'").count() == 0
     assert store.read("daily_counts").where("day = date'2024-02-03'").count() == 0
     assert store.read("labelled").count() == before
+
+
+def test_user_snapshot_equals_its_sources(spark, sf001, scratch):
+    counts = dict(spark_rows(snapshots.snapshot_user_tables(spark, sf001, scratch)))
+    for table in ("users", "user_correspondents"):
+        source = spark.read.parquet(f"{sf001}/{table}.parquet")
+        copy = spark.read.parquet(f"{scratch}/users_snapshot/{table}")
+        assert copy.columns == source.columns
+        assert bag(spark_rows(copy)) == bag(spark_rows(source))
+        assert counts[table] == source.count() > 0
+
+
+def test_nightly_tables_equal_the_reports_in_any_time_zone(spark, sf001, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for number, name in enumerate(("UTC", "Asia/Tokyo")):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            folder = str(tmp_path / str(number))
+            counts = dict(spark_rows(reports.nightly_reports(spark, sf001, "2024-04-01", folder)))
+            for report in ("rolling_active_owners", "daily_active_by_kind", "weekly_activity_and_balance"):
+                written = spark_rows(spark.read.parquet(f"{folder}/{report}"))
+                assert bag(written) == bag(duck_rows(statements.statement(report), sf001, TABLES)) and counts[report] == len(written), (name, report)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
