@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.streams import sorted_groups
 from kestrel.llm.suffixes import repeated_windows
-from kestrel.llm.words import PIECE_BYTES, mix, text_buffer
+from kestrel.llm.words import BASE, PIECE_BYTES, mix, powers, text_buffer
 from kestrel.session import run_folder
 from kestrel.sources.warehouse import stage
 
@@ -26,16 +26,9 @@ ANCHOR = 32
 CROWD = 20_000
 SHARD_ROWS = 12_000
 
-_BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(6).integers(1, 2**63, (2, 256), dtype=np.uint64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.ones(n, dtype=np.uint64)
-    np.multiply.accumulate(np.full(n - 1, base, dtype=np.uint64), out=out[1:])
-    return out
-
-
 def _run_hashes(data: np.ndarray, size: int, values: np.ndarray, up: np.ndarray, down: np.ndarray) -> np.ndarray:
     """Hash of each run of ``size`` bytes."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
@@ -79,7 +72,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
     texts = rows.select("id", "text", *_same_text("text")).where(F.col("size") >= length)
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        up, down = _powers(_BASE, PIECE_BYTES + length + 1), _powers(pow(_BASE, -1, 2**64), PIECE_BYTES + length + 1)
+        up, down = powers(BASE, PIECE_BYTES + length + 1), powers(pow(BASE, -1, 2**64), PIECE_BYTES + length + 1)
         seen: set[tuple[int, int]] = set()
         for batch in batches:
             data, offsets = text_buffer(batch.column(0))
@@ -166,7 +159,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
                  pa.array((first + np.repeat(stop, times) + length - 1).astype(np.int32))], ["print", "size", "start", "stop"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        up, down = _powers(_BASE, 2 * length + 1), _powers(pow(_BASE, -1, 2**64), 2 * length + 1)
+        up, down = powers(BASE, 2 * length + 1), powers(pow(BASE, -1, 2**64), 2 * length + 1)
         for batch in batches:
             for row in batch.to_pylist():
                 data = np.frombuffer(row["bytes"], dtype=np.uint8)

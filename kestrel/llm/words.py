@@ -19,7 +19,7 @@ WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 # All of ASCII but its letters and digits.
 PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 
 
 def _byte_values() -> np.ndarray:
@@ -31,7 +31,8 @@ def _byte_values() -> np.ndarray:
 _BYTE = _byte_values()
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64."""
     out = np.ones(n, dtype=np.uint64)
     np.multiply.accumulate(np.full(n - 1, base, dtype=np.uint64), out=out[1:])
     return out
@@ -43,8 +44,8 @@ _power_cache: dict[str, np.ndarray] = {}
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if not _power_cache or len(_power_cache["up"]) < n:
         size = max(n, PIECE_BYTES + 4096)
-        _power_cache["up"] = _powers(_BASE, size)
-        _power_cache["down"] = _powers(pow(_BASE, -1, 2**64), size)
+        _power_cache["up"] = powers(BASE, size)
+        _power_cache["down"] = powers(pow(BASE, -1, 2**64), size)
     return _power_cache["up"], _power_cache["down"]
 
 
