@@ -36,22 +36,28 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, i
     Only hashes of lines are shuffled to count documents, once per line and document. Each document then learns the positions
     of its dropped lines and is put together again from the stretches between them.
     """
+    # Lines are unpacked with the outer forms of explode: for the others Spark first tests, by computing it twice, whether a row has any.
     folder = run_folder(docs.sparkSession, "lines")
-    lines = F.split(F.coalesce(F.col(text_column).cast("string"), F.lit("")), "\n", -1)
+
+    def lines(text: str) -> Column:
+        return F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), "\n", -1)
+
     # Ids may be null or repeated, so rows are joined back by id and the text's hash: equal pairs have equal lines.
     texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_column).alias("id"),
-                        F.xxhash64(text_column).alias("print"), lines.alias("lines"))
-    keyed = texts.select("id", "print", F.transform("lines", line_key).alias("keys"))
-    held = (keyed.select("id", F.explode(F.array_distinct(F.filter("keys", lambda k: F.length(k) >= min_chars))).alias("key"))
+                        F.xxhash64(text_column).alias("print"))
+    keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("print"),
+                        F.transform(lines(text_column), line_key).alias("keys"))
+    held = (keyed.select("id", F.explode_outer(F.array_distinct(F.filter("keys", lambda k: F.length(k) >= min_chars))).alias("key")).where("key is not null")
             .select("id", _hashes(F.col("key")).alias("hash")))
     common = stage(held.groupBy("hash").agg(F.count(F.lit(1)).alias("docs"), F.max("id").alias("keeper"))
                    .where(F.col("docs") >= min_docs).select("hash", "keeper"), f"{folder}/common")
-    placed = (keyed.select("id", "print", F.posexplode("keys").alias("pos", "key")).where(F.length("key") >= min_chars)
+    placed = (keyed.select("id", "print", F.posexplode_outer("keys").alias("pos", "key")).where(F.length("key") >= min_chars)
               .select("id", "print", "pos", _hashes(F.col("key")).alias("hash")))
     dropped = (placed.join(broadcast_if_small(common), "hash").where(~F.col("id").eqNullSafe(F.col("keeper")))
                .groupBy("id", "print").agg(F.array_sort(F.collect_set("pos")).alias("drops")))
     found = texts.alias("t").join(dropped.alias("d"), F.col("t.id").eqNullSafe(F.col("d.id"))
                                   & (F.col("t.print") == F.col("d.print")), "left")
+    found = found.select("row", "drops", lines(f"row.`{text_column}`").alias("lines"))  # split again: the join moves each text once
     edges = F.concat(F.array(F.lit(-1)), F.coalesce("drops", F.array().cast("array<int>")), F.array(F.size("lines")))
     found = found.select("row", "lines", edges.alias("edges"))
     between = F.transform(F.sequence(F.lit(1), F.size("edges") - 1), lambda i: F.slice(

@@ -24,7 +24,7 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that three or more of them share, as a digest of what is kept."""
-    cleaned = lines.drop_common_lines(_table(spark, data_dir, "documents"))
+    cleaned = lines.drop_common_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
@@ -53,7 +53,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 200-byte strings that occur more than once, as a digest of what is kept."""
-    cleaned = repeats.drop_repeats(_table(spark, data_dir, "documents"), length=200)
+    cleaned = repeats.drop_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), length=200)
     return cleaned.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
