@@ -126,6 +126,15 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     order = spark.sparkContext.broadcast(global_order(texts.select("text"), k))
 
+    def parities(keys: np.ndarray, at: np.ndarray) -> list[pa.Array]:
+        """For each set, whether an odd number of its n-grams falls on each of 256 bits."""
+        out = []
+        for word in range(4):
+            bits = np.where((keys >> np.uint64(6)) & np.uint64(3) == word, np.uint64(1) << (keys & np.uint64(63)), np.uint64(0))
+            seen = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)])
+            out.append(pa.array((seen[at[1:]] ^ seen[at[:-1]]).view(np.int64)))
+        return out
+
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = order.value[:1 << CELL_BITS]
         for batch in batches:
@@ -140,10 +149,11 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array(n.astype(np.int32)),
                      *(pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums),
-                     _lists(keys[taken], offsets)], ["id", "n", "print_a", "print_b", "prefix"])
+                     _lists(keys[taken], offsets), *parities(keys, at)],
+                    ["id", "n", "print_a", "print_b", "prefix", "p0", "p1", "p2", "p3"])
 
-    sets = stage(texts.mapInArrow(prefixes, "id bigint, n int, print_a bigint, print_b bigint, prefix array<bigint>"),
-                 f"{folder}/sets")
+    sets = stage(texts.mapInArrow(prefixes, "id bigint, n int, print_a bigint, print_b bigint, prefix array<bigint>, "
+                                  "p0 bigint, p1 bigint, p2 bigint, p3 bigint"), f"{folder}/sets")
     same = ["n", "print_a", "print_b"]
     classes = stage(sets.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("class")), f"{folder}/classes")
     grams = (sets.join(classes.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
@@ -157,8 +167,19 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
         """Whether sets whose first common n-gram has these positions can still overlap enough."""
         return F.least(F.expr(f"{n_a} - {pos_a}"), F.expr(f"{n_b} - {pos_b}")) >= _need(n_a, n_b, percent)
 
+    sketches = classes.select(F.col("class").alias("id")).distinct().join(sets, "id").groupBy("id").agg(
+        *[F.max(c).alias(c) for c in ("n", "p0", "p1", "p2", "p3")], F.count(F.lit(1)).alias("rows"))
+
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stage(pairs.groupBy("a", "b").agg(F.min("need").alias("need")), f"{folder}/{name}-pairs")
+        """The pairs that reach the similarity. Two sets differ in at least as many n-grams as their parities differ in bits, which
+        rules out most pairs without reading their texts."""
+        distinct = pairs.groupBy("a", "b").agg(F.min("need").alias("need"))
+        one, two = sketches.alias("one"), sketches.alias("two")
+        differing = sum((F.bit_count(F.col(f"one.{c}").bitwiseXOR(F.col(f"two.{c}"))) for c in ("p0", "p1", "p2", "p3")), F.lit(0))
+        # An id with several texts has no single sketch.
+        possible = ((F.col("one.n") + F.col("two.n") - differing) >= 2 * F.col("need")) | (F.col("one.rows") + F.col("two.rows") > 2)
+        pairs = stage(distinct.join(one, F.col("a") == F.col("one.id")).join(two, F.col("b") == F.col("two.id"))
+                      .where(possible).select("a", "b", "need"), f"{folder}/{name}-pairs")
         common = _overlaps(pairs.select("a", "b"), texts, k, order, f"{folder}/{name}")
         return stage(common.join(pairs, ["a", "b"]).where("common >= need").select("a", "b"), f"{folder}/{name}-links")
 
