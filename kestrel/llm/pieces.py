@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from kestrel.llm.packing import RunEncoder
 
@@ -129,18 +129,31 @@ class _CheckedEncoder(RunEncoder):
             yield theirs
 
 
+def piece_texts(pieces: list[tuple[str, float, int]]) -> list[bytes]:
+    """The bytes that each piece stands for in a text."""
+    return [bytes([int(p[1:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL else " ⁇ ".encode() if kind == UNKNOWN
+            else p.replace(MARKER, " ").encode() for p, _, kind in pieces]
+
+
+def joined(ids: np.ndarray, texts: list[bytes]) -> str:
+    """The text of piece ids, without the space that encoding put before it."""
+    return b"".join(map(texts.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
+
+
 def encode(docs: DataFrame, model: str, columns: list[str], text_column: str = "text") -> DataFrame:
-    """Encode whole texts: the named columns, ``text``, its piece ``ids`` and ``n_differing``.
+    """Encode whole texts: the named columns, ``text``, ``n_differing``, ``restored`` and its piece ``ids``.
 
     ``model`` is the path of a model file readable on every executor. ``n_differing`` counts the words of the text that the rebuilt
-    tokenizer would have encoded otherwise than the sentencepiece library. Null and empty texts have no ids.
+    tokenizer would have encoded otherwise than the sentencepiece library; ``restored`` says whether the ids decode to the very text. Null and
+    empty texts have no ids.
     """
     source = docs.select(*[F.col(f"`{c}`") for c in columns], F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    schema = StructType([*source.schema, StructField("n_differing", LongType()), StructField("ids", ArrayType(IntegerType()))])
+    schema = StructType([*source.schema, StructField("n_differing", LongType()), StructField("restored", BooleanType()), StructField("ids", ArrayType(IntegerType()))])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(model, "rb") as file:
-            encoder = _CheckedEncoder(PieceModel.parse(file.read()), model)
+            parsed = PieceModel.parse(file.read())
+        encoder, known = _CheckedEncoder(parsed, model), piece_texts(parsed.pieces)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -148,8 +161,10 @@ def encode(docs: DataFrame, model: str, columns: list[str], text_column: str = "
                 ids = list(encoder.encode(texts))
                 offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
                 differing = [sum(r in encoder.differing for r in encoder.run.findall(t)) if encoder.differing else 0 for t in texts]
+                restored = [joined(np.frombuffer(x, "<i4"), known) == t[1:] for x, t in zip(ids, texts)]
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(differing, pa.int64()), lists], [*part.schema.names, "n_differing", "ids"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(differing, pa.int64()), pa.array(restored, pa.bool_()), lists],
+                                                 [*part.schema.names, "n_differing", "restored", "ids"])
 
     return source.mapInArrow(encoded, schema)
 
@@ -160,13 +175,10 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(model, "rb") as file:
-            pieces = PieceModel.parse(file.read()).pieces
-        data = [bytes([int(p[1:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL else " ⁇ ".encode() if kind == UNKNOWN
-                else p.replace(MARKER, " ").encode() for p, _, kind in pieces]
+            known = piece_texts(PieceModel.parse(file.read()).pieces)
         for batch in batches:
             ids = batch.column(batch.schema.get_field_index("ids"))
-            texts = [b"".join(map(data.__getitem__, x.values.to_numpy().tolist())).removeprefix(b" ").decode("utf-8", "replace") if x.is_valid else None
-                     for x in ids]
+            texts = [joined(x.values.to_numpy(), known) if x.is_valid else None for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decoded, schema)

@@ -72,10 +72,8 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to SentencePiece ids and decoded again: counts, a hash of the ids, and whether the text came back."""
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    encoded = pieces.encode(_table(spark, data_dir, "documents"), model, ["doc_id"])
-    return pieces.decode(encoded, model).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "n_differing",
-        (F.col("decoded") == F.col("text")).alias("restored"))
+    return pieces.encode(_table(spark, data_dir, "documents"), model, ["doc_id"]).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "n_differing", "restored")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
