@@ -25,7 +25,7 @@ from kestrel.sources.warehouse import stage
 # Unicode white space. Byte-level tokenizers never join a token across a step from other text to white space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BLOCK_CHARS = 1_000_000
-CACHED_RUNS = 300_000
+CACHED_RUNS = 1_000_000
 
 
 class RunEncoder(dict):
@@ -34,8 +34,9 @@ class RunEncoder(dict):
     ``space`` lists the characters, as in a regular expression's set, at which a word's white space may begin.
     """
 
-    def __init__(self, tokenizer, space: str = SPACE):
+    def __init__(self, tokenizer, space: str = SPACE, cached: int = CACHED_RUNS):
         super().__init__()
+        self.cached = cached
         self.tokenizer = tokenizer
         self.run = re.compile(f"[{space}]*[^{space}]+|[{space}]+")
         self.step = re.compile(f"(?<=[^{space}])(?=[{space}])")
@@ -45,7 +46,7 @@ class RunEncoder(dict):
 
     def _joined(self, texts: list[list[str]]) -> list[bytes]:
         """Ids of texts given as runs; new runs are encoded together."""
-        if len(self) > CACHED_RUNS:
+        if len(self) > self.cached:
             self.clear()
         new = list(set().union(*texts).difference(self))
         for run, found in zip(new, self.ids(new)):

@@ -115,7 +115,7 @@ class _CheckedEncoder(RunEncoder):
 
         if model.crosses_words() or model.trim_spaces or not model.dummy_prefix:
             raise ValueError("only models that keep spaces, put one before the text and split at spaces are supported")
-        super().__init__(model.tokenizer(), f" {MARKER}")
+        super().__init__(model.tokenizer(), f" {MARKER}", cached=300_000)
         self.reference = SentencePieceProcessor(model_file=path)
         self.differing: set[str] = set()
 
