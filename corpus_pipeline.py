@@ -39,10 +39,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: word 5-gram Jaccard of 0.8 or more."""
-    groups = ngram_join.similar_groups(docs, k=5, percent=80)
-    others = stage(groups.where("component_id <> doc_id").select("doc_id").distinct(), f"{run_folder(spark, 'copies')}/others")
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, that with the smallest id: word 5-gram Jaccard of 0.8 or more.
+
+    Rows are numbered first, so those that repeat an id or have none are documents like others.
+    """
+    folder = run_folder(spark, "copies")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    numbered = stage(docs.select(F.monotonically_increasing_id().alias("number"), row), f"{folder}/numbered")
+    groups = ngram_join.similar_groups(numbered.select("number", "row.text"), k=5, percent=80, id_column="number")
+    members = stage(groups.where("component_id <> number")
+                    .select(F.explode(F.array("number", "component_id")).alias("number"), "component_id").distinct(), f"{folder}/members")
+    rank = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "number")
+    kept = (numbered.select("number", "row.doc_id").join(broadcast_if_small(members), "number")
+            .groupBy("component_id").agg(F.min(rank).alias("least")).select("least.number"))
+    others = stage(members.select("number").join(kept, "number", "left_anti"), f"{folder}/others")
+    return numbered.join(broadcast_if_small(others), "number", "left_anti").select("row.*")
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -177,3 +177,22 @@ def test_pipeline_stages_keep_columns(spark, tmp_path, texts):
     kept = {r.doc_id for r in docs.collect()}
     assert {7, 8} & kept == {7} and {0, 1, 3, 4} <= kept
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == kept
+
+
+def test_pipeline_keeps_one_of_rows_with_repeated_or_missing_ids(spark, tmp_path, odd_docs):
+    import corpus_pipeline
+
+    alone = " ".join(f"alone{i}" for i in range(60))
+    near = alone.replace("alone59", "changed")
+    twice = " ".join(f"twice{i}" for i in range(60))
+    more = spark.createDataFrame([(None, alone), (None, near), (500, twice), (500, twice)], "doc_id bigint, text string")
+    table = odd_docs.select("doc_id", "text").union(more).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    table.select("doc_id", F.lit(0).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, table, str(tmp_path)).select("doc_id", "text").collect()]
+    assert len([t for _, t in kept if t in (alone, near)]) == 1
+    assert kept.count((500, twice)) == 1
+    assert [i for i, t in kept if t == odd_docs.where("doc_id = 7").first().text] == [7]
+    packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").agg(F.sum("length").alias("tokens")).collect()
+    tokens = {r.doc_id: r.tokens for r in packed}
+    assert tokens[500] > 60 and tokens[None] > 60
