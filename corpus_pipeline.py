@@ -7,6 +7,7 @@ executor repeats part of one stage at most.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +29,14 @@ def _with_text(cleaned: DataFrame, columns: list[str], text: Column) -> DataFram
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier, fitted on the labelled ones, does not find toxic."""
+    """Documents that a classifier, fitted on the labelled ones, does not find toxic.
+
+    Fails if the labels teach it no difference between texts and it would reject them all.
+    """
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    features, _, bias = model
+    if not len(features) and 1 / (1 + math.exp(-bias)) >= TOXIC_FROM and not docs.isEmpty():
+        raise ValueError(f"the labels in {sf_dir} are too few or match no documents: every document would be rejected as toxic")
     return toxicity.score(docs, model).where(F.col("score") < TOXIC_FROM).select("row.*")
 
 

@@ -196,3 +196,16 @@ def test_pipeline_keeps_one_of_rows_with_repeated_or_missing_ids(spark, tmp_path
     packed = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").agg(F.sum("length").alias("tokens")).collect()
     tokens = {r.doc_id: r.tokens for r in packed}
     assert tokens[500] > 60 and tokens[None] > 60
+
+
+def test_pipeline_refuses_labels_that_teach_nothing(spark, tmp_path, docs, no_docs):
+    import corpus_pipeline
+
+    labels = {"none": [], "strangers": [(-1, 0), (-2, 1)], "clean": [(7, 0), (9, 0), (10, 0)]}
+    for name, rows in labels.items():
+        spark.createDataFrame(rows, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    for name in ("none", "strangers"):
+        with pytest.raises(ValueError, match="every document would be rejected"):
+            corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{name}")
+    assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/clean").count() == docs.count()
+    assert corpus_pipeline.drop_toxic(spark, no_docs, f"{tmp_path}/none").count() == 0
