@@ -38,16 +38,46 @@ def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.
     return centre, principal @ turn
 
 
-def plan_tables(rows: int, bits: int, threshold: float, recall: float) -> list[int]:
-    """Bit masks of the tables: wide enough for small buckets, and enough of them for the recall at the threshold."""
-    width = min(bits, max(8, round(math.log2(max(rows, 1) / BUCKET_ROWS))) if rows > BUCKET_ROWS else min(4, bits))
-    agree = (1 - math.acos(threshold) / math.pi) ** width
-    needed = max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
-    masks, draw = [], np.random.default_rng(9)
-    while len(masks) < needed:
-        order = draw.permutation(bits)
-        masks += [sum(1 << int(b) for b in order[i:i + width]) for i in range(0, bits - width + 1, width)]
-    return masks[:max(needed, bits // width)]
+def pairs_at(threshold: float, units: np.ndarray, centre: np.ndarray, rotation: np.ndarray, pairs: int = 4000) -> list[np.ndarray]:
+    """The code bits in which vectors differ from invented neighbours at a cosine of exactly ``threshold``.
+
+    Centring widens the angles between vectors that share a common direction, so the agreement of codes is measured and not derived from
+    the cosine. One set of neighbours lies in any direction, the other in directions in which the vectors themselves differ.
+    """
+    draw = np.random.default_rng(11)
+    near = units[draw.integers(len(units), size=pairs)]
+    place = np.uint64(1) << np.arange(rotation.shape[1], dtype=np.uint64)
+    out = []
+    for away in (draw.normal(size=near.shape), near[draw.permutation(pairs)] - near[draw.permutation(pairs)]):
+        away -= (away * near).sum(axis=1, keepdims=True) * near
+        size = np.linalg.norm(away, axis=1, keepdims=True)
+        other = threshold * near + math.sqrt(max(1 - threshold ** 2, 0.0)) * away / np.maximum(size, 1e-12)
+        differ = ((near - centre) @ rotation >= 0) != ((other - centre) @ rotation >= 0)
+        out.append((differ * place).sum(axis=1, dtype=np.uint64)[size[:, 0] > 1e-9])
+    return [x for x in out if len(x)]
+
+
+def plan_tables(rows: int, bits: int, differing: list[np.ndarray], recall: float) -> list[int]:
+    """Bit masks of the tables: as many as find the share ``recall`` of each set of pairs, given by the bits in which their codes differ.
+
+    Only half as many of the invented pairs may be missed, as real ones can lie somewhat worse.
+    Wide masks make small buckets but need more tables; the width with the least work is taken. If no width is worth its tables,
+    a single mask without bits compares all vectors with each other.
+    """
+    widest = min(bits, max(8, round(math.log2(max(rows, 1) / BUCKET_ROWS))) if rows > BUCKET_ROWS else 4)
+    best, least = [0], 1 + rows / BUCKET_ROWS
+    for width in range(widest, 0, -1):
+        work = 1 + rows / 2 ** width / BUCKET_ROWS
+        masks, missed, draw = [], differing, np.random.default_rng(9)
+        while (len(masks) < bits // width or any(len(m) > (1 - recall) / 2 * len(d) for m, d in zip(missed, differing))) and len(masks) * work < least:
+            if len(masks) % (bits // width) == 0:
+                order = draw.permutation(bits)
+            at = len(masks) % (bits // width) * width
+            masks.append(sum(1 << int(b) for b in order[at:at + width]))
+            missed = [m[(m & np.uint64(masks[-1])) != 0] for m in missed]
+        if len(masks) * work < least:
+            best, least = masks, len(masks) * work
+    return best
 
 
 def unit_vectors(column: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +136,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, recall: float =
     bits = min(64, dimensions)
     points = units[good] if good.any() else np.eye(dimensions)
     centre, rotation = learn_rotation(points, bits)
-    masks = np.array(plan_tables(vectors.count(), bits, threshold, recall), dtype=np.uint64)
+    masks = np.array(plan_tables(vectors.count(), bits, pairs_at(threshold, points, centre, rotation), recall), dtype=np.uint64)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.uint64(1) << np.arange(bits, dtype=np.uint64)

@@ -136,5 +136,20 @@ def test_near_duplicate_vectors(spark, monkeypatch):
     assert np.mean([r.component_id == want[r.vec_id] for r in got if r.vec_id is not None and r.vec_id < 1000]) > 0.97
 
 
+def test_near_duplicates_of_vectors_with_a_common_direction(spark, monkeypatch):
+    """Pairs right above the threshold among vectors whose mean has a length of about 0.9; small buckets, so that there are several tables."""
+    monkeypatch.setattr(vectors, "BUCKET_ROWS", 16)
+    draw = np.random.default_rng(8)
+    rows = draw.normal(size=(4000, 32)) * 0.085 + np.eye(32)[0]
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    away = rows[draw.permutation(2000)] - rows[2000:]
+    away -= (away * rows[:2000]).sum(axis=1, keepdims=True) * rows[:2000]
+    rows[2000:] = 0.951 * rows[:2000] + math.sqrt(1 - 0.951 ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    near = (rows @ rows.T >= 0.95).sum() - len(rows)
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    found = sum(r.n_links for r in vectors.near_duplicates(table, 0.95).collect())
+    assert near >= 4000 and 0.98 * near <= found <= near
+
+
 def test_no_vectors(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
