@@ -1,7 +1,7 @@
 """Document fingerprints from closed syncmers, built from SQL functions alone.
 
-A text is cut into fragments of up to four characters within its words. Of all runs of three fragments, those are anchors whose smallest
-fragment (by hash) stands at an edge of the run. Whether a run is an anchor depends on the run alone, never on what stands around
+White space is left out of a text. Of all its runs of twelve characters, at every position, those are anchors whose smallest inner run of
+four (by hash) stands at an edge. Whether a run is an anchor depends on the run alone, never on what stands around
 it, so two texts with a passage in common have its anchors in common. A fingerprint keeps the smallest anchor hashes.
 """
 
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Anchors in a fingerprint, each written as eight hexadecimal digits.
 ANCHORS = 64
+# Characters of an anchor and of the runs within it, counted in UTF-16 units.
+RUN, INNER = 12, 4
 BUCKET_ROWS = 4000
 MOST_BUCKETS = 100_000
 
@@ -19,20 +21,26 @@ MOST_BUCKETS = 100_000
 def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of a text column: ascending hashes of its anchors (fewer for short texts, none for blank ones).
 
-    A text of one or two fragments has its whole sequence as its anchor.
+    A text of fewer characters than an anchor has its whole sequence as its anchor.
     """
-    hashes, runs = f"_{name}_hashes", f"_{name}_runs"
-    fragments = F.regexp_extract_all(text, F.lit(r"\S{1,4}"), F.lit(0))
+    units, hashes, runs = f"_{name}_units", f"_{name}_hashes", f"_{name}_runs"
+    # Two bytes a unit: unlike in a string, any position is found without reading from the start.
+    count = F.octet_length(units) / 2
+    between = RUN - INNER - 1
+
+    def run(i: Column, size: int) -> Column:
+        return F.xxhash64(F.substring(F.col(units), 2 * i + 1, F.lit(2 * size)))
 
     def anchor(first: Column, i: Column) -> Column:
-        middle, last = F.get(hashes, i + 1), F.get(hashes, i + 2)
-        return F.when(F.least(first, last) <= middle, F.shiftrightunsigned(F.xxhash64(first, middle, last), 32))
-
-    short = F.when(F.size(hashes) > 0, F.array(F.shiftrightunsigned(F.xxhash64(hashes), 32))).otherwise(F.array().cast("array<bigint>"))
-    long = F.array_sort(F.array_distinct(F.array_compact(F.transform(hashes, anchor))))
-    return (texts.withColumn(hashes, F.transform(fragments, lambda x: F.xxhash64(x)))
-            .withColumn(runs, F.when(F.size(hashes) < 3, short).otherwise(long))
-            .withColumn(name, F.slice(runs, 1, ANCHORS)).drop(hashes, runs))
+        edge = F.least(first, F.get(hashes, i + between + 1))
+        return F.when(edge <= F.array_min(F.slice(hashes, i + 2, between)), F.shiftrightunsigned(run(i, RUN), 32))
+
+    short = F.when(count > 0, F.array(F.shiftrightunsigned(F.xxhash64(units), 32))).otherwise(F.array().cast("array<bigint>"))
+    long = F.sort_array(F.array_distinct(F.array_compact(F.transform(F.slice(hashes, 1, F.size(hashes) - between - 1), anchor))))
+    return (texts.withColumn(units, F.encode(F.regexp_replace(text, r"\s+", ""), "UTF-16BE"))
+            .withColumn(hashes, F.when(count >= RUN, F.transform(F.sequence(F.lit(0), (count - INNER).cast("int")), lambda i: run(i, INNER))))
+            .withColumn(runs, F.when(count < RUN, short).otherwise(long))
+            .withColumn(name, F.slice(runs, 1, ANCHORS)).drop(units, hashes, runs))
 
 
 def written(fingerprint: str) -> Column:

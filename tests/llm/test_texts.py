@@ -109,6 +109,14 @@ def test_an_edit_leaves_other_anchors_alone(spark):
     assert len(set(one) - set(two)) <= 3 and near > 0.6
 
 
+def test_an_insertion_in_a_text_without_spaces_leaves_other_anchors_alone(spark):
+    text = "".join(chr(0x4E00 + i * i * 7919 % 5000) for i in range(200))
+    pair = spark.createDataFrame([(text, f"{text[:20]}\u597d{text[20:]}")], "a string, b string")
+    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(pair, "a", "one"), "b", "two")
+    one, two, near = both.select("one", "two", fingerprints.likeness("one", "two")).first()
+    assert len(one) > 20 and len(set(one) - set(two)) <= 8 and near > 0.6
+
+
 def test_license_places_and_notices(spark, odd_docs, no_docs):
     notice = next(iter(licenses.NOTICES)).split()
     changed = " ".join([*notice[:10], "really", *notice[10:]])
