@@ -35,7 +35,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
+def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this module created earlier in the same call."""
     fs, hpath, _ = _fs(spark, path)
     fs.delete(hpath, True)
@@ -54,7 +54,7 @@ def swap_in(spark: SparkSession, staged: str, path: str) -> None:
             _rename(spark, aside, path)
         raise
     if aside is not None:
-        _remove_own(spark, aside)
+        remove_own(spark, aside)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
