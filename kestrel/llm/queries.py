@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import fingerprints, licenses, lines, ngram_join, packing, pieces, repeats, toxicity, vectors
+from kestrel.llm import (codebooks, fingerprints, licenses, lines, ngram_join, packing, pieces, ranking, repeats, token_counts, toxicity,
+                         vectors)
+from kestrel.llm.groups import join_groups
+from kestrel.session import run_folder
+from kestrel.sources.warehouse import stage
 
 # Documents with this score or more count as toxic.
 TOXIC_FROM = 0.3
+# Documents with more tokens do not fit into one context.
+TOKEN_LIMIT = 1024
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +95,26 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                        fingerprints.written("own").alias("fingerprint"), fingerprints.written("changed").alias("edited_fingerprint"),
                        fingerprints.likeness("own", "changed").alias("near_edited"), fingerprints.likeness("own", "next").alias("near_next"))
+
+
+def document_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in eight bytes each, with what that loses for the vector and for all vectors of its label."""
+    folder = run_folder(spark, "vector-codes")
+    coded, books = codebooks.compress(_table(spark, data_dir, "embeddings"), ["vec_id", "label"])
+    coded = stage(coded, f"{folder}/coded")
+    labels = stage(coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("copies")), f"{folder}/labels")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return join_groups(coded, labels, "label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Number of tokens of every document, counting only texts that the table at ``cache`` (by default a new one) does not know."""
+    counted = token_counts.count_tokens(_table(spark, data_dir, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json",
+                                        cache or run_folder(spark, "token-cache"))
+    return counted.select("*", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
