@@ -36,7 +36,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created earlier in the same call."""
+    """Remove a folder that the calling job wrote earlier in the same run."""
     fs, hpath, _ = _fs(spark, path)
     fs.delete(hpath, True)
 
