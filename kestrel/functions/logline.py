@@ -38,6 +38,11 @@ def fields(line: Column) -> Column:
     return F.split(line, "\t", -1)
 
 
+def written_number(text: Column) -> Column:
+    """The value of a text that is a number in plain or exponent form, as a double; NULL for any other text."""
+    return F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"), text.try_cast("double"))
+
+
 def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 

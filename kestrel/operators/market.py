@@ -116,3 +116,25 @@ def bar_gap_days(stored: DataFrame) -> DataFrame:
             .where(F.weekday("asof") < 5))
     per_day = days.groupBy("asof").agg(F.count(F.lit(1)).alias("symbols_stored"))
     return gaps.join(per_day, "asof", "left").select("symbol", "asof", F.coalesce("symbols_stored", F.lit(0)).alias("symbols_stored"))
+
+
+def latest_bars(bars: DataFrame) -> DataFrame:
+    """Each valid (asof, symbol) with the bar of the latest fetch that carries it, the last one if that fetch repeats it.
+
+    A latest bar without a readable price or volume fails the load.
+    """
+    order = F.struct("fetched_at", "page", "idx")
+    latest = valid_bars(bars).groupBy("asof", "symbol").agg(F.max_by(F.struct(*VALUE_COLUMNS), order).alias("bar"))
+    return latest.select("asof", "symbol", "bar.*").select("asof", "symbol", *[_required(c) for c in VALUE_COLUMNS])
+
+
+def refreshed_bars(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Stored bars with those of ``latest`` in place of any that have their key; equal rows of other keys are kept once."""
+    others = stored.join(latest.select("asof", "symbol"), ["asof", "symbol"], "left_anti")
+    return others.select(*BAR_COLUMNS).distinct().unionByName(latest.select(*BAR_COLUMNS))
+
+
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The dates on which two versions of a bar table differ in any row or in how often it occurs."""
+    both = before.select(*BAR_COLUMNS, F.lit(-1).alias("side")).unionByName(after.select(*BAR_COLUMNS, F.lit(1).alias("side")))
+    return both.groupBy(*BAR_COLUMNS).agg(F.sum("side").alias("more")).where("more <> 0").select("asof").distinct()

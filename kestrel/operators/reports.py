@@ -214,3 +214,20 @@ def funded_idle_owners(activity: DataFrame, funded: DataFrame, weeks: int = 4) -
         .alias("dt"), "owner_id")
     known = funded.where(F.date_sub("dt", 7 * weeks) >= first_day).select("dt", "owner_id")
     return known.join(covered, ["dt", "owner_id"], "left_anti")
+
+
+def owner_retention(activity: DataFrame, as_of: dt.date | str, kinds: list[str] = TRADING_AND_DATA_KINDS) -> DataFrame:
+    """How many owners who began in one week are active in each later one, up to the last week before ``as_of``.
+
+    Owners are reduced to their weeks first. The weeks in which nobody was active come from the calendar, one row per pair of weeks.
+    """
+    before = date_literal(as_of)
+    weeks = active_owner_days(activity.where(F.col("dt") < before), kinds).select("owner_id", week_start(F.col("dt")).alias("week")).distinct()
+    started = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("owner_id")))
+    counts = started.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_owners"))
+    last = week_start(F.date_sub(before, 1))
+    grid = (counts.where(F.col("week") == F.col("cohort_week"))
+            .select("cohort_week", F.col("active_owners").alias("cohort_size"),
+                    F.explode(F.sequence("cohort_week", last, F.expr("interval 7 days"))).alias("week")))
+    return grid.join(counts, ["cohort_week", "week"], "left").select(
+        "cohort_week", "week", "cohort_size", F.coalesce("active_owners", F.lit(0)).alias("active_owners"))

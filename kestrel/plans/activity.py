@@ -12,8 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.logline import written_number
+from kestrel.functions.rules import classify
+from kestrel.functions.timefn import stored_date
 from kestrel.operators import activity as act
 from kestrel.operators import categorise as cat
+from kestrel.operators.quantiles import group_quantiles
 from kestrel.plans.common import inputs, today, warehouse
 from kestrel.sources import warehouse as wh
 from kestrel.sources.tables import HTTP_COLUMNS
@@ -207,6 +211,19 @@ def key_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.key_usage_summary(categorised_requests(spark, data_dir))
 
 
+def latency_by_kind(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Handling times of requests per stored calendar day and access kind: how many were measured, their median, 95th percentile and maximum."""
+    store = warehouse(spark, "latency_by_kind", warehouse_dir)
+    logs = inputs(spark, data_dir).http_logs
+    timed = logs.select(stored_date(F.col("ts")).alias("dt"), classify("path", "pattern").alias("access_kind"),
+                        written_number(F.col("elapsed")).alias("ms"))
+    counts = wh.stage(timed.groupBy("dt", "access_kind", "ms").agg(F.count(F.lit(1)).alias("times")), store.scratch("times"))
+    totals = counts.groupBy("dt", "access_kind").agg(F.sum("times").alias("requests"), F.max("ms").alias("max_ms"))
+    middle = group_quantiles(counts, ["dt", "access_kind"], "ms", {"median_ms": 50, "p95_ms": 95}, store.scratch("latency"), "times")
+    return totals.join(middle, ["dt", "access_kind"], "left").select(
+        "dt", "access_kind", "requests", F.coalesce("measured", F.lit(0)).alias("measured"), "median_ms", "p95_ms", "max_ms")
+
+
 def key_lifecycle(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Per registered key: creation, first and last use before ``as_of`` (default: today), revocation, and uses since then."""
     return act.key_lifecycle(inputs(spark, data_dir).access_keys, categorised_requests(spark, data_dir), as_of or today())

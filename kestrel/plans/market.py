@@ -86,3 +86,35 @@ def load_fetched_bars(spark: SparkSession, fetch, stored: DataFrame, store: wh.W
     responses = wh.stage(market_responses(spark, fetch, dates), store.scratch("responses"))
     wh.append_rows(responses, store.path("bar_responses"))
     return load_bars(responses, stored, store)
+
+
+def refresh_bars(responses: DataFrame, stored: DataFrame, store: wh.Warehouse) -> DataFrame:
+    """Bring the bar table ``current_bars``, kept in day folders, up to the latest fetches and return it.
+
+    For every date and symbol in ``responses`` the latest bar replaces what is stored. Only days whose bars change are rewritten, so a second run on
+    the same responses writes none; later runs read no other days than those of the responses. The first run fills the table
+    from ``stored``. The ``data_version`` stamp is replaced last.
+    """
+    spark = responses.sparkSession
+    path = store.path("current_bars")
+    schema = f"{SCHEMAS['daily_bars']}, day date"
+    latest = wh.stage(mk.latest_bars(mk.explode_bars(responses)), store.scratch("latest_bars"))
+    if store.has("current_bars"):
+        # One row per market date, so the days become a filter on folders.
+        days = [r.asof for r in latest.select("asof").distinct().collect()]
+        before = store.read("current_bars", schema).where(F.col("day").isin(days)).drop("day")
+        after = wh.stage(mk.refreshed_bars(before, latest), store.scratch("refreshed_bars"))
+        changed = [r.asof for r in mk.changed_days(before, after).collect()]
+        if changed:
+            wh.replace_days(after.where(F.col("asof").isin(changed)).withColumn("day", F.col("asof")), path, changed)
+    else:
+        wh.replace_table(mk.refreshed_bars(stored, latest).withColumn("day", F.col("asof")).hint("rebalance", "day"), path, ["day"])
+    wh.write_stamp(spark, store.path("data_version"))
+    return store.read("current_bars", schema).drop("day")
+
+
+def refresh_stored_bars(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The whole bar table after applying the latest fetch of every bar: revisions, missing bars, and no repeats."""
+    store = warehouse(spark, "refresh_stored_bars", warehouse_dir)
+    t = inputs(spark, data_dir)
+    return refresh_bars(t.bar_responses, t.daily_bars, store)

@@ -110,6 +110,11 @@ def owner_churn(spark: SparkSession, data_dir: str, as_of: str | None = None) ->
     return rep.owner_churn(activity_rows(spark, data_dir), as_of or today())
 
 
+def owner_retention(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Per week in which owners began to use the trading or data APIs: how many of them were active in each week since."""
+    return rep.owner_retention(activity_rows(spark, data_dir), as_of or today())
+
+
 def funded_idle_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ISO week: owners with a funded account that week and no API activity in the four weeks before."""
     t = inputs(spark, data_dir)

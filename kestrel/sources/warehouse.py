@@ -96,6 +96,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], rebala
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_days(df: DataFrame, path: str, days: list[dt.date], rebalance: bool = True) -> None:
+    """Rewrite the given ``day`` partitions of a table with the rows of ``df``; a day without rows becomes empty.
+
+    ``df`` has a column ``day`` and only rows of these days. It may not read the table itself. Other days stay untouched.
+    """
+    present = {r.day for r in df.select("day").distinct().collect()}
+    replace_partitions(df, path, ["day"], rebalance)
+    nothing = df.drop("day").limit(0)
+    for day in sorted(set(days) - present):
+        nothing.write.mode("overwrite").parquet(f"{path}/day={day}")
+
+
 def stage(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a new folder and return it read back.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from conftest import TABLES
 from helpers import bag, duck_rows, spark_rows
-from kestrel.plans import activity, audit, reports, snapshots, statements
+from kestrel.plans import activity, audit, market, reports, snapshots, statements
 from kestrel.sources.warehouse import Warehouse
 
 
@@ -106,3 +106,21 @@ def test_nightly_tables_equal_the_reports_in_any_time_zone(spark, sf001, tmp_pat
                 assert bag(written) == bag(duck_rows(statements.statement(report), sf001, TABLES)) and counts[report] == len(written), (name, report)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_refreshed_bars_stay_when_run_again_and_follow_new_fetches(spark, sf001, scratch):
+    store = Warehouse(spark, scratch)
+    first = bag(spark_rows(market.refresh_stored_bars(spark, sf001, scratch)))
+    files = set(spark.read.parquet(f"{scratch}/current_bars").inputFiles())
+    assert bag(spark_rows(market.refresh_stored_bars(spark, sf001, scratch))) == first
+    assert set(spark.read.parquet(f"{scratch}/current_bars").inputFiles()) == files
+    # A made-up later fetch revises one bar and adds one; only its day is written.
+    bar = '{"T":"%s","v":1,"o":2.5,"c":2.5,"h":2.5,"l":2.5}'
+    payload = '{"results":[' + ",".join(bar % symbol for symbol in ("AAA", "AAA", "bad1")) + "]}"
+    fetch = spark.createDataFrame([("2024-02-01", "2031-01-01 00:00:00", 0, payload)], "asof string, fetched_at string, page int, payload string")
+    fetch = fetch.selectExpr("cast(asof as date) asof", "cast(fetched_at as timestamp_ntz) fetched_at", "page", "payload")
+    after = bag(spark_rows(market.refresh_bars(fetch, None, store)))
+    added, gone = after - first, first - after
+    assert [r[1] for r in added] == ["AAA"] and len(gone) <= 1
+    now = set(spark.read.parquet(f"{scratch}/current_bars").inputFiles())
+    assert all("day=2024-02-01" in f for f in now ^ files)
