@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -44,14 +45,19 @@ class RunEncoder(dict):
     def ids(self, runs: list[str]) -> Iterator[list[int]]:
         return (found.ids for found in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False))
 
+    def values(self, runs: list[str]) -> Iterator[bytes]:
+        """What is kept of each run."""
+        return (array("I", ids).tobytes() for ids in self.ids(runs))
+
+    merged = staticmethod(b"".join)
+
     def _joined(self, texts: list[list[str]]) -> list[bytes]:
         """Ids of texts given as runs; new runs are encoded together."""
         if len(self) > self.cached:
             self.clear()
         new = list(set().union(*texts).difference(self))
-        for run, found in zip(new, self.ids(new)):
-            self[run] = np.array(found, dtype="<u4").tobytes()
-        return [b"".join(map(self.__getitem__, runs)) for runs in texts]
+        self.update(zip(new, self.values(new)))
+        return [self.merged(map(self.__getitem__, runs)) for runs in texts]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, taking about ``BLOCK_CHARS`` characters at a time, also within a longer text."""
@@ -67,7 +73,7 @@ class RunEncoder(dict):
                     end = step.start() if step else len(text)
                     parts += self._joined([self.run.findall(text, at, end)])
                     at = end
-                yield b"".join(parts)
+                yield self.merged(parts)
                 continue
             waiting.append(self.run.findall(text))
             held += len(text)

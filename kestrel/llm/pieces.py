@@ -1,8 +1,7 @@
 """SentencePiece models run by the tokenizers library: encoding texts to piece ids and decoding them.
 
 The model file is read as plain protocol-buffer fields. Its pieces, scores, normaliser and byte fallback are rebuilt as a
-tokenizer, which encodes batches on several threads. Each new word is also encoded by the sentencepiece library; where the two
-disagree, its ids are used and counted.
+tokenizer, which encodes batches. Each new word is also encoded by the sentencepiece library, and words on which the two disagree are counted.
 """
 
 from __future__ import annotations
@@ -108,7 +107,7 @@ class PieceModel:
 
 
 class _CheckedEncoder(RunEncoder):
-    """Encodes words and compares each with the sentencepiece library."""
+    """Encodes words, compares each with the sentencepiece library, and checks that its ids stand for it."""
 
     def __init__(self, model: PieceModel, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -117,16 +116,22 @@ class _CheckedEncoder(RunEncoder):
             raise ValueError("only models that keep spaces, put one before the text and split at spaces are supported")
         super().__init__(model.tokenizer(), f" {MARKER}", cached=300_000)
         self.reference = SentencePieceProcessor(model_file=path)
+        self.known = piece_texts(model.pieces)
         self.differing: set[str] = set()
+        self.lost: set[str] = set()
 
     def ids(self, runs: list[str]) -> Iterator[list[int]]:
-        # The reference puts a space before each text; runs have theirs already.
+        # The reference puts a space before each text; runs have theirs already. It only keeps a lone space before or after other text.
         for run, own, theirs in zip(runs, super().ids(runs), self.reference.encode([r[1:] for r in runs], num_threads=1)):
-            if not theirs:  # a lone space, which the reference only keeps before or after other text
-                theirs = own
-            if own != theirs:
+            if own != theirs and theirs:
                 self.differing.add(run)
-            yield theirs
+            if b"".join(map(self.known.__getitem__, own)) != run.encode():
+                self.lost.add(run)
+            yield own
+
+    def found(self, among: set[str], texts: list[str]) -> list[int]:
+        """How many runs of each text are in a set."""
+        return [sum(r in among for r in self.run.findall(t)) for t in texts] if among else [0] * len(texts)
 
 
 def piece_texts(pieces: list[tuple[str, float, int]]) -> list[bytes]:
@@ -144,7 +149,7 @@ def encode(docs: DataFrame, model: str, columns: list[str], text_column: str = "
     """Encode whole texts: the named columns, ``text``, ``n_differing``, ``restored`` and its piece ``ids``.
 
     ``model`` is the path of a model file readable on every executor. ``n_differing`` counts the words of the text that the rebuilt
-    tokenizer would have encoded otherwise than the sentencepiece library; ``restored`` says whether the ids decode to the very text. Null and
+    tokenizer encodes otherwise than the sentencepiece library; ``restored`` says whether the ids decode to the very text. Null and
     empty texts have no ids.
     """
     source = docs.select(*[F.col(f"`{c}`") for c in columns], F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
@@ -153,15 +158,15 @@ def encode(docs: DataFrame, model: str, columns: list[str], text_column: str = "
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(model, "rb") as file:
             parsed = PieceModel.parse(file.read())
-        encoder, known = _CheckedEncoder(parsed, model), piece_texts(parsed.pieces)
+        encoder = _CheckedEncoder(parsed, model)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = [f" {t}" if t else "" for t in part.column(part.num_columns - 1).to_pylist()]
                 ids = list(encoder.encode(texts))
                 offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-                differing = [sum(r in encoder.differing for r in encoder.run.findall(t)) if encoder.differing else 0 for t in texts]
-                restored = [joined(np.frombuffer(x, "<i4"), known) == t[1:] for x, t in zip(ids, texts)]
+                differing = encoder.found(encoder.differing, texts)
+                restored = [not lost for lost in encoder.found(encoder.lost, texts)]
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(differing, pa.int64()), pa.array(restored, pa.bool_()), lists],
                                                  [*part.schema.names, "n_differing", "restored", "ids"])

@@ -8,6 +8,7 @@ without one are encoded and added to the cache.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.groups import join_groups
-from kestrel.llm.packing import BLOCK_CHARS, SPACE
+from kestrel.llm.packing import RunEncoder
 from kestrel.session import run_folder
 from kestrel.sources.warehouse import append_rows, exists, stage
 
@@ -35,42 +36,35 @@ def tokenizer_version(tokenizer: str) -> str:
         return hashlib.sha256(release.encode() + b"\0" + file.read()).hexdigest()
 
 
-def token_counter(tokenizer: str) -> Callable[[list[str]], list[int]]:
-    """A function that counts the tokens of each text, without tokens that the library would add around it.
+class WordCounter(RunEncoder):
+    """Counts tokens word by word, encoding each word with the white space before it once."""
 
-    With a tokenizers file, texts over ``BLOCK_CHARS`` characters are encoded in parts that begin at white space, where no token goes on.
-    """
+    def values(self, runs: list[str]) -> Iterator[int]:
+        return map(len, self.tokenizer.encode_batch_fast(runs, add_special_tokens=False))
+
+    merged = staticmethod(sum)
+
+
+def token_counter(tokenizer: str) -> Callable[[list[str]], list[int]]:
+    """A function that counts the tokens of each text, without tokens that the library would add around it."""
     if tokenizer.endswith(".model"):
         from sentencepiece import SentencePieceProcessor
 
         pieces = SentencePieceProcessor(model_file=tokenizer)
         return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
 
-    import re
-
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
-    words = Tokenizer.from_file(tokenizer)
-    words.no_truncation()
-    words.no_padding()
-    step = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
-
-    def size(text: str) -> int:
-        total, at = 0, 0
-        while at < len(text):
-            found = step.search(text, at + BLOCK_CHARS)
-            end = found.start() if found else len(text)
-            total += len(words.encode(text[at:end], add_special_tokens=False))
-            at = end
-        return total
-
-    def count(texts: list[str]) -> list[int]:
-        short = [t for t in texts if len(t) <= BLOCK_CHARS]
-        sizes = iter([len(found) for found in words.encode_batch_fast(short, add_special_tokens=False)])
-        return [next(sizes) if len(t) <= BLOCK_CHARS else size(t) for t in texts]
-
-    return count
+    whole = Tokenizer.from_file(tokenizer)
+    whole.no_truncation()
+    whole.no_padding()
+    rules = json.loads(whole.to_str())
+    split = rules["pre_tokenizer"] or {}
+    if rules["normalizer"] is None and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]:
+        words = WordCounter(whole)  # no token goes on from other text into white space
+        return lambda texts: list(words.encode(texts))
+    return lambda texts: [len(found) for found in whole.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
