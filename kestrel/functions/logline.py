@@ -75,23 +75,29 @@ def is_single_json(text: Column, wrapped: Column) -> Column:
 
 # A JSON string, or a number outside strings; `\G` makes matches follow each other, so no match begins inside a string.
 STRINGS_THEN_NUMBER = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)(-?\d[\d.eE+-]*)'
+# Numbers that the JSON parser might print otherwise than they are written: with a point or exponent, very long, or minus zero.
+REWRITTEN_NUMBER = r"(^|[:,\[])\s*(-?\d+[.eE]|-?\d{18}|-0)"
+# Two characters of Unicode's private use area that mark a number while it passes through the parser as a string.
+MARK = "\ue000\ue001"
 
 
 def request_document(text: Column) -> Column:
-    """The request members of a JSON document as a struct: the text members (strings unquoted, numbers exactly as written,
-    other values as JSON text; NULL when missing or JSON null) and ``body`` as a variant (JSON null stays a
-    value). A repeated member counts by its last value.
+    """The request members of a JSON document as a struct: the text members (strings unquoted, other values as JSON text; NULL when missing or
+    JSON null) and ``body`` as a variant (JSON null stays a value). A repeated member counts by its last value.
 
-    The JSON parser would print numbers in its own form, so they are read from a copy of the text in which they are quoted.
-    Objects and arrays come from the text itself.
+    The JSON parser would print some numbers in its own form. Texts that may hold such a number are parsed with all numbers marked and
+    quoted; ``as_written`` takes the marks off again.
     """
-    names = TEXT_MEMBERS + ["env"]
-    plain = F.from_json(text, ", ".join([*(f"`{name}` string" for name in names), "`body` variant"]))
-    quoted = F.from_json(F.regexp_replace(text, STRINGS_THEN_NUMBER, '$1"$2"'), ", ".join(f"`{name}` string" for name in names))
-    return F.struct(plain.alias("plain"), quoted.alias("quoted"))
+    marked = F.when(text.rlike(REWRITTEN_NUMBER), F.regexp_replace(text, STRINGS_THEN_NUMBER, f'$1"{MARK}$2"')).otherwise(text)
+    return F.from_json(marked, ", ".join([*(f"`{name}` string" for name in [*TEXT_MEMBERS, "env"]), "`body` variant"]))
+
+
+def as_written(value: Column) -> Column:
+    """A member's text with its numbers as they stood in the document, at any depth."""
+    plain = F.regexp_replace(F.regexp_replace(value, f'"{MARK}([^"]*)"', "$1"), f"^{MARK}", "")
+    return F.when(value.contains(MARK), plain).otherwise(value)
 
 
 def text_member(document: str, name: str) -> Column:
     """A text member of a parsed request document."""
-    own = F.col(f"{document}.plain.{name}")
-    return F.when(own.rlike(r"^[\[{]"), own).otherwise(F.col(f"{document}.quoted.{name}"))
+    return as_written(F.col(f"{document}.{name}"))

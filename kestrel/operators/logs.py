@@ -116,7 +116,7 @@ def accepted_lines(lines: DataFrame, rejected: DataFrame) -> DataFrame:
 def request_fields(accepted: DataFrame) -> DataFrame:
     """Typed request rows: ``file, line_no, day`` and the eleven request columns.
 
-    Text members are strings unquoted, numbers as written, other values as JSON text, NULL when missing or
+    Text members are strings unquoted, numbers as written (also within other values), other values as JSON text, NULL when missing or
     JSON null; a repeated member counts by its last value. ``body`` is JSON text: missing or ``""`` is NULL,
     JSON null is ``null``.
     """
@@ -125,7 +125,7 @@ def request_fields(accepted: DataFrame) -> DataFrame:
     return texts.select(
         "file", "line_no", "day",
         *[ll.text_member("m", name).alias(name) for name in ll.TEXT_MEMBERS],
-        F.nullif(F.to_json(F.col("m.plain.body")), F.lit('""')).alias("body"),
+        F.nullif(ll.as_written(F.to_json(F.col("m.body"))), F.lit('""')).alias("body"),
         "ts",
         ll.text_member("m", "env").alias("env"),
     )
@@ -146,6 +146,17 @@ def broker_only(requests: DataFrame, needle: str = BROKER_NEEDLE) -> DataFrame:
     return requests.where(F.col("path").contains(needle))
 
 
+def distinct_requests(lines: DataFrame, needle: str = BROKER_NEEDLE) -> DataFrame:
+    """Requests whose path contains the needle, one for each distinct valid line, with the first archive day (``day``) that holds it.
+
+    Lines are reduced before their JSON is parsed, so a line that was shipped very often costs no more than others.
+    """
+    once = may_mention(lines, needle).groupBy("line").agg(F.min(archive_day(F.col("file"))).alias("day"))
+    # The folder of that day stands for the files that hold the line.
+    placed = once.select(F.date_format("day", "yyyy/MM/dd/").alias("file"), F.lit(0).alias("line_no"), "line")
+    return broker_only(request_fields(parse(placed).where("valid")), needle)
+
+
 def archive_days(lines: DataFrame) -> DataFrame:
     """Distinct archive days named by the files' folders (one row per calendar day)."""
     return lines.select(archive_day(F.col("file")).alias("day")).distinct()

@@ -196,6 +196,29 @@ def archive_gzip_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return ingest_objects(inputs(spark, data_dir).log_objects, checkpoint_history(spark, data_dir, store), store)
 
 
+def rebuild_requests(lines: DataFrame, store: wh.Warehouse) -> DataFrame:
+    """Rebuild the request table from the whole archive but its newest day, and return it.
+
+    An invalid line is left out alone and listed in ``invalid_lines``; the other lines of its file stay. Lines with the same text are
+    one request, however often they were shipped. The request table is replaced, and last the progress marks, so that
+    the next load starts after the newest day read.
+    """
+    days = wh.stage(lg.archive_days(lines), store.scratch("archive_days"))
+    read = days.where(F.col("day") < days.agg(F.max("day")).scalar())
+    chosen = lg.lines_of_days(lines, read)
+    requests = lg.distinct_requests(chosen).select(*lg.REQUEST_COLUMNS, "day").hint("rebalance", "day")
+    wh.replace_table(requests, store.path("requests"), ["day"])
+    wh.replace_table(lg.invalid_lines(lg.parse(chosen)), store.path("invalid_lines"))
+    wh.replace_table(read.agg(F.max("day").cast("timestamp_ntz").alias("ts")), store.path("log_checkpoints"))
+    return store.read("requests", REQUESTS_SCHEMA).select(*lg.REQUEST_COLUMNS)
+
+
+def rebuild_request_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every broker-API request of the archive once, valid lines of spoiled files included."""
+    store = warehouse(spark, "rebuild_request_history", warehouse_dir)
+    return rebuild_requests(inputs(spark, data_dir).log_lines, store)
+
+
 def load_freshness(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How far the loads trail the landed data: the log archive's newest day against the date of the latest mark, and the
     newest market date with a bar against the newest stored bar. What the loads wrote to the warehouse counts."""

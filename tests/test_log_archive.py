@@ -10,8 +10,12 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
 from helpers import bag, spark_rows
+from kestrel.operators import logs as lg
 from kestrel.plans import ingest
+from kestrel.sources.warehouse import Warehouse
 
 NON_BLANK = re.compile(r"[^ \t\r\n\x0b\x0c]")
 TS_TEXT = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?")
@@ -219,3 +223,35 @@ def test_ingest_day_report_and_stranded_days(spark, archive):
         (d, non_blank[d]) for d in ref.days
         if d not in ref.pending and (prev is None or d > prev) and d <= new_mark.date()]
     assert bag(spark_rows(ingest.stranded_log_days(spark, folder))) == bag(stranded)
+
+
+def test_rebuilt_history_holds_each_valid_line_once(spark, archive, scratch):
+    folder, ref = archive
+    text = {(f, n): line for f, n, line in ref.lines}
+    read = ref.days - {max(ref.days)}
+    distinct = {text[f, n]: p for f, n, p in ref.valid() if archive_day(f) in read}
+    want = [tuple(r) for r in map(ref.request, distinct.values()) if r[0] is not None and "brokerapi" in r[0]]
+    got = bag(_norm_body(spark_rows(ingest.rebuild_request_history(spark, folder, scratch)), 8))
+    assert got == bag(_norm_body(want, 8))
+    store = Warehouse(spark, scratch)
+    invalid = [(f, n, text[f, n], v[1]) for (f, n), v in ref.parsed.items() if v[1] is not None and archive_day(f) in read]
+    assert bag(spark_rows(store.read("invalid_lines"))) == bag(invalid)
+    lines = spark.read.parquet(f"{folder}/log_lines.parquet")
+    # The next load has nothing to read until another day has landed.
+    assert lg.pending_days(lines, store.read("log_checkpoints")).count() == 0
+    # Shipping a file again under another name, on another day, changes nothing.
+    file = min(f for f, n, p in ref.valid() if "brokerapi" in text[f, n])
+    other = f"logs/broker/{sorted(read)[-1]:%Y/%m/%d}/again.log.gz"
+    more = lines.unionByName(lines.where(F.col("file") == file).withColumn("file", F.lit(other)))
+    assert bag(_norm_body(spark_rows(ingest.rebuild_requests(more, store)), 8)) == got
+
+
+def test_numbers_stay_as_written_at_any_depth(spark):
+    """Made-up documents with numbers that a parser would print in another form."""
+    members = {"path": '"/a 1.50"', "owner_id": '{"a":1.10,"b":[1E5,-0,"2.50 \\"3.10"]}', "acc_id": "12345678901234567890", "elapsed": "1.8e+05",
+               "method": "-0", "query": "[0.10]", "key_id": "null", "correspondent": '"7.0"', "body": '{"q":1.10}', "env": "7"}
+    line = "2024-01-01 00:00:00\thttp\t{" + ", ".join(f'"{k}" : {v}' for k, v in members.items()) + "}"
+    lines = spark.createDataFrame([("x/2024/01/01/a.gz", 1, line)], "file string, line_no bigint, line string")
+    got = lg.request_fields(lg.parse(lines)).first().asDict()
+    want = {k: v[1:-1] if v[0] == '"' else None if v == "null" else v for k, v in members.items()}
+    assert {k: got[k] for k in want} == want
