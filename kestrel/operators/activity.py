@@ -9,7 +9,7 @@ Shuffle notes (a single owner or key may carry a large share of all requests):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.keys import is_filled
@@ -157,19 +157,28 @@ def owner_activity_profile(activity: DataFrame) -> DataFrame:
                  F.sort_array(F.collect_set("access_kind")).alias("kinds")))
 
 
+def in_day_folders(requests: DataFrame, first_day: Column) -> DataFrame:
+    """Leave out the ``day`` folders (local dates) before ``first_day``, if the requests are kept in such folders.
+
+    This spares reading them; a filter on the time alone would open every file.
+    """
+    return requests.where(first_day.isNull() | (F.col("day") >= first_day)) if "day" in requests.columns else requests
+
+
 def after_last_day(categorised: DataFrame, activity: DataFrame) -> DataFrame:
     """Requests strictly after 00:00 of the day after the activity table's last day (all when it is empty).
 
-    The bound is a scalar subquery, so it reaches the scan as a pushed filter.
+    The bound is a scalar subquery, so it reaches the scan as a pushed filter, and its folders if there are any: that midnight still belongs to
+    the last day in zones west of Greenwich.
     """
     last = activity.agg(F.max("dt")).scalar()
     bound = F.date_add(last, 1).cast("timestamp_ntz")
-    return categorised.where(bound.isNull() | (F.col("ts") > bound))
+    return in_day_folders(categorised, last).where(bound.isNull() | (F.col("ts") > bound))
 
 
-def from_local_day(categorised: DataFrame, first_day, zone: str = REPORTING_ZONE) -> DataFrame:
-    """Requests whose local date is on or after ``first_day`` (a date Column)."""
-    return categorised.where(first_day.isNull() | (local_date(F.col("ts"), zone) >= first_day))
+def from_local_day(categorised: DataFrame, first_day: Column, zone: str = REPORTING_ZONE) -> DataFrame:
+    """Requests whose local date is on or after ``first_day``."""
+    return in_day_folders(categorised, first_day).where(first_day.isNull() | (local_date(F.col("ts"), zone) >= first_day))
 
 
 def key_usage_summary(categorised: DataFrame) -> DataFrame:

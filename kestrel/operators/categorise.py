@@ -41,8 +41,8 @@ def identified(df: DataFrame) -> Column:
     return is_filled(F.col("owner_id")) | is_filled(F.col("key_id"))
 
 
-def categorise(logs: DataFrame, rule_set: str = "full", identified_only: bool = True) -> DataFrame:
-    """Label requests: ``ts, path, owner_id, key_id, access_kind``.
+def categorise(logs: DataFrame, rule_set: str = "full", identified_only: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Label requests: ``ts, path, owner_id, key_id, access_kind``, and any ``extra`` columns unchanged.
 
     ``rule_set`` is ``full``, ``incremental`` or ``pattern``. With ``identified_only`` requests without owner
     and key are dropped; the key is checked after recovery.
@@ -51,15 +51,16 @@ def categorise(logs: DataFrame, rule_set: str = "full", identified_only: bool =
         "ts", "path", "owner_id",
         recovered_key(F.col("path"), F.col("key_id"), F.col("body")).alias("key_id"),
         classify("path", rule_set).alias("access_kind"),
+        *extra,
     )
     if identified_only:
         out = out.where(identified(out))
     return out
 
 
-def categorise_full(logs: DataFrame) -> DataFrame:
+def categorise_full(logs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The full rebuild: requests since 2019, eight prefix rules, identified requests only."""
-    return categorise(since(logs, FULL_REBUILD_SINCE, inclusive=True), "full", identified_only=True)
+    return categorise(since(logs, FULL_REBUILD_SINCE, inclusive=True), "full", identified_only=True, extra=extra)
 
 
 def categorise_detailed(logs: DataFrame) -> DataFrame:

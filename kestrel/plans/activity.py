@@ -93,12 +93,14 @@ def append_new_requests(logs: DataFrame, target_path: str, staging_dir: str) ->
 
     Labels use the incremental rule set; only identified requests are kept. Rows at or before the latest time,
     late ones included, are skipped. The new rows are staged before the append, so the filter is evaluated
-    once against the table as it was; an immediate rerun appends nothing. Returns the appended rows.
+    once against the table as it was; an immediate rerun appends nothing. Requests kept in ``day`` folders by local date are read from the
+    latest time's folder on. Returns the appended rows.
     """
     spark = logs.sparkSession
     if wh.exists(spark, target_path):
         latest = spark.read.schema(CATEGORISED_SCHEMA).parquet(target_path).agg(F.max("ts")).scalar()
-        fresh = logs.where(latest.isNull() | (F.col("ts") > latest))
+        # A local date may be one day behind the stored one.
+        fresh = act.in_day_folders(logs, F.date_sub(latest.cast("date"), 1)).where(latest.isNull() | (F.col("ts") > latest))
     else:
         fresh = logs
     rows = cat.categorise(fresh, "incremental", identified_only=True)
@@ -229,30 +231,36 @@ def key_lifecycle(spark: SparkSession, data_dir: str, as_of: str | None = None)
     return act.key_lifecycle(inputs(spark, data_dir).access_keys, categorised_requests(spark, data_dir), as_of or today())
 
 
+def write_activity(rows: DataFrame, path: str) -> None:
+    """Replace an activity table with ``rows``, kept in folders by day so that later jobs can rewrite single days."""
+    wh.replace_table(rows.withColumn("day", F.col("dt")).hint("rebalance", "day"), path, ["day"])
+
+
+def stored_activity(spark: SparkSession, path: str) -> DataFrame:
+    """An activity table as ``write_activity`` keeps it, with its ``day`` folders as a column."""
+    return spark.read.schema(f"{ACTIVITY_SCHEMA}, day date").parquet(path)
+
+
 def append_activity(categorised: DataFrame, mapping: DataFrame, target_path: str, staging_dir: str) -> DataFrame:
     """Append activity for requests after 00:00 of the day after the activity table's last day.
 
     The key mapping is used as it stands. Rows of the last day that arrive later are not revisited; use
-    ``recompute_activity`` for that. Returns the appended rows.
+    ``recompute_activity`` or ``plans.landing`` for that. Returns the appended rows.
     """
-    spark = categorised.sparkSession
-    target = spark.read.schema(ACTIVITY_SCHEMA).parquet(target_path)
-    fresh = act.after_last_day(categorised, target)
+    fresh = act.after_last_day(categorised, stored_activity(categorised.sparkSession, target_path))
     staged = wh.stage(act.build_activity(fresh, mapping), staging_dir)
-    wh.append_rows(staged, target_path)
+    wh.append_rows(staged.withColumn("day", F.col("dt")), target_path, ["day"])
     return staged
 
 
-def recompute_activity(categorised: DataFrame, mapping: DataFrame, target_path: str) -> DataFrame:
-    """Refresh the activity table from its last day on: drop those rows and recompute them.
+def recompute_activity(categorised: DataFrame, mapping: DataFrame, target_path: str, staging_dir: str) -> DataFrame:
+    """Refresh the activity table from its last day on: replace those days by what all requests say now.
 
-    The table's rows before the last day are kept; rows from the last day on are rebuilt from every request
-    whose New York date is on or after it. The new table is written beside the old one and swapped in, so
-    rerunning gives the same table and an interruption leaves the old one. Returns the whole table.
+    Only requests and activity from the last day on are read or written, and running it again gives the same table. Returns the whole
+    table.
     """
     spark = categorised.sparkSession
-    target = spark.read.schema(ACTIVITY_SCHEMA).parquet(target_path)
-    last = target.agg(F.max("dt")).scalar()
-    kept = target.where(last.isNull() | (F.col("dt") < last))
-    rebuilt = act.build_activity(act.from_local_day(categorised, last), mapping)
-    return wh.replace_table(kept.unionByName(rebuilt), target_path)
+    last = stored_activity(spark, target_path).agg(F.max("day")).first()[0]
+    rebuilt = wh.stage(act.build_activity(act.from_local_day(categorised, F.lit(last).cast("date")), mapping), staging_dir)
+    wh.replace_days(rebuilt.withColumn("day", F.col("dt")), target_path, [last] if last else [])
+    return stored_activity(spark, target_path).drop("day")

@@ -10,12 +10,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import reports as rep
+from kestrel.functions.timefn import local_date
 from kestrel.operators import activity as act
+from kestrel.operators import categorise as cat
+from kestrel.operators import reports as rep
 from kestrel.plans.activity import activity_rows, categorised_requests
 from kestrel.plans.common import inputs, today, warehouse
 from kestrel.sources import warehouse as wh
 
+REQUEST_DAYS = "dt date, requests bigint"
 
 
 def rolling_active_owners(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -78,25 +81,22 @@ def refresh_rolling_estimate(spark: SparkSession, data_dir: str, as_of: str | No
                              warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the stored per-day owner sketches and return the rolling estimate merged from them.
 
-    A first run sketches every day. Later runs recompute only days from the last stored day before ``as_of`` on (days further on
-    come from stray clocks), reading only
-    requests from that day's UTC midnight (the time filter reaches the scan); the key mapping still comes from
-    all requests, since attribution uses every key seen. Stored days before that are left as they are.
+    How many requests each day had is stored with the sketches. A day whose number has changed since, by late rows too, is sketched again; the first
+    run sketches every day. Finding those days reads only the request times. The key mapping comes from all requests, but a key's new owner reaches only
+    the days that are sketched again.
     """
     store = warehouse(spark, "refresh_rolling_estimate", warehouse_dir)
-    categorised = categorised_requests(spark, data_dir)
-    mapping = act.key_mapping(categorised)
-    recent = categorised
-    last = None
-    if store.has("owner_sketches"):
-        stored = store.read("owner_sketches").where(F.col("dt") < F.lit(as_of or today()).cast("date"))
-        last = stored.agg(F.max("dt")).scalar()
-        recent = categorised.where(last.isNull() | (F.col("ts") >= last.cast("timestamp_ntz")))
-    activity = act.build_activity(recent, mapping)
-    if last is not None:
-        activity = activity.where(last.isNull() | (F.col("dt") >= last))
+    logs = cat.since(inputs(spark, data_dir).http_logs, cat.FULL_REBUILD_SINCE, inclusive=True)
+    day = local_date(F.col("ts"))
+    sizes = wh.stage(logs.groupBy(day.alias("dt")).agg(F.count(F.lit(1)).alias("requests")), store.scratch("request_days"))
+    changed = sizes.join(store.read("request_days", REQUEST_DAYS), ["dt", "requests"], "left_anti") if store.has("request_days") else sizes
+    # One row per calendar day.
+    touched = [r.dt for r in changed.select("dt").collect()]
+    categorised = cat.categorise_full(logs)
+    activity = act.build_activity(categorised.where(day.isin(touched)), act.key_mapping(categorised))
     sketches = wh.stage(rep.daily_owner_sketches(activity), store.scratch("owner_sketches"))
-    wh.replace_partitions(sketches.withColumn("day", F.col("dt")), store.path("owner_sketches"), ["day"])
+    wh.replace_days(sketches.withColumn("day", F.col("dt")), store.path("owner_sketches"), touched)
+    wh.replace_table(sizes, store.path("request_days"))
     return rep.rolling_from_sketches(store.read("owner_sketches").select("dt", "sketch"), as_of or today())
 
 

@@ -12,10 +12,13 @@ import io
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 LINES_PER_BATCH = 20_000
+# Stored bytes that one task reads, at least one object.
+BYTES_PER_TASK = 64 * 2**20
 
 
 def day_folders(root: str, days: list[dt.date]) -> list[str]:
@@ -32,15 +35,55 @@ def listed_days(spark: SparkSession, root: str) -> list[dt.date]:
     return sorted(dt.date(*map(int, p)) for p in parts)
 
 
+def _storage(uri: str) -> tuple[FileSystem, str]:
+    """The file system of an absolute path or URI, and the path in it."""
+    if "://" not in uri and not uri.startswith("file:"):
+        return LocalFileSystem(), uri.rstrip("/")
+    system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return system, path.rstrip("/")
+
+
 def read_objects(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
     """Archive objects as ``key, content``, from all folders under ``root`` or only the given ones.
 
-    Spark's file listing leaves out names starting with ``_`` or ``.``.
+    Every object counts, whatever its name: Spark's own file sources leave out names that begin with ``_`` or ``.``, so objects are listed here, once
+    per read, and dealt out to tasks by size. Executors open them by themselves and need access to the storage.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders if folders is not None else [root])
-    # Keys are what follows the root in each file's URI (the scheme and authority vary).
-    below = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
-    return files.select(F.regexp_replace("path", r"^.*?\Q" + below + r"\E", "").alias("key"), "content")
+    class Reader(DataSourceReader):
+        def partitions(self) -> list[InputPartition]:
+            system, base = _storage(root)
+            groups, held = [[]], 0
+            for folder in folders if folders is not None else [root]:
+                for found in system.get_file_info(FileSelector(_storage(folder)[1], recursive=True)):
+                    if not found.is_file:
+                        continue
+                    if groups[-1] and held + found.size > BYTES_PER_TASK:
+                        groups.append([])
+                        held = 0
+                    groups[-1].append(found.path)
+                    held += found.size
+            return [InputPartition((base, paths)) for paths in groups]
+
+        def read(self, partition: InputPartition) -> Iterator[tuple[str, bytes]]:
+            base, paths = partition.value
+            system, _ = _storage(root)
+            for path in paths:
+                with system.open_input_stream(path, compression=None) as stored:
+                    yield path.removeprefix(base).lstrip("/"), stored.read()
+
+    class Source(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "kestrel_archive_objects"
+
+        def schema(self) -> str:
+            return "key string, content binary"
+
+        def reader(self, schema) -> DataSourceReader:
+            return Reader()
+
+    spark.dataSource.register(Source)
+    return spark.read.format("kestrel_archive_objects").load()
 
 
 def object_lines(objects: DataFrame) -> DataFrame:

@@ -57,6 +57,16 @@ def swap_in(spark: SparkSession, staged: str, path: str) -> None:
         remove_own(spark, aside)
 
 
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Put the old table back if a replacement was stopped between its two renames."""
+    fs, hpath, jvm = _fs(spark, path)
+    if fs.exists(hpath):
+        return
+    aside = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-*")) or []
+    if len(aside):
+        _rename(spark, max(aside, key=lambda found: found.getModificationTime()).getPath().toString(), path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   compression: str = "zstd") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the new table.

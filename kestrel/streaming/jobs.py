@@ -41,6 +41,34 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+# The batch id of merged rows. No batch has it, so a batch that is delivered again never replaces them, and all count as later.
+MERGED = -1
+PAIRS_SCHEMA = "key_id string, owner_id string, batch_id bigint"
+COUNTS_SCHEMA = "dt date, owner_id string, access_kind string, count bigint, batch_id bigint"
+
+
+def latest_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The latest count of each group in a table of updates."""
+    return (_read_batches(spark, path, COUNTS_SCHEMA).groupBy("dt", "owner_id", "access_kind")
+            .agg(F.max_by("count", "batch_id").alias("count")))
+
+
+def compact_state(spark: SparkSession, store: wh.Warehouse) -> None:
+    """Merge what ``key_mapping_stream`` and ``direct_activity_stream`` have stored per batch into one piece each.
+
+    Run it while the streams are stopped; they go on from there. The merged rows replace the old pieces only when all are written, so a merge
+    that stops part-way is simply run again. The last batch before it may still be delivered once more: its pairs are known by then, and its counts
+    are those already merged.
+    """
+    merged = {"key_mapping": lambda path: _read_batches(spark, path, PAIRS_SCHEMA).drop("batch_id"),
+              "direct_activity_updates": lambda path: latest_counts(spark, path)}
+    for name, rows in merged.items():
+        path = store.path(name)
+        wh.recover_table(spark, path)
+        if wh.exists(spark, path):
+            wh.replace_table(rows(path).withColumn("batch_id", F.lit(MERGED).cast("bigint")), path, ["batch_id"])
+
+
 def categorise_stream(requests: DataFrame, store: wh.Warehouse, rule_set: str = "incremental") -> DataFrame:
     """Categorise every arriving request (however late) into ``categorised``; exactly-once via the file sink."""
     rows = cat.categorise(requests, rule_set, identified_only=True)
@@ -58,17 +86,17 @@ def key_mapping_stream(requests: DataFrame, store: wh.Warehouse) -> DataFrame:
     """
     spark = requests.sparkSession
     path = store.path("key_mapping")
-    schema = "key_id string, owner_id string, batch_id bigint"
+    wh.recover_table(spark, path)
     pairs = cat.categorise_full(requests).where(is_filled(F.col("key_id"))).select("key_id", "owner_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        known = _read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
+        known = _read_batches(spark, path, PAIRS_SCHEMA).where(F.col("batch_id") < batch_id)
         fresh = batch.distinct().join(known, (batch["key_id"] == known["key_id"])
                                       & batch["owner_id"].eqNullSafe(known["owner_id"]), "left_anti")
         _by_batch(fresh, path, batch_id)
 
     _run(pairs.writeStream.foreachBatch(apply).option("checkpointLocation", store.path("_checkpoints/key_mapping")))
-    return _read_batches(spark, path, schema).drop("batch_id")
+    return _read_batches(spark, path, PAIRS_SCHEMA).drop("batch_id")
 
 
 def direct_activity_stream(requests: DataFrame, store: wh.Warehouse, zone: str = REPORTING_ZONE) -> DataFrame:
@@ -81,13 +109,11 @@ def direct_activity_stream(requests: DataFrame, store: wh.Warehouse, zone: str =
               .groupBy(local_date(F.col("ts"), zone).alias("dt"), "owner_id", "access_kind")
               .agg(F.count(F.lit(1)).alias("count")))
     path = store.path("direct_activity_updates")
+    wh.recover_table(requests.sparkSession, path)
     _run(counts.writeStream.outputMode("update")
          .foreachBatch(lambda batch, batch_id: _by_batch(batch, path, batch_id))
          .option("checkpointLocation", store.path("_checkpoints/direct_activity")))
-    updates = _read_batches(requests.sparkSession, path,
-                            "dt date, owner_id string, access_kind string, count bigint, batch_id bigint")
-    return (updates.groupBy("dt", "owner_id", "access_kind")
-            .agg(F.max_by("count", "batch_id").alias("count")))
+    return latest_counts(requests.sparkSession, path)
 
 
 ROLLING_STATE = {

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag, spark_rows
 from kestrel.functions import logline as ll
+from kestrel.operators import activity as act
 from kestrel.operators import market as mk
 from kestrel.operators import reports as rep
-from kestrel.plans import activity, ingest, reports, streams
+from kestrel.plans import activity, ingest, landing, reports, streams
 from kestrel.sources.tables import SCHEMAS
 from kestrel.sources.warehouse import Warehouse
 
@@ -70,18 +72,19 @@ def test_streams_without_any_row_to_keep(spark, tmp_path):
 def test_ingest_opens_only_pending_objects(spark, tmp_path):
     line = '2024-01-0{0} 10:00:00\thttp\t{{"path":"/brokerapi/{0}","elapsed":1.50}}\n'
     whole = {d: gzip.compress(line.format(d).encode()) for d in (1, 2, 3, 4)}
-    stored = {"2024/01/01/_broken": whole[1][:20], "2024/01/02/a.log.gz": whole[2] + whole[2], "2024/01/03/empty": b"", "2024/01/04/newest": b"no gzip"}
+    stored = {"2024/01/01/_broken": whole[1][:20], "2024/01/02/a.log.gz": whole[2] + whole[2], "2024/01/02/_x.gz": whole[3], "2024/01/02/.x.gz": whole[4], "2024/01/03/empty": b"", "2024/01/04/newest": b"no gzip"}
     marks = spark.createDataFrame([(at("2024-01-01"),)], "ts timestamp_ntz")
     objects = spark.createDataFrame([*stored.items()], "key string, content binary")
     store = Warehouse(spark, str(tmp_path / "rows"))
-    assert [(r.path, r.elapsed) for r in ingest.ingest_objects(objects, marks, store).collect()] == [("/brokerapi/2", "1.50")] * 2
+    assert [(r.path, r.elapsed) for r in ingest.ingest_objects(objects, marks, store).orderBy("path").collect()] == [
+        ("/brokerapi/2", "1.50"), ("/brokerapi/2", "1.50"), ("/brokerapi/3", "1.50"), ("/brokerapi/4", "1.50")]
 
     root = tmp_path / "archive"
     for key, content in stored.items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_bytes(content)
     files = Warehouse(spark, str(tmp_path / "files"))
-    assert ingest.ingest_folder(spark, str(root), marks, files).count() == 2
+    assert ingest.ingest_folder(spark, str(root), marks, files).count() == 4
     done = spark.createDataFrame([(at("2024-01-03"),)], "ts timestamp_ntz")
     idle = Warehouse(spark, str(tmp_path / "idle"))
     assert ingest.ingest_folder(spark, str(root), done, idle).count() == 0
@@ -139,6 +142,41 @@ def test_estimate_is_refreshed_after_a_stray_future_day(spark, tmp_path):
     assert got == {dt.date(2024, 2, 1): 1, dt.date(2024, 2, 2): 2}
 
 
+def test_estimate_follows_rows_that_arrive_late(spark, tmp_path):
+    folder, store = str(tmp_path / "landed"), str(tmp_path / "wh")
+    write_requests(spark, folder, [{"ts": at(f"2024-02-0{d}"), "owner_id": "a"} for d in (1, 2, 3, 4, 5)])
+    reports.refresh_rolling_estimate(spark, folder, "2024-02-06", store)
+    write_requests(spark, folder, [{"ts": at("2024-02-02"), "owner_id": "late"}, {"ts": at("2024-02-05"), "owner_id": "b"}])
+    got = spark_rows(reports.refresh_rolling_estimate(spark, folder, "2024-02-06", store))
+    assert bag(got) == bag(spark_rows(reports.refresh_rolling_estimate(spark, folder, "2024-02-06"))) and max(got)[1] == 3
+
+
+def made_up_lines(spark, *requests: tuple[str, str, str]):
+    """Archive lines given as archive day, time and owner."""
+    line = '%s 15:00:00\thttp\t{"path":"/gobroker/api/v2/orders","owner_id":"%s"}'
+    rows = [(f"x/{day.replace('-', '/')}/a.gz", i, line % (ts, owner)) for i, (day, ts, owner) in enumerate(requests)]
+    return spark.createDataFrame(rows, SCHEMAS["log_lines"])
+
+
+def test_landing_rewrites_only_touched_days_and_reads_only_their_folders(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    landing.start_history(made_up_lines(spark, *[(f"2024-01-0{d}", f"2024-01-0{d}", "a") for d in (1, 2, 3, 4)]), store)
+    files = set(activity.stored_activity(spark, store.path("activity")).inputFiles())
+    late = made_up_lines(spark, ("2024-01-05", "2024-01-02", "b"), ("2024-01-05", "2024-01-05", "a"))
+    for _ in range(2):  # the second landing changes nothing
+        got = landing.land_requests(late, store)
+        assert sorted((str(r.dt), r.owner_id, r["count"]) for r in got.collect()) == [("2024-01-02", "a", 1), ("2024-01-02", "b", 1), ("2024-01-05", "a", 1)]
+        assert landing.stored_requests(spark, store).count() == 6
+    now = set(activity.stored_activity(spark, store.path("activity")).inputFiles())
+    assert {f.split("day=")[1][:10] for f in now ^ files} == {"2024-01-02", "2024-01-05"}
+
+    requests = landing.stored_requests(spark, store)
+    for fresh in (act.from_local_day(requests, F.lit("2024-01-04").cast("date")),
+                  act.after_last_day(requests, activity.stored_activity(spark, store.path("activity")))):
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: \[.*?\bday#\d+ >= ", plan)
+
+
 def test_a_load_that_has_just_run_is_fresh(spark, tmp_path):
     folder, store = str(tmp_path / "landed"), str(tmp_path / "wh")
     line = '2024-01-0{0} 10:00:00\thttp\t{{"path":"/brokerapi"}}'

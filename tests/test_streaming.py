@@ -13,6 +13,8 @@ from helpers import bag, spark_rows
 from kestrel.operators import categorise as cat
 from kestrel.plans import activity, ingest, market, reports, streams
 from kestrel.plans.common import inputs
+from kestrel.sources.warehouse import Warehouse
+from kestrel.streaming import jobs
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +73,14 @@ def test_stream_ingest_logs(spark, sf001, split_dir, scratch):
 def test_stream_bar_load(spark, sf001, split_dir, scratch):
     got = streams.stream_bar_load(spark, split_dir, scratch, files_per_trigger=1)
     assert bag(spark_rows(got)) == bag(spark_rows(market.load_daily_bars(spark, sf001)))
+
+
+def test_merging_stream_state_survives_a_stop_between_its_renames(spark, sf001, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    want = bag(spark_rows(streams.stream_key_mapping(spark, sf001, store.root)))
+    (tmp_path / "key_mapping").rename(tmp_path / "key_mapping.replaced-0")
+    jobs.compact_state(spark, store)
+    pairs = spark.read.parquet(store.path("key_mapping"))
+    assert {r.batch_id for r in pairs.select("batch_id").distinct().collect()} == {jobs.MERGED}
+    assert bag(spark_rows(pairs.drop("batch_id"))) == want
+    assert bag(spark_rows(streams.stream_key_mapping(spark, sf001, store.root))) == want
