@@ -7,40 +7,67 @@ it, so two texts with a passage in common have its anchors in common. A fingerpr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Anchors in a fingerprint, each written as eight hexadecimal digits.
 ANCHORS = 64
-# Characters of an anchor and of the runs within it, counted in UTF-16 units.
+# Characters of an anchor and of the runs within it.
 RUN, INNER = 12, 4
+# Characters of a text that are taken at a time.
+CHUNK = 1024
 BUCKET_ROWS = 4000
-MOST_BUCKETS = 100_000
+MOST_BUCKETS = 90_000
+# Borders between buckets are looked up in steps of so many.
+STRIDE = 300
 
 
-def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of a text column: ascending hashes of its anchors (fewer for short texts, none for blank ones).
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _least(anchors: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(F.array_compact(anchors))), 1, ANCHORS)
 
-    A text of fewer characters than an anchor has its whole sequence as its anchor.
-    """
-    units, hashes, runs = f"_{name}_units", f"_{name}_hashes", f"_{name}_runs"
-    # Two bytes a unit: unlike in a string, any position is found without reading from the start.
-    count = F.octet_length(units) / 2
-    between = RUN - INNER - 1
 
-    def run(i: Column, size: int) -> Column:
-        return F.xxhash64(F.substring(F.col(units), 2 * i + 1, F.lit(2 * size)))
+def _anchors(chunk: Column) -> Column:
+    """The least anchor hashes of a chunk: one for each run whose smallest inner run, by hash, is its first or last."""
+    last = RUN - INNER
 
-    def anchor(first: Column, i: Column) -> Column:
-        edge = F.least(first, F.get(hashes, i + between + 1))
-        return F.when(edge <= F.array_min(F.slice(hashes, i + 2, between)), F.shiftrightunsigned(run(i, RUN), 32))
+    def of(inner: Column) -> Column:
+        def chosen(least: Column) -> Column:
+            # ``least`` holds the smallest hash of four inner runs from each position on; two of them cover all between the edges.
+            def anchor(first: Column, i: Column) -> Column:
+                edge = F.least(first, F.get(inner, i + last))
+                between = F.least(F.get(least, i + 1), F.get(least, i + last - 4))
+                # Inner runs side by side make up the whole run.
+                return F.when(edge <= between, F.shiftrightunsigned(F.xxhash64(first, F.get(inner, i + INNER), F.get(inner, i + 2 * INNER)), 32))
+            return _least(F.transform(F.slice(inner, 1, F.greatest(F.size(inner) - last, F.lit(0))), anchor))
 
-    short = F.when(count > 0, F.array(F.shiftrightunsigned(F.xxhash64(units), 32))).otherwise(F.array().cast("array<bigint>"))
-    long = F.sort_array(F.array_distinct(F.array_compact(F.transform(F.slice(hashes, 1, F.size(hashes) - between - 1), anchor))))
-    return (texts.withColumn(units, F.encode(F.regexp_replace(text, r"\s+", ""), "UTF-16BE"))
-            .withColumn(hashes, F.when(count >= RUN, F.transform(F.sequence(F.lit(0), (count - INNER).cast("int")), lambda i: run(i, INNER))))
-            .withColumn(runs, F.when(count < RUN, short).otherwise(long))
-            .withColumn(name, F.slice(runs, 1, ANCHORS)).drop(units, hashes, runs))
+        pairs = F.transform(inner, lambda x, i: F.least(x, F.get(inner, i + 1)))
+        return _with(pairs, lambda two: _with(F.transform(two, lambda x, i: F.least(x, F.get(two, i + 2))), chosen))
+
+    runs = F.regexp_extract_all(chunk, F.lit(f"(?s)(?=(.{{{INNER}}}))"), F.lit(1))
+    return _with(F.transform(runs, lambda run: F.xxhash64(run)), of)
+
+
+def fingerprint(text: Column) -> Column:
+    """Ascending hashes of a text's anchors, ``ANCHORS`` at most; none for a blank text, null for a null one.
+
+    A text of fewer characters than an anchor has its whole sequence as its anchor. The text is taken in chunks, each with the runs that begin in it,
+    because reaching a place in a long string means reading all before it.
+    """
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{CHUNK + RUN - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
+    short = F.when(text == "", F.array().cast("array<bigint>")).otherwise(F.array(F.shiftrightunsigned(F.xxhash64(text), 32)))
+    return F.when(F.char_length(text) < RUN, short).otherwise(_least(F.flatten(F.transform(chunks, _anchors))))
+
+
+def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the fingerprint of a text column, white space left out; see ``fingerprint``."""
+    return texts.withColumn(name, _with(F.regexp_replace(text, r"\s+", ""), fingerprint))
 
 
 def written(fingerprint: str) -> Column:
@@ -55,32 +82,39 @@ def likeness(one: str, two: str) -> Column:
     return F.when(F.col(one) == F.col(two), 1.0).otherwise(F.coalesce(common / F.greatest(F.size(merged), F.lit(1)), F.lit(0.0)))
 
 
+def _bucket(borders: Column, place: Column) -> Column:
+    """How many of the ascending borders do not exceed a value, looked up in two steps."""
+    heads = F.filter(F.sequence(F.lit(1), F.greatest(F.size(borders), F.lit(1)), F.lit(STRIDE)), lambda i: F.get(borders, i - 1) <= place)
+    return _with(F.greatest(F.size(heads) - 1, F.lit(0)) * STRIDE,
+                 lambda before: before + F.size(F.filter(F.slice(borders, before + 1, STRIDE), lambda border: border <= place)))
+
+
 def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id") -> DataFrame:
     """Add to each row a struct ``following`` of the named columns of the row with the next id (after the last: the first).
 
-    Rows are dealt out by ranges of ids, and each range also gets the first row of the range after it, so no
+    Rows are dealt out by ranges of ids that hold about as many rows each, and each range also gets the first row of the range after it, so no
     task sees the whole order. Rows that repeat an id stand in the order of their columns; rows without an id come first.
     """
     number = F.col(id_column).cast("bigint")
-    low, high, rows = docs.agg(F.min(number), F.max(number), F.count(F.lit(1))).first()
+    low, rows = docs.agg(F.min(number), F.count(F.lit(1))).first()
     if not rows:
         return docs.withColumn("following", F.struct(*columns))
-    low, high = low or 0, high or 0
     buckets = max(1, min(rows // BUCKET_ROWS, MOST_BUCKETS))
-
-    def exact(value: int) -> Column:
-        return F.lit(str(value)).cast("decimal(20,0)")
-
-    placed = docs.withColumn("_order", F.coalesce(number, F.lit(low)))
-    width = (high - low) // buckets + 1
-    placed = placed.withColumn("_bucket", F.floor((F.col("_order").cast("decimal(20,0)") - exact(low)) / exact(width)).cast("int"))
-    firsts = placed.groupBy("_bucket").agg(F.min("_order").alias("_order"))
+    placed = docs.select(F.struct("*").alias("row"), F.struct(*columns).alias("own"), F.coalesce(number, F.lit(low or 0)).alias("place"))
+    if buckets > 1:
+        shares = [i / buckets for i in range(1, buckets)]
+        found = docs.agg(F.array_distinct(F.percentile_approx(number, shares, 10 * buckets))).first()[0] or [0]
+        borders = F.split(F.lit(",".join(map(str, found))), ",").cast("array<bigint>")
+        placed = placed.withColumn("bucket", _bucket(borders, F.col("place")))
+    else:
+        placed = placed.withColumn("bucket", F.lit(0))
+    firsts = placed.groupBy("bucket").agg(F.min("place").alias("first"))
     # One row per range of ids, however many documents there are.
-    circle = Window.partitionBy(F.lit(1)).orderBy("_bucket")
+    circle = Window.partitionBy(F.lit(1)).orderBy("bucket")
     whole = circle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    guests = firsts.select("_order", F.coalesce(F.lag("_bucket").over(circle), F.last("_bucket").over(whole)).alias("_host"))
-    visiting = (placed.join(F.broadcast(guests), "_order").withColumn("_bucket", F.col("_host")).drop("_host").withColumn("_guest", F.lit(True)))
-    in_range = Window.partitionBy("_bucket").orderBy("_guest", "_order", F.col(id_column).asc_nulls_first(), *columns)
-    return (placed.withColumn("_guest", F.lit(False)).unionByName(visiting)
-            .withColumn("following", F.lead(F.struct(*columns)).over(in_range))
-            .where("not _guest").drop("_guest", "_order", "_bucket"))
+    guests = firsts.select("first", F.coalesce(F.lag("bucket").over(circle), F.last("bucket").over(whole)).alias("host"))
+    visiting = placed.join(F.broadcast(guests), F.col("place") == F.col("first")).select("row", "own", "place", F.col("host").alias("bucket"), F.lit(True).alias("guest"))
+    in_range = Window.partitionBy("bucket").orderBy("guest", "place", F.col(f"row.{id_column}").asc_nulls_first(), "own")
+    return (placed.withColumn("guest", F.lit(False)).unionByName(visiting)
+            .withColumn("following", F.lead("own").over(in_range))
+            .where("not guest").select("row.*", "following"))

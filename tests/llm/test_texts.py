@@ -6,10 +6,12 @@ import base64
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from made_up import docs, no_docs, odd_docs, texts
@@ -101,12 +103,48 @@ def test_fingerprints(docs, odd_docs, no_docs, texts):
     assert fingerprints.with_next(no_docs, ["text"]).count() == 0
 
 
+def test_next_rows_across_uneven_ranges(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(fingerprints, "STRIDE", 3)
+    ids = [*range(40), 2**60, 2**60 + 5, -7]
+    table = spark.createDataFrame([(i, f"t{i}", 0) for i in ids], "doc_id bigint, text string, place int").repartition(3)
+    got = {r.doc_id: r.following.text for r in fingerprints.with_next(table, ["text"]).collect()}
+    ids.sort()
+    assert got == {a: f"t{b}" for a, b in zip(ids, [*ids[1:], ids[0]])}
+
+
+def anchors(text: str) -> dict[int, list[int]]:
+    """Anchor hashes with the places where their runs of twelve characters begin, found by trying every run."""
+    text = re.sub(r"[\t-\r ]+", "", text)
+    inner = [xxhash.xxh64_intdigest(text[i:i + 4].encode(), seed=42) for i in range(len(text) - 3)]
+    signed = [x - 2**64 if x >= 2**63 else x for x in inner]
+    out: dict[int, list[int]] = {}
+    for i in range(len(text) - 11):
+        if min(signed[i:i + 9]) in (signed[i], signed[i + 8]):
+            value = 42
+            for part in inner[i], inner[i + 4], inner[i + 8]:
+                value = xxhash.xxh64_intdigest(part.to_bytes(8, "little"), seed=value)
+            out.setdefault(value >> 32, []).append(i)
+    return out
+
+
+def test_fingerprints_hold_the_least_anchors_of_all_runs(docs, texts):
+    for r in fingerprints.with_fingerprint(docs, "text", "own").collect():
+        joined = re.sub(r"[\t-\r ]+", "", r.text or "")
+        if r.text is None or len(joined) >= 12:
+            assert r.own == (None if r.text is None else sorted(anchors(r.text))[:fingerprints.ANCHORS])
+        else:
+            assert len(r.own) == bool(joined)
+
+
 def test_an_edit_leaves_other_anchors_alone(spark):
     words = [f"{i * 7919 % 1000:03d}x" for i in range(30)]
     pair = spark.createDataFrame([(" ".join(words), " ".join([*words[:14], "edited", *words[15:]]))], "a string, b string")
     both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(pair, "a", "one"), "b", "two")
     one, two, near = both.select("one", "two", fingerprints.likeness("one", "two")).first()
-    assert len(set(one) - set(two)) <= 3 and near > 0.6
+    # The edited word has the characters 56 to 59, so only runs that begin at 45 to 59 touch it.
+    untouched = {x for x, places in anchors("".join(words)).items() if any(i < 45 or i > 59 for i in places)}
+    assert untouched <= set(two) and set(one) - untouched and near > 0.6
 
 
 def test_an_insertion_in_a_text_without_spaces_leaves_other_anchors_alone(spark):
