@@ -18,7 +18,7 @@ ANCHORS = 64
 RUN, INNER = 12, 4
 # Characters of a text that are taken at a time.
 CHUNK = 1024
-BUCKET_ROWS = 4000
+BUCKET_ROWS = 500
 MOST_BUCKETS = 90_000
 # Borders between buckets are looked up in steps of so many.
 STRIDE = 300
@@ -55,19 +55,22 @@ def _anchors(chunk: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """Ascending hashes of a text's anchors, ``ANCHORS`` at most; none for a blank text, null for a null one.
+    """Ascending hashes of a text's anchors, ``ANCHORS`` at most, white space left out; none for a blank text, null for a null one.
 
     A text of fewer characters than an anchor has its whole sequence as its anchor. The text is taken in chunks, each with the runs that begin in it,
     because reaching a place in a long string means reading all before it.
     """
-    chunks = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{CHUNK + RUN - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
-    short = F.when(text == "", F.array().cast("array<bigint>")).otherwise(F.array(F.shiftrightunsigned(F.xxhash64(text), 32)))
-    return F.when(F.char_length(text) < RUN, short).otherwise(_least(F.flatten(F.transform(chunks, _anchors))))
+    def of(joined: Column) -> Column:
+        chunks = F.regexp_extract_all(joined, F.lit(f"(?s)(?=(.{{1,{CHUNK + RUN - 1}}})).{{1,{CHUNK}}}"), F.lit(1))
+        short = F.when(joined == "", F.array().cast("array<bigint>")).otherwise(F.array(F.shiftrightunsigned(F.xxhash64(joined), 32)))
+        return F.when(F.char_length(joined) < RUN, short).otherwise(_least(F.flatten(F.transform(chunks, _anchors))))
+
+    return _with(F.regexp_replace(text, r"\s+", ""), of)
 
 
 def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of a text column, white space left out; see ``fingerprint``."""
-    return texts.withColumn(name, _with(F.regexp_replace(text, r"\s+", ""), fingerprint))
+    """Add the fingerprint of a text column; see ``fingerprint``."""
+    return texts.withColumn(name, fingerprint(F.col(text)))
 
 
 def written(fingerprint: str) -> Column:
@@ -89,18 +92,22 @@ def _bucket(borders: Column, place: Column) -> Column:
                  lambda before: before + F.size(F.filter(F.slice(borders, before + 1, STRIDE), lambda border: border <= place)))
 
 
-def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id") -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id", **computed: Callable[[Column], Column]) -> DataFrame:
     """Add to each row a struct ``following`` of the named columns of the row with the next id (after the last: the first).
 
+    ``computed`` names columns to add as well, each given as a function of the struct of a row's columns. They are worked out once a row, when the
+    rows have been dealt out, and may be among ``columns``.
+
     Rows are dealt out by ranges of ids that hold about as many rows each, and each range also gets the first row of the range after it, so no
     task sees the whole order. Rows that repeat an id stand in the order of their columns; rows without an id come first.
     """
     number = F.col(id_column).cast("bigint")
     low, rows = docs.agg(F.min(number), F.count(F.lit(1))).first()
     if not rows:
-        return docs.withColumn("following", F.struct(*columns))
+        added = docs.select("*", *[of(F.struct("*")).alias(name) for name, of in computed.items()])
+        return added.withColumn("following", F.struct(*columns))
     buckets = max(1, min(rows // BUCKET_ROWS, MOST_BUCKETS))
-    placed = docs.select(F.struct("*").alias("row"), F.struct(*columns).alias("own"), F.coalesce(number, F.lit(low or 0)).alias("place"))
+    placed = docs.select(F.struct("*").alias("row"), F.coalesce(number, F.lit(low or 0)).alias("place"))
     if buckets > 1:
         shares = [i / buckets for i in range(1, buckets)]
         found = docs.agg(F.array_distinct(F.percentile_approx(number, shares, 10 * buckets))).first()[0] or [0]
@@ -113,8 +120,13 @@ def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id") ->
     circle = Window.partitionBy(F.lit(1)).orderBy("bucket")
     whole = circle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     guests = firsts.select("first", F.coalesce(F.lag("bucket").over(circle), F.last("bucket").over(whole)).alias("host"))
-    visiting = placed.join(F.broadcast(guests), F.col("place") == F.col("first")).select("row", "own", "place", F.col("host").alias("bucket"), F.lit(True).alias("guest"))
-    in_range = Window.partitionBy("bucket").orderBy("guest", "place", F.col(f"row.{id_column}").asc_nulls_first(), "own")
-    return (placed.withColumn("guest", F.lit(False)).unionByName(visiting)
-            .withColumn("following", F.lead("own").over(in_range))
-            .where("not guest").select("row.*", "following"))
+    visiting = placed.join(F.broadcast(guests), F.col("place") == F.col("first")).select("row", "place", F.col("host").alias("bucket"), F.lit(True).alias("guest"))
+    dealt = placed.withColumn("guest", F.lit(False)).unionByName(visiting).repartition("bucket")
+    # Not in a struct: the optimizer would take it apart and work out its fields wherever they are used.
+    names = {name: f"new {name}" for name in computed}
+    for name, of in computed.items():
+        dealt = dealt.withColumn(names[name], of(F.col("row")))
+    own = F.struct(*[F.col(f"`{names[c]}`" if c in computed else f"row.`{c}`").alias(c) for c in columns])
+    in_range = Window.partitionBy("bucket").orderBy("guest", "place", F.col(f"row.{id_column}").asc_nulls_first(), *[f"row.{c}" for c in columns if c not in computed])
+    return (dealt.withColumn("following", F.lead(own).over(in_range))
+            .where("not guest").select("row.*", *[F.col(f"`{new}`").alias(name) for name, new in names.items()], "following"))

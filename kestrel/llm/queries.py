@@ -86,7 +86,7 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, and how alike they stay when the second half of a text is replaced by its neighbour's beginning."""
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = fingerprints.with_next(fingerprints.with_fingerprint(docs, "text", "own"), ["text", "own"])
+    marked = fingerprints.with_next(docs, ["text", "own"], own=lambda row: fingerprints.fingerprint(row["text"]))
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.char_length("text") - half), F.left("following.text", half))
     both = fingerprints.with_fingerprint(

@@ -93,7 +93,7 @@ def test_toxicity_learns_marked_words(spark):
 
 
 def test_fingerprints(docs, odd_docs, no_docs, texts):
-    marked = fingerprints.with_next(fingerprints.with_fingerprint(docs.select("doc_id", "text"), "text", "own"), ["doc_id", "own"])
+    marked = fingerprints.with_next(docs.select("doc_id", "text"), ["doc_id", "own"], own=lambda row: fingerprints.fingerprint(row["text"]))
     rows = {r.doc_id: r for r in marked.withColumn("near", fingerprints.likeness("own", "own")).collect()}
     assert [rows[i].following.doc_id for i in range(len(texts))] == [*range(1, len(texts)), 0]
     assert rows[7].own == rows[8].own != rows[12].own
