@@ -180,9 +180,10 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
              .withColumn("spans", F.when(F.col("copies") > 1, whole).otherwise(F.col("spans"))).where("spans is not null"))
     # Back to the rows by id, so that a text with very many copies does not meet in one task.
     of_row = texts.select("id", "print", "size").distinct().join(known, ["print", "size"]).select("id", "print", "size", "spans")
-    keyed = rows.select("*", *_same_text("text"))
+    keyed = rows.select("row", "id", *_same_text("text"))
     here = keyed["id"].eqNullSafe(of_row["id"]) & (keyed["print"] == of_row["print"]) & (keyed["size"] == of_row["size"])
-    return keyed.join(of_row, here, "left").select("row", "text", "spans")
+    # The text travels in its row alone.
+    return keyed.join(of_row, here, "left").select("row", F.coalesce(F.col(f"row.`{text_column}`").cast("string"), F.lit("")).alias("text"), "spans")
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
