@@ -41,8 +41,16 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+# Folders that this process has put in place.
+_put_in_place: set[str] = set()
+
+
 def swap_in(spark: SparkSession, staged: str, path: str) -> None:
-    """Put a fully written folder in place of ``path``; the old content is discarded only after the swap."""
+    """Put a fully written folder in place of ``path``.
+
+    Old content that an earlier run wrote stays beside it as ``<path>.replaced-<id>`` for the caller to expire; only what this process
+    itself put there is removed.
+    """
     aside = None
     if exists(spark, path):
         aside = f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}"
@@ -53,8 +61,9 @@ def swap_in(spark: SparkSession, staged: str, path: str) -> None:
         if aside is not None:
             _rename(spark, aside, path)
         raise
-    if aside is not None:
+    if aside is not None and path in _put_in_place:
         remove_own(spark, aside)
+    _put_in_place.add(path)
 
 
 def recover_table(spark: SparkSession, path: str) -> None:
