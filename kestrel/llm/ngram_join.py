@@ -48,6 +48,13 @@ def _ordered_sets(texts: pa.Array, k: int, rank: np.ndarray) -> Iterator[tuple[i
         yield first, last, keys[fresh], seen[at]
 
 
+def _set_print(keys: np.ndarray, at: np.ndarray, salt: int = 0) -> pa.Array:
+    """A 64-bit print of each set that does not depend on the order of its n-grams."""
+    sums = np.zeros(len(keys) + 1, dtype=np.uint64)
+    np.cumsum(mix(keys ^ np.uint64(salt)), out=sums[1:])
+    return pa.array((sums[at[1:]] - sums[at[:-1]]).view(np.int64))
+
+
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(values.view(np.int64))).cast(pa.list_(pa.int64()))
 
@@ -86,8 +93,11 @@ def _need(a: str, b: str, percent: int) -> Column:
     return F.expr(f"(({a} + {b}) * {percent}L + {total - 1}) div {total}")
 
 
-def _overlaps(pairs: DataFrame, texts: DataFrame, k: int, order, folder: str) -> DataFrame:
-    """Add ``common``, the size of the intersection, to candidate pairs ``(a, b)`` of document ids."""
+def _similar(pairs: DataFrame, texts: DataFrame, k: int, percent: int, order, folder: str) -> DataFrame:
+    """The candidate pairs ``(a, b)`` of document ids that reach the similarity, by their overlaps summed over all fragments.
+
+    An id may stand in several rows. Its texts are compared one by one, and a text that is repeated counts once.
+    """
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, cuts = order.value[:1 << CELL_BITS], order.value[1 << CELL_BITS:]
         starts = np.concatenate([[0], cuts]).astype(np.uint64) << np.uint64(64 - CELL_BITS)
@@ -99,17 +109,22 @@ def _overlaps(pairs: DataFrame, texts: DataFrame, k: int, order, folder: str) ->
                 place = row * FRAGMENTS + fragment
                 cut = np.flatnonzero(np.diff(place, prepend=-1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first:last][row[cut]]), pa.array(fragment[cut].astype(np.int32)),
-                     _lists(keys, np.append(cut, len(keys)))], ["id", "fragment", "grams"])
+                    [pa.array(ids[first:last][row[cut]]), pa.array(np.diff(at)[row[cut]].astype(np.int32)),
+                     _set_print(keys, at).take(pa.array(row[cut])), pa.array(fragment[cut].astype(np.int32)),
+                     _lists(keys, np.append(cut, len(keys)))], ["id", "n", "print", "fragment", "grams"])
 
     involved = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{folder}/involved")
     sets = stage(texts.join(broadcast_if_small(involved), "id", "left_semi").select("id", "text")
-                 .mapInArrow(segments, "id bigint, fragment int, grams array<bigint>"), f"{folder}/segments")
-    left = (sets.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
+                 .mapInArrow(segments, "id bigint, n int, print bigint, fragment int, grams array<bigint>"), f"{folder}/segments")
+    left = (sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("print").alias("print_a"), "fragment", F.col("grams").alias("grams_a"))
             .join(broadcast_if_small(pairs), "a"))
-    both = left.join(sets.select(F.col("id").alias("b"), "fragment", "grams"), ["b", "fragment"])
-    partial = both.select("a", "b", F.size(F.array_intersect("grams_a", "grams")).alias("common"))
-    return partial.groupBy("a", "b").agg(F.sum("common").alias("common"))
+    both = left.join(sets.withColumnRenamed("id", "b"), ["b", "fragment"])
+    partial = both.select("a", "b", "n_a", "n", "print_a", "print", "fragment", F.size(F.array_intersect("grams_a", "grams")).alias("common"))
+    # Rows that repeat a text give the same overlap again, so a fragment counts by its largest.
+    of_fragments = [F.max(F.when(F.col("fragment") == i, F.col("common"))).alias(f"common_{i}") for i in range(FRAGMENTS)]
+    common = sum((F.coalesce(f"common_{i}", F.lit(0)) for i in range(FRAGMENTS)), F.lit(0))
+    return (partial.groupBy("a", "b", "n_a", "n", "print_a", "print").agg(*of_fragments)
+            .where(common >= _need("n_a", "n", percent)).select("a", "b").distinct())
 
 
 def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -118,8 +133,8 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
 
     Returns one row per input row: the id column, ``n_shingles`` (distinct k-grams) and ``component_id`` (the smallest id
     reachable through links, its own included). A text of fewer than ``k`` words counts as one shingle; a null, empty or blank text
-    has none and links with nothing. Rows that repeat an id count as one document. Rows without an id get a null
-    component.
+    has none and links with nothing. Rows that repeat an id count as one document, which links by any of its texts. Rows without an id get a
+    null component.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "ngram-join")
@@ -140,15 +155,12 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
         for batch in batches:
             for first, last, keys, at in _ordered_sets(batch.column(1), k, rank):
                 n = np.diff(at)
-                sums = [np.zeros(len(keys) + 1, dtype=np.uint64) for _ in range(2)]
-                np.cumsum(mix(keys), out=sums[0][1:])
-                np.cumsum(mix(keys ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1][1:])
                 kept = np.where(n > 0, n - (n * percent + 99) // 100 + 1, 0)
                 offsets = np.concatenate([[0], np.cumsum(kept)])
                 taken = np.arange(offsets[-1]) + np.repeat(at[:-1] - offsets[:-1], kept)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array(n.astype(np.int32)),
-                     *(pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums),
+                     _set_print(keys, at), _set_print(keys, at, 0x5851F42D4C957F2D),
                      _lists(keys[taken], offsets), *parities(keys, at)],
                     ["id", "n", "print_a", "print_b", "prefix", "p0", "p1", "p2", "p3"])
 
@@ -179,9 +191,8 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
         # An id with several texts has no single sketch.
         possible = ((F.col("one.n") + F.col("two.n") - differing) >= 2 * F.col("need")) | (F.col("one.rows") + F.col("two.rows") > 2)
         pairs = stage(distinct.join(one, F.col("a") == F.col("one.id")).join(two, F.col("b") == F.col("two.id"))
-                      .where(possible).select("a", "b", "need"), f"{folder}/{name}-pairs")
-        common = _overlaps(pairs.select("a", "b"), texts, k, order, f"{folder}/{name}")
-        return stage(common.join(pairs, ["a", "b"]).where("common >= need").select("a", "b"), f"{folder}/{name}-links")
+                      .where(possible).select("a", "b"), f"{folder}/{name}-pairs")
+        return stage(_similar(pairs, texts, k, percent, order, f"{folder}/{name}"), f"{folder}/{name}-links")
 
     ends = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
     starred = (shared.where((F.col("id") != F.col("leader.id")) & may_link("n", "pos", "leader.n", "leader.pos"))

@@ -55,6 +55,15 @@ def test_similar_groups_of_odd_rows(odd_docs, no_docs):
     assert ngram_join.similar_groups(no_docs).count() == 0
 
 
+def test_a_repeated_row_adds_no_overlap(spark):
+    """Two made-up documents share 160 of 240 words' n-grams; one of them stands in the table three times, once more with another text."""
+    words = [f"w{i}" for i in range(240)]
+    one, two = " ".join(words[:200]), " ".join(words[40:])
+    rows = [(1, one), (2, two), (2, two), (2, two), (3, "quite another text of a few words"), (3, one + " end")]
+    got = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), 4, 85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 2), (2, 2), (2, 2), (3, 1), (3, 1)]
+
+
 def test_common_lines(docs, texts, odd_docs, no_docs):
     def key(line: str) -> str:
         return line.strip(lines.BLANKS).translate(FOLD)
