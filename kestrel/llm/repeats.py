@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.streams import sorted_groups
@@ -92,13 +92,13 @@ def repeated_spans(docs: DataFrame, length: int = 200, id_column: str = "doc_id"
             if found[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in found], ["print", "size", "anchor", "first", "windows"])
 
-    same_anchor = Window.partitionBy("anchor")
-    place = F.struct("print", "size", "first")
-    anchors = (texts.select("text", "print", "size")
-               .mapInArrow(anchored, "print bigint, size int, anchor bigint, first int, windows int")
-               .withColumn("least", F.min(place).over(same_anchor)).withColumn("most", F.max(place).over(same_anchor))
-               .withColumn("crowd", F.count(F.lit(1)).over(same_anchor) > CROWD)
-               .where("least <> most"))
+    places = stage(texts.select("text", "print", "size")
+                   .mapInArrow(anchored, "print bigint, size int, anchor bigint, first int, windows int"), f"{folder}/anchors")
+    # Counted before anything moves, so that an anchor which most texts share does not meet in one task.
+    place = F.xxhash64("print", "size", "first")
+    repeated = (places.groupBy("anchor").agg(F.min(place).alias("least"), F.max(place).alias("most"), F.count(F.lit(1)).alias("n"))
+                .where("least <> most").select("anchor", (F.col("n") > CROWD).alias("crowd")))
+    anchors = places.join(repeated, "anchor")
     wanted = anchors.groupBy("print", "size").agg(F.collect_set(F.struct("first", "windows", "anchor", "crowd")).alias("wanted"))
     copies = stage(texts.groupBy("print", "size").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), f"{folder}/copies")
     listed = copies.join(wanted, ["print", "size"])
