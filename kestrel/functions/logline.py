@@ -81,15 +81,15 @@ REWRITTEN_NUMBER = r"(^|[:,\[])\s*(-?\d+[.eE]|-?\d{18}|-0)"
 MARK = "\ue000\ue001"
 
 
-def request_document(text: Column) -> Column:
+def request_document(text: Column, more: list[str] | None = None) -> Column:
     """The request members of a JSON document as a struct: the text members (strings unquoted, other values as JSON text; NULL when missing or
-    JSON null) and ``body`` as a variant (JSON null stays a value). A repeated member counts by its last value.
+    JSON null) and ``body`` as a variant (JSON null stays a value). A repeated member counts by its last value. ``more`` names further text members.
 
     The JSON parser would print some numbers in its own form. Texts that may hold such a number are parsed with all numbers marked and
     quoted; ``as_written`` takes the marks off again.
     """
     marked = F.when(text.rlike(REWRITTEN_NUMBER), F.regexp_replace(text, STRINGS_THEN_NUMBER, f'$1"{MARK}$2"')).otherwise(text)
-    return F.from_json(marked, ", ".join([*(f"`{name}` string" for name in [*TEXT_MEMBERS, "env"]), "`body` variant"]))
+    return F.from_json(marked, ", ".join([*(f"`{name}` string" for name in [*TEXT_MEMBERS, "env", *(more or [])]), "`body` variant"]))
 
 
 def as_written(value: Column) -> Column:

@@ -231,3 +231,24 @@ def owner_retention(activity: DataFrame, as_of: dt.date | str, kinds: list[str]
                     F.explode(F.sequence("cohort_week", last, F.expr("interval 7 days"))).alias("week")))
     return grid.join(counts, ["cohort_week", "week"], "left").select(
         "cohort_week", "week", "cohort_size", F.coalesce("active_owners", F.lit(0)).alias("active_owners"))
+
+
+def onboarding_funnel(owners: DataFrame, keys: DataFrame, activity: DataFrame, funded: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per month in which owners were created: how many there are, and how many of them took each step towards trading at any time before ``as_of``.
+
+    The steps don't require one another. Owners missing from ``owners`` count nowhere.
+    """
+    def first_day(kinds: list[str]) -> Column:
+        return F.min(F.when(F.col("access_kind").isin(kinds), F.col("dt")))
+
+    used = (activity.where(F.col("dt") < F.lit(str(as_of)).cast("date")).groupBy("owner_id")
+            .agg(first_day(["paper_v1", "paper_v2"]).alias("paper"), first_day(["live_v1", "live_v2"]).alias("live")))
+    steps = (owners.select("owner_id", F.trunc("created_at", "month").alias("month"))
+             .join(keys.select("owner_id").distinct().withColumn("key", F.lit(True)), "owner_id", "left")
+             .join(used, "owner_id", "left")
+             .join(funded.select("owner_id").distinct().withColumn("funded", F.lit(True)), "owner_id", "left"))
+    live, has_funds = F.col("live").isNotNull(), F.col("funded").isNotNull()
+    return steps.groupBy("month").agg(
+        F.count(F.lit(1)).alias("owners"), F.count("key").alias("with_key"), F.count("paper").alias("paper"), F.count("live").alias("live"),
+        F.count_if(F.col("paper") < F.col("live")).alias("paper_then_live"), F.count_if(has_funds).alias("funded"),
+        F.count_if(live & has_funds).alias("live_and_funded"))

@@ -184,6 +184,15 @@ def build_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return wh.replace_table(activity_rows(spark, data_dir), store.path("activity"))
 
 
+def rebuild_tables(requests: DataFrame, store: wh.Warehouse) -> DataFrame:
+    """Rebuild the categorised requests, the key mapping and the activity table from the requests; returns the activity."""
+    categorised = wh.replace_table(cat.categorise_full(requests), store.path("categorised"))
+    rolled = wh.stage(act.activity_rollups(categorised), store.scratch("rollups"))
+    direct, per_key, pairs = act.split_rollups(rolled)
+    mapping = wh.replace_table(pairs, store.path("key_mapping"))
+    return wh.replace_table(act.union_activity(direct, act.attribute(per_key, mapping)), store.path("activity"))
+
+
 def owner_access_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Requests per owner (filled from the key mapping), stored calendar day and kind; writes the summary."""
     store = warehouse(spark, "owner_access_summary", warehouse_dir)

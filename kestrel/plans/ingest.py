@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from kestrel.operators import freshness
 from kestrel.operators import logs as lg
 from kestrel.operators import market as mk
+from kestrel.operators import service
+from kestrel.operators.quantiles import group_quantiles
 from kestrel.plans.common import broadcast_if_small, inputs, warehouse
 from kestrel.plans.market import stored_bars
 from kestrel.sources import archive
@@ -219,6 +221,20 @@ def rebuild_request_history(spark: SparkSession, data_dir: str, warehouse_dir: s
     return rebuild_requests(inputs(spark, data_dir).log_lines, store)
 
 
+def partner_service_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Per day and correspondent: broker-API requests, accounts, errors by kind, and the 95th percentile of handling times.
+
+    All valid lines of the archive count, also those of rejected files; a line that was shipped again counts once.
+    """
+    store = warehouse(spark, "partner_service_report", warehouse_dir)
+    served = wh.stage(service.served_requests(inputs(spark, data_dir).log_lines), store.scratch("served"))
+    firm = ["dt", "correspondent"]
+    slow = group_quantiles(served, firm, "ms", {"p95_ms": 95}, store.scratch("times")).drop("measured")
+    totals = service.service_totals(served).alias("t")
+    same = F.col("t.dt").eqNullSafe(F.col("s.dt")) & F.col("t.correspondent").eqNullSafe(F.col("s.correspondent"))
+    return totals.join(slow.alias("s"), same, "left").select("t.*", "p95_ms")
+
+
 def load_freshness(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How far the loads trail the landed data: the log archive's newest day against the date of the latest mark, and the
     newest market date with a bar against the newest stored bar. What the loads wrote to the warehouse counts."""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import market as mk
+from kestrel.operators import orders
 from kestrel.plans.common import inputs, today, warehouse
 from kestrel.sources import warehouse as wh
 from kestrel.sources.market import market_responses
 from kestrel.sources.tables import SCHEMAS
 
 
-
 def explode_bar_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response page flattened to one row per bar, malformed symbols included."""
     return mk.explode_bars(inputs(spark, data_dir).bar_responses)
@@ -33,6 +33,12 @@ def stored_bar_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.stored_duplicates(inputs(spark, data_dir).daily_bars)
 
 
+def order_flow_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What owners try to trade through the API per New York day and symbol, and how many limit prices the market reached."""
+    t = inputs(spark, data_dir)
+    return orders.order_flow(orders.placed_orders(t.http_logs), t.daily_bars)
+
+
 def bar_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays on which a symbol has no stored bar between its first and last one."""
     return mk.bar_gap_days(inputs(spark, data_dir).daily_bars)

@@ -6,6 +6,7 @@ Reports cover the days (weeks, months) before ``as_of``, by default the day on w
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from kestrel.functions.timefn import local_date
 from kestrel.operators import activity as act
 from kestrel.operators import categorise as cat
 from kestrel.operators import reports as rep
-from kestrel.plans.activity import activity_rows, categorised_requests
+from kestrel.plans.activity import activity_rows, categorised_requests, rebuild_tables
 from kestrel.plans.common import inputs, today, warehouse
 from kestrel.sources import warehouse as wh
 
@@ -115,6 +116,13 @@ def owner_retention(spark: SparkSession, data_dir: str, as_of: str | None = None
     return rep.owner_retention(activity_rows(spark, data_dir), as_of or today())
 
 
+def onboarding_funnel(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Per month of registration: how many owners got a key, tried paper trading, traded live and funded an account."""
+    t = inputs(spark, data_dir)
+    return rep.onboarding_funnel(t.owners, t.access_keys, activity_rows(spark, data_dir), rep.weekly_funded_owners(t.daily_balances, t.account_owners),
+                                 as_of or today())
+
+
 def funded_idle_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ISO week: owners with a funded account that week and no API activity in the four weeks before."""
     t = inputs(spark, data_dir)
@@ -149,3 +157,23 @@ def nightly_reports(spark: SparkSession, data_dir: str, as_of: str | None = None
     t = inputs(spark, data_dir)
     activity = wh.replace_table(activity_rows(spark, data_dir, store.root), store.path("activity"))
     return write_reports(activity, t.daily_balances, t.account_owners, as_of or today(), store)
+
+
+# Tables of the nightly warehouse run, and what tells the day of a row.
+NIGHTLY_TABLES = {"categorised": "ts", "key_mapping": None, "activity": "dt", "rolling_active_owners": "dt", "daily_active_by_kind": "dt",
+                  "weekly_activity_and_balance": "dt"}
+
+
+def nightly_warehouse_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the warehouse from raw requests and balances, with reports up to the day (UTC) on which the run starts.
+
+    Returns one row per written table: its name, its number of rows and its latest day.
+    """
+    as_of = today()
+    store = warehouse(spark, "nightly_warehouse_run", warehouse_dir)
+    t = inputs(spark, data_dir)
+    write_reports(rebuild_tables(t.http_logs, store), t.daily_balances, t.account_owners, as_of, store)
+    found = [store.read(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                                  (F.max(day) if day else F.lit(None)).cast("date").alias("last_day"))
+             for name, day in NIGHTLY_TABLES.items()]
+    return functools.reduce(DataFrame.unionByName, found)
