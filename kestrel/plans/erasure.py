@@ -15,6 +15,7 @@ def erase_owners(requests: DataFrame, names: DataFrame, store: wh.Warehouse) ->
     """Replace the request table by the requests that name none of ``names``, rebuild all that derives from it, and return it.
 
     How many requests went is appended to ``erasures``, without any name. A second run removes nothing.
+    Tables that an earlier run wrote stay beside the new ones as ``<table>.replaced-<id>``; the caller must expire them to complete the erasure.
     """
     spark = requests.sparkSession
     staged = wh.broadcast_if_small(wh.stage(names, store.scratch("names")))
