@@ -26,6 +26,14 @@ def _features(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(hashes), np.concatenate(rows)
 
 
+def _common_features(examples: list[np.ndarray], least: int) -> np.ndarray:
+    """The features, ascending, of at least ``least`` examples. Most features are rare, so only one sorted copy of all is ever held."""
+    every = np.concatenate([*examples, np.zeros(0, np.uint64)])
+    every.sort()
+    ahead = every[max(least, 1) - 1:]
+    return np.unique(ahead[ahead == every[:len(ahead)]])
+
+
 def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, beta: float = 1.0, l1: float = 10.0,
              l2: float = 1.0, epochs: int = 6, min_examples: int = 4) -> tuple[np.ndarray, np.ndarray, float]:
     """Follow-the-regularised-leader logistic regression over sets of feature hashes.
@@ -34,16 +42,15 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0,
     gradient stays under ``l1`` keep a weight of exactly zero. Features in fewer than ``min_examples`` examples are left out. Returns the
     hashes with a weight (ascending), their weights, and the bias.
     """
-    sizes = np.array([len(x) for x in examples], dtype=np.int64)
-    every = np.concatenate([*examples, np.zeros(0, np.uint64)])
-    keys, place, times = np.unique(every, return_inverse=True, return_counts=True)
-    kept = np.flatnonzero(times >= min_examples)
-    slot = np.full(len(keys) + 1, -1, dtype=np.int64)
-    slot[kept] = np.arange(1, len(kept) + 1)
-    at = np.concatenate([[0], np.cumsum(sizes)])
-    index = [np.append(f[f > 0], 0) for f in (slot[place[at[i]:at[i + 1]]] for i in range(len(examples)))]
-    z, n = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
-    penalty = np.full(len(kept) + 1, l1)
+    keys = _common_features(examples, min_examples)
+    index = []
+    for features in examples:
+        place = np.searchsorted(keys, features)
+        known = place < len(keys)
+        known[known] = keys[place[known]] == features[known]
+        index.append(np.append(place[known] + 1, 0))
+    z, n = np.zeros(len(keys) + 1), np.zeros(len(keys) + 1)
+    penalty = np.full(len(keys) + 1, l1)
     penalty[0] = 0.0  # place 0 is the bias
 
     def weights(i: np.ndarray | slice) -> np.ndarray:
@@ -59,7 +66,7 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0,
             n[i] += error * error
     w = weights(slice(None))
     used = np.flatnonzero(w[1:])
-    return keys[kept[used]], w[1:][used], float(w[0])
+    return keys[used], w[1:][used], float(w[0])
 
 
 def train(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, id_column: str = "doc_id", text_column: str = "text",
@@ -90,7 +97,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, id_colum
         rows = []
         for batch in batches:
             at, values = batch.column(2).offsets.to_numpy(), batch.column(2).values.to_numpy().view(np.uint64)
-            rows += [(i, label, values[a:b].copy()) for i, label, a, b in zip(
+            rows += [(i, label, values[a:b]) for i, label, a, b in zip(
                 batch.column(0).to_pylist(), batch.column(1).to_pylist(), at, at[1:])]
         if rows:
             rows.sort(key=lambda r: r[:2])

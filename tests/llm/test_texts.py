@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -92,6 +93,19 @@ def test_toxicity_learns_marked_words(spark):
     assert toxicity.score(empty, toxicity.train(empty, empty)).count() == 0
 
 
+def test_fitting_holds_few_copies_of_rare_features():
+    rng = np.random.default_rng(1)
+    common = np.arange(1, 6, dtype=np.uint64)
+    examples = [np.concatenate([common[:5 - i % 2], np.unique(rng.integers(10, 2**63, 5000, dtype=np.uint64))]) for i in range(200)]
+    labels = np.array([float(i % 2 == 0) for i in range(200)])
+    tracemalloc.start()
+    keys, weights, _ = toxicity.fit_ftrl(examples, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 5 in keys and set(keys) <= set(common) and weights[list(keys).index(5)] > 0
+    assert peak < 2 * sum(x.nbytes for x in examples)
+
+
 def test_fingerprints(docs, odd_docs, no_docs, texts):
     marked = fingerprints.with_next(docs.select("doc_id", "text"), ["doc_id", "own"], own=lambda row: fingerprints.fingerprint(row["text"]))
     rows = {r.doc_id: r for r in marked.withColumn("near", fingerprints.likeness("own", "own")).collect()}
