@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# Positions that are compared with their neighbours at a time.
+BLOCK = 1 << 18
+
 
 def _induce(text: np.ndarray, lms: np.ndarray, starts: np.ndarray, ends: np.ndarray, present: np.ndarray) -> np.ndarray:
     """Suffix array induced from leftmost S suffixes given in their order (or in any order, to sort their substrings)."""
@@ -90,19 +93,24 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     ahead = np.minimum.accumulate(ahead[::-1])[::-1]
     smaller = np.append(np.append(step, -1)[ahead] > 0, True)
     lms = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    del step, ahead, smaller
     if len(lms) > 1:
         order = _induce(text, lms, starts, ends, present)
         number = np.full(len(text), -1, dtype=np.int32)
         number[lms] = np.arange(len(lms))
         placed = number[order]
         placed = placed[placed >= 0]
+        del order, number
         # Substrings between leftmost S suffixes are compared by length and hash.
         power = np.ones(len(text), dtype=np.uint64)
         np.multiply.accumulate(np.full(len(text) - 1, 0x9E3779B97F4A7C15, dtype=np.uint64), out=power[1:])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(977)) ** 3 * power, dtype=np.uint64)])
+        sums = np.zeros(len(text) + 1, dtype=np.uint64)
+        np.multiply(((np.arange(257, dtype=np.uint64) + np.uint64(977)) ** 3)[text], power, out=sums[1:])
+        np.cumsum(sums, out=sums)
         stop = np.append(lms[1:] + 1, len(text))
         size = stop - lms
         value = (sums[stop] - sums[lms]) * power[len(text) - 1 - lms]
+        del sums, power
         one, two = placed[1:], placed[:-1]
         names = np.empty(len(lms), dtype=np.int64)
         names[placed] = np.cumsum(np.concatenate([[0], (size[one] != size[two]) | (value[one] != value[two])]))
@@ -126,6 +134,7 @@ def repeated_windows(data: np.ndarray, length: int) -> np.ndarray:
     beside = np.full((2, count), -1, dtype=np.int32)
     beside[0][order[1:]] = order[:-1]
     beside[1][order[:-1]] = order[1:]
+    del order
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     words = np.ndarray((len(data),), dtype="<u8", buffer=padded, strides=(1,))
 
@@ -142,7 +151,8 @@ def repeated_windows(data: np.ndarray, length: int) -> np.ndarray:
     for places in alike(steps := np.arange(0, count, stride), beside[0][steps], length + stride):
         out[(places[:, None] + np.arange(stride)).ravel()] = True
     for neighbours in beside:
-        unsettled = np.flatnonzero(~out[:count])
-        for places in alike(unsettled, neighbours[unsettled], length):
-            out[places] = True
+        for at in range(0, count, BLOCK):
+            unsettled = at + np.flatnonzero(~out[at:min(at + BLOCK, count)])
+            for places in alike(unsettled, neighbours[unsettled], length):
+                out[places] = True
     return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from made_up import docs, no_docs, odd_docs, texts
 from kestrel.llm import lines, ngram_join, repeats, vectors
 from kestrel.llm.components import components
-from kestrel.llm.suffixes import suffix_array
+from kestrel.llm.suffixes import repeated_windows, suffix_array
 
 FOLD = str.maketrans(lines.UPPER, lines.LOWER)
 
@@ -162,3 +163,14 @@ def test_near_duplicates_of_vectors_with_a_common_direction(spark, monkeypatch):
 
 def test_no_vectors(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
+
+
+def test_finding_repeats_takes_bounded_memory_a_byte():
+    data = np.random.default_rng(3).integers(97, 123, 1_000_000, dtype=np.uint8)
+    data[900_000:900_300] = data[:300]
+    tracemalloc.start()
+    found = np.flatnonzero(repeated_windows(data, 200))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [*range(101), *range(900_000, 900_101)]
+    assert peak < 50 * len(data)
