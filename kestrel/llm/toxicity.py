@@ -118,17 +118,16 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], text_col
     A feature counts once per text. Null and empty texts get the score of a text without features.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_column).cast("string").alias("text"))
-    schema = texts.select("row").schema.add("score", "double")
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         keys, weights, bias = shared.value
         low = np.uint64((1 << FILTER_BITS) - 1)
         known = np.zeros(1 << FILTER_BITS, dtype=bool)
         known[(keys & low).astype(np.int64)] = True
-        for batch in batches:
-            total = np.full(batch.num_rows, bias)
-            for first, _, words, bounds in word_groups(batch.column(1), PUNCTUATION):
+        for texts in batches:
+            total = np.full(len(texts), bias)
+            for first, _, words, bounds in word_groups(texts, PUNCTUATION):
                 values, rows = _features(words, bounds)
                 near = known[(values & low).astype(np.int64)]
                 values, rows = values[near], rows[near]
@@ -136,6 +135,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], text_col
                 hit = keys[place] == values if len(keys) else np.zeros(0, dtype=bool)
                 found = np.unique(np.stack([rows[hit], place[hit]]), axis=1)
                 np.add.at(total, first + found[0], weights[found[1]])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))], ["row", "score"])
+            yield pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))
 
-    return texts.mapInArrow(scored, schema)
+    # Only the texts leave Spark, once; the rows they belong to wait there.
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), scored(F.col(text_column).cast("string")).alias("score"))
