@@ -25,25 +25,56 @@ from kestrel.sources.warehouse import stage
 
 # Unicode white space. Byte-level tokenizers never join a token across a step from other text to white space.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Letters of Latin alphabets, and the other printing characters of ASCII but its digits.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+MARKS = "!-/:-@\\[-`{-~"
 BLOCK_CHARS = 1_000_000
 CACHED_RUNS = 1_000_000
 
 
+def byte_characters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else one from 256 on."""
+    printing = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printing]
+    return {byte: chr(byte) for byte in printing} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
+def splits_off_words(tokenizer) -> bool:
+    """Whether a tokenizer takes a word of letters, with the space before it, apart from any marks that follow."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    split = tokenizer.pre_tokenizer
+    return (tokenizer.normalizer is None and isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+            and not any(token.single_word or re.match(f"[{SPACE}{LATIN}]", token.content)
+                        for token in tokenizer.get_added_tokens_decoder().values()))
+
+
 class RunEncoder(dict):
     """Token ids (little-endian, 32 bits each) of words with the white space before them, each encoded once.
 
-    ``space`` lists the characters, as in a regular expression's set, at which a word's white space may begin.
+    ``space`` lists the characters, as in a regular expression's set, at which a word's white space may begin. Where the tokenizer allows it,
+    marks after a word are encoded apart, and words of Latin letters go straight to the tokenizer's model, which takes half the time.
     """
 
     def __init__(self, tokenizer, space: str = SPACE, cached: int = CACHED_RUNS):
         super().__init__()
         self.cached = cached
         self.tokenizer = tokenizer
-        self.run = re.compile(f"[{space}]*[^{space}]+|[{space}]+")
+        apart = splits_off_words(tokenizer)
+        word = f"[{space}]*[{LATIN}]++(?![^{space}{MARKS}])|" if apart else ""
+        self.run = re.compile(f"{word}[{space}]*[^{space}]+|[{space}]+")
+        self.word = re.compile(f" ?[{LATIN}]+" if apart else "(?!)")
+        self.model, self.characters = tokenizer.model, byte_characters()
         self.step = re.compile(f"(?<=[^{space}])(?=[{space}])")
 
     def ids(self, runs: list[str]) -> Iterator[list[int]]:
-        return (found.ids for found in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False))
+        words = list(map(self.word.fullmatch, runs))
+        others = iter(self.tokenizer.encode_batch_fast([run for run, word in zip(runs, words) if not word], add_special_tokens=False))
+        for run, word in zip(runs, words):
+            if word:
+                yield [token.id for token in self.model.tokenize(run.encode().decode("latin-1").translate(self.characters))]
+            else:
+                yield next(others).ids
 
     def values(self, runs: list[str]) -> Iterator[bytes]:
         """What is kept of each run."""
@@ -55,7 +86,7 @@ class RunEncoder(dict):
         """Ids of texts given as runs; new runs are encoded together."""
         if len(self) > self.cached:
             self.clear()
-        new = list(set().union(*texts).difference(self))
+        new = [run for run in set().union(*texts) if run not in self]
         self.update(zip(new, self.values(new)))
         return [self.merged(map(self.__getitem__, runs)) for runs in texts]
 

@@ -40,7 +40,7 @@ class WordCounter(RunEncoder):
     """Counts tokens word by word, encoding each word with the white space before it once."""
 
     def values(self, runs: list[str]) -> Iterator[int]:
-        return map(len, self.tokenizer.encode_batch_fast(runs, add_special_tokens=False))
+        return map(len, self.ids(runs))
 
     merged = staticmethod(sum)
 

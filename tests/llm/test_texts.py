@@ -66,12 +66,28 @@ def test_words_encoded_alone_match_whole_texts():
     tokenizer = Tokenizer.from_file(BYTE_BPE)
     encoder = packing.RunEncoder(tokenizer)
     draw = random.Random(2)
-    parts = ["a", "B", " ", "  ", "\n", "'s", "'", " 12", "é", "中", "<|endoftext|>", "\x1c", "\t", "!?", "\x85", " ", "　"]
+    parts = ["a", "B", "word", "É", "×", "|", "½", " ", "  ", "\n", "'s", "'", " 12", "é", "中", "<|endoftext|>", "\x1c", "\t", "!?", "\x85", " ", "　"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(800)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    from tokenizers import Tokenizer
+
+    encoder = packing.RunEncoder(Tokenizer.from_file(BYTE_BPE))
+    assert len(list(encoder.encode(["An olive, an olive.", "an olive! olivé"]))) == 2
+    assert set(encoder) == {"An", " olive", ",", " an", ".", "an", "!", " olivé"}
+
+
+def test_toxicity_reads_nothing_but_the_text(spark):
+    """Other columns stay in Spark, also those of types that cannot leave it."""
+    table = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id bigint, text string").withColumn("every", F.expr("make_interval(1, 2)"))
+    model = (np.zeros(0, np.uint64), np.zeros(0), 0.0)
+    got = toxicity.score(table, model).select("row.doc_id", F.col("row.every").cast("string"), "score").collect()
+    assert sorted(map(tuple, got)) == [(1, "1 years 2 months", 0.5), (2, "1 years 2 months", 0.5)]
+
+
 def test_toxicity_learns_marked_words(spark):
     """Made-up texts: those with either of two invented insults are labelled toxic."""
     draw = random.Random(5)
