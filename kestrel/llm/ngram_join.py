@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.components import components
 from kestrel.llm.words import mix, shingles, word_groups
 from kestrel.session import run_folder
-from kestrel.sources.warehouse import broadcast_if_small, stage
+from kestrel.sources.warehouse import broadcast_if_small, remove_own, stage
 
 # Bits of an n-gram hash that choose its cell in the table of corpus counts behind the global order.
 CELL_BITS = 20
@@ -134,10 +134,11 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
     Returns one row per input row: the id column, ``n_shingles`` (distinct k-grams) and ``component_id`` (the smallest id
     reachable through links, its own included). A text of fewer than ``k`` words counts as one shingle; a null, empty or blank text
     has none and links with nothing. Rows that repeat an id count as one document, which links by any of its texts. Rows without an id get a
-    null component.
+    null component. Only these rows stay in the shared scratch folder; what was written to find them is removed.
     """
     spark = docs.sparkSession
-    folder = run_folder(spark, "ngram-join")
+    result = run_folder(spark, "ngram-join")
+    folder = f"{result}/steps"
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     order = spark.sparkContext.broadcast(global_order(texts.select("text"), k))
 
@@ -192,7 +193,9 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
         possible = ((F.col("one.n") + F.col("two.n") - differing) >= 2 * F.col("need")) | (F.col("one.rows") + F.col("two.rows") > 2)
         pairs = stage(distinct.join(one, F.col("a") == F.col("one.id")).join(two, F.col("b") == F.col("two.id"))
                       .where(possible).select("a", "b"), f"{folder}/{name}-pairs")
-        return stage(_similar(pairs, texts, k, percent, order, f"{folder}/{name}"), f"{folder}/{name}-links")
+        links = stage(_similar(pairs, texts, k, percent, order, f"{folder}/{name}"), f"{folder}/{name}-links")
+        remove_own(spark, f"{folder}/{name}")
+        return links
 
     ends = [F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")]
     starred = (shared.where((F.col("id") != F.col("leader.id")) & may_link("n", "pos", "leader.n", "leader.pos"))
@@ -218,5 +221,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: st
         groups = components(links.union(more))
 
     members = sets.join(classes, same, "left").join(groups.withColumnRenamed("id", "class"), "class", "left")
-    return members.select(F.col("id").alias(id_column), F.col("n").cast("bigint").alias("n_shingles"),
-                          F.coalesce("component", "class", "id").alias("component_id"))
+    found = stage(members.select("id", F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "class", "id").alias("component_id")),
+                  f"{result}/groups")
+    remove_own(spark, folder)
+    return found.withColumnRenamed("id", id_column)

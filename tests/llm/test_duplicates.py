@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from made_up import docs, no_docs, odd_docs, texts
 from kestrel.llm import lines, ngram_join, repeats, vectors
 from kestrel.llm.components import components
 from kestrel.llm.suffixes import repeated_windows, suffix_array
+from kestrel.session import scratch_root
 
 FOLD = str.maketrans(lines.UPPER, lines.LOWER)
 
@@ -124,6 +126,16 @@ def test_repeated_strings_of_odd_rows(odd_docs, no_docs):
     assert repeats.drop_repeats(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("find, name, result", [(ngram_join.similar_groups, "ngram-join", "groups"), (repeats.drop_repeats, "repeats", "spans")])
+def test_only_the_result_stays_in_the_scratch_folder(spark, docs, find, name, result):
+    runs = Path(scratch_root(spark).removeprefix("file:")) / "runs"
+    before = set(runs.glob(f"{name}-*"))
+    found = find(docs)
+    (folder,) = set(runs.glob(f"{name}-*")) - before
+    assert [p.name for p in folder.iterdir()] == [result]
+    assert len(found.collect()) == docs.count()
+
+
 def test_near_duplicate_vectors(spark, monkeypatch):
     """Blocks of a few rows, so that large buckets are compared in parts."""
     monkeypatch.setattr(vectors, "BLOCK", 7)
